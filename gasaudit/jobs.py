@@ -435,7 +435,7 @@ def result_month_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stream_state(spark: SparkSession, tables_dir: str) -> str:
-    from gasaudit.plans.sink import dataset_key, shared_root
+    from gasaudit.plans.storage import dataset_key, shared_root
 
     return f"{shared_root(spark)}/streams/{dataset_key(tables_dir)}"
 

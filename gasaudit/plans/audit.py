@@ -19,6 +19,7 @@ from gasaudit.config import DEFAULT_CONFIG, AuditConfig
 from gasaudit.operators import capacity as cap
 from gasaudit.operators import cash, fee, lines, periods, settlement
 from gasaudit.sources import invoices, own
+from gasaudit.plans.storage import shared_root
 from gasaudit.sources.tables import Tables
 
 
@@ -31,23 +32,33 @@ class InvoiceAudit:
         tables: Tables | str,
         cfg: AuditConfig = DEFAULT_CONFIG,
         run_ts: dt.datetime | None = None,
-        persist: bool = True,
+        materialize: str = "checkpoint",
         parsed: DataFrame | None = None,
     ):
         self.spark = spark
         self.tables = tables if isinstance(tables, Tables) else Tables(spark, tables)
         self.cfg = cfg
         self.run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
-        self.persist = persist
+        if materialize not in ("checkpoint", "persist", "none"):
+            raise ValueError(f"unknown materialize mode {materialize!r}")
+        self.materialize = materialize
         self._parsed = parsed
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Persist a table that several checks reuse, so its plan runs once per run.
+        """Materialize a table that several checks reuse, so its plan runs once per run.
 
-        Lost blocks are recomputed from lineage, so a lost executor costs
-        time, not correctness.
+        ``checkpoint`` (the default) writes it to the session's shared
+        checkpoint folder and cuts its lineage: later plans start from the
+        written rows, stay small to analyze, and survive a lost executor.
+        ``persist`` caches it instead (recomputed from lineage when lost);
+        ``none`` keeps the whole plan lazy.
         """
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.persist else df
+        if self.materialize == "checkpoint":
+            shared_root(self.spark)
+            return df.checkpoint(eager=True)
+        if self.materialize == "persist":
+            return df.persist(StorageLevel.MEMORY_AND_DISK)
+        return df
 
     # ------------------------------------------------------------- documents
 
@@ -95,7 +106,7 @@ class InvoiceAudit:
 
     @cached_property
     def capacity_lines(self) -> DataFrame:
-        return self._keep(lines.capacity_lines(self.lines))
+        return lines.capacity_lines(self.lines)
 
     @cached_property
     def invoice_period(self) -> DataFrame:
@@ -103,7 +114,7 @@ class InvoiceAudit:
 
     @cached_property
     def arrears_candidates(self) -> DataFrame:
-        return self._keep(lines.arrears_candidates(self.lines, self.cfg))
+        return lines.arrears_candidates(self.lines, self.cfg)
 
     @cached_property
     def arrears_period(self) -> DataFrame:
@@ -123,7 +134,7 @@ class InvoiceAudit:
 
     @cached_property
     def arrears_months(self) -> DataFrame:
-        return self._keep(own.month_table(self.arrears_period, "arrears_start"))
+        return own.month_table(self.arrears_period, "arrears_start")
 
     # ------------------------------------------------------------ own side
 
@@ -171,9 +182,9 @@ class InvoiceAudit:
 
     @cached_property
     def cash_summary(self) -> DataFrame:
-        return self._keep(cash.cash_summary(
+        return cash.cash_summary(
             self.cash_comparison, self.cash_day_flags, self.arrears_lines, self.arrears_period, self.cfg
-        ))
+        )
 
     @cached_property
     def cash_verdict(self) -> DataFrame:
@@ -191,11 +202,11 @@ class InvoiceAudit:
 
     @cached_property
     def fee_monthly(self) -> DataFrame:
-        return self._keep(fee.fee_monthly(self.fee_daily, self.arrears_period))
+        return fee.fee_monthly(self.fee_daily, self.arrears_period)
 
     @cached_property
     def fee_months(self) -> DataFrame:
-        return self._keep(fee.fee_months(self.fee_daily, self.arrears_period))
+        return fee.fee_months(self.fee_daily, self.arrears_period)
 
     @cached_property
     def hub_nominations(self) -> DataFrame:
@@ -204,7 +215,7 @@ class InvoiceAudit:
 
     @cached_property
     def map_contracts(self) -> DataFrame:
-        return self._keep(fee.map_contracts(self.hub_nominations, self.shipper_map))
+        return fee.map_contracts(self.hub_nominations, self.shipper_map)
 
     @cached_property
     def unmapped_contracts(self) -> DataFrame:
@@ -244,7 +255,7 @@ class InvoiceAudit:
 
     @cached_property
     def fee_verdict(self) -> DataFrame:
-        return self._keep(fee.fee_verdict(self.fee_comparison, self.fee_day_flags, self.hub_volumes, self.fee_monthly, self.cfg))
+        return fee.fee_verdict(self.fee_comparison, self.fee_day_flags, self.hub_volumes, self.fee_monthly, self.cfg)
 
     @cached_property
     def fee_results(self) -> DataFrame:
@@ -254,11 +265,11 @@ class InvoiceAudit:
 
     @cached_property
     def settlement_lines(self) -> DataFrame:
-        return self._keep(lines.settlement_lines(self.lines, self.cfg))
+        return lines.settlement_lines(self.lines, self.cfg)
 
     @cached_property
     def match_self_bill(self) -> DataFrame:
-        return self._keep(settlement.match_self_bill(self.settlement_period, self.self_bills))
+        return settlement.match_self_bill(self.settlement_period, self.self_bills)
 
     @cached_property
     def settlement_daily_totals(self) -> DataFrame:
@@ -274,7 +285,7 @@ class InvoiceAudit:
 
     @cached_property
     def final_allocation_ready(self) -> DataFrame:
-        return self._keep(settlement.final_allocation_ready(self.settlement_period, self.allocation_deltas))
+        return settlement.final_allocation_ready(self.settlement_period, self.allocation_deltas)
 
     @cached_property
     def purchase_sale_split(self) -> DataFrame:
@@ -293,9 +304,9 @@ class InvoiceAudit:
 
     @cached_property
     def settlement_flagged(self) -> DataFrame:
-        return self._keep(settlement.flagged_grid(
+        return settlement.flagged_grid(
             self.settlement_variances, self.final_allocation_ready, self.settlement_period, self.cfg
-        ))
+        )
 
     @cached_property
     def settlement_day_flags(self) -> DataFrame:
@@ -329,7 +340,7 @@ class InvoiceAudit:
 
     @cached_property
     def auction_summary(self) -> DataFrame:
-        return self._keep(cap.auction_summary(self.classified))
+        return cap.auction_summary(self.classified)
 
     @cached_property
     def capacity_line_counts(self) -> DataFrame:
@@ -345,12 +356,12 @@ class InvoiceAudit:
 
     @cached_property
     def scopes(self) -> DataFrame:
-        return self._keep(cap.scope_table(self.scoped_invoices))
+        return cap.scope_table(self.scoped_invoices)
 
     @cached_property
     def eligible_base(self) -> DataFrame:
         t = self.tables
-        return self._keep(cap.eligible_base(t.deals, t.profile_volumes, t.locations, t.location_countries, self.cfg))
+        return cap.eligible_base(t.deals, t.profile_volumes, t.locations, t.location_countries, self.cfg)
 
     @cached_property
     def scope_eligible(self) -> DataFrame:
@@ -389,7 +400,7 @@ class InvoiceAudit:
 
     @cached_property
     def location_positions(self) -> DataFrame:
-        return self._keep(cap.location_positions(self.scope_top))
+        return cap.location_positions(self.scope_top)
 
     @cached_property
     def route_deals(self) -> DataFrame:
@@ -423,7 +434,7 @@ class InvoiceAudit:
 
     @cached_property
     def capacity_result_rows(self) -> DataFrame:
-        return self._keep(cap.capacity_result_rows(self.comparison_inputs))
+        return cap.capacity_result_rows(self.comparison_inputs)
 
     @cached_property
     def capacity_flags(self) -> DataFrame:

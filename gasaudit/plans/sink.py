@@ -11,42 +11,17 @@ a rerun never leaves duplicated or stale rows.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasaudit.functions import month_key
 from gasaudit.plans.audit import InvoiceAudit
+from gasaudit.plans.storage import dataset_key, shared_root
 
 MONTH = "check_month"
 
 
-def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
-
-    Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint folder). Only a local session without one gets a fresh
-    temporary folder; a cluster session without one is an error, since a
-    machine-local folder is not visible to executors.
-    """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a shared folder before running the audit jobs")
-    root = tempfile.mkdtemp(prefix="gasaudit-")
-    sc.setCheckpointDir(root)
-    return (sc.getCheckpointDir() or root).rstrip("/")
-
-
-def dataset_key(tables_dir: str) -> str:
-    """Short stable key of an input folder, so outputs of different inputs never mix."""
-    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def results_root(spark: SparkSession, tables_dir: str | None = None) -> str:
     root = f"{shared_root(spark)}/audit_results"
     return root if tables_dir is None else f"{root}/{dataset_key(tables_dir)}"
