@@ -80,19 +80,17 @@ def spot_prices(prices: DataFrame, cfg: AuditConfig) -> DataFrame:
 def shipper_map(mapping: DataFrame, cfg: AuditConfig) -> DataFrame:
     """Contract-to-shipper rows of the hub delivery node, with row and shipper counts.
 
-    The counts come from a one-row aggregate joined back on a constant key;
-    the aggregate has exactly one row, so broadcasting it is safe.
+    The counts are grouped by the delivery node and joined back on it; after
+    the node filter that aggregate has one row, so broadcasting it is safe.
     """
     rows = mapping.filter(F.col("node_id_delivery") == cfg.hub_location).select(
-        "contract_group_id", "shipper_code", "valid_from", "valid_to"
+        "node_id_delivery", "contract_group_id", "shipper_code", "valid_from", "valid_to"
     )
-    counts = rows.agg(
+    counts = rows.groupBy("node_id_delivery").agg(
         F.count(F.lit(1)).alias("n_rows"), F.countDistinct("shipper_code").alias("n_shippers")
-    ).withColumn("_k", F.lit(1))
-    return (
-        rows.withColumn("_k", F.lit(1))
-        .join(F.broadcast(counts), "_k")
-        .select("contract_group_id", "shipper_code", "valid_from", "valid_to", "n_rows", "n_shippers")
+    )
+    return rows.join(F.broadcast(counts), "node_id_delivery").select(
+        "contract_group_id", "shipper_code", "valid_from", "valid_to", "n_rows", "n_shippers"
     )
 
 
