@@ -252,9 +252,12 @@ def scope_eligible(base: DataFrame, scopes: DataFrame) -> DataFrame:
 
     The range condition becomes an equi-join on the profile's start month:
     each scope is expanded to the months of its range (a handful), so no
-    nested-loop join is planned.
+    nested-loop join is planned. The scope-month table has one row per
+    distinct scope and month, values of the calendar rather than of the
+    data, so it is broadcast: the profile rows are never shuffled by the
+    dozen-valued month key, which would put a whole month in one task.
     """
-    months = scopes.select(
+    months = F.broadcast(scopes).select(
         "scope", "scan_start", "month_end",
         F.explode(
             F.sequence(F.trunc("scan_start", "month"), F.trunc("month_end", "month"), F.expr("interval 1 month"))
