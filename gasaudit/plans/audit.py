@@ -91,8 +91,9 @@ class InvoiceAudit:
 
     @cached_property
     def line_quality(self) -> DataFrame:
+        """Per readable document, the billed data the checks cannot use (0 when none)."""
         hq = F.col("has_quantity")
-        return self.lines.groupBy("invoice_file").agg(
+        counts = self.lines.groupBy("invoice_file").agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(~hq).alias("no_quantity"),
             F.count_if(F.col("line_sequence").isNull()).alias("no_sequence"),
@@ -101,6 +102,11 @@ class InvoiceAudit:
             F.count_if(hq & F.col("gas_day").isNull()).alias("bad_gas_day"),
             F.count_if(F.col("billing_start").isNull()).alias("bad_billing_start"),
         )
+        documents = self.parsed.filter(F.col("reason").isNull()).select(F.col("file_path").alias("invoice_file"))
+        measures = [c for c in counts.columns if c != "invoice_file"]
+        return documents.join(counts, "invoice_file", "left").select(
+            "invoice_file", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in measures]
+        )
 
     # -------------------------------------------------------------- periods
 

@@ -104,3 +104,16 @@ def test_settlement_period_starts_mid_month(spark):
     run = _run(spark, [invoice_file("INV_6000000001.xml", doc)])
     (p,) = run.settlement_period.collect()
     assert (p.settle_start, p.settle_end, p.check_month) == (dt.date(2024, 3, 15), dt.date(2024, 3, 31), "2024-03")
+
+
+def test_line_quality_counts_every_readable_document(spark):
+    doc = document([product("Energy in Cash", [
+        record(None, "Exit at Domestic Point", "Energy in Cash", [quantity("2024-01-05", 5, 0.03, None, formula=False)]),
+        record(2, "Exit at Domestic Point", "Energy in Cash", []),
+    ])])
+    files = [invoice_file("INV_6000000001.xml", doc), invoice_file("INV_6000000002.xml", "<Invoice/>")]
+    rows = {r.invoice_file: tuple(r)[1:] for r in _run(spark, files).line_quality.collect()}
+    assert rows == {
+        "invoices/INV_6000000001.xml": (2, 1, 1, 1, 1, 0, 2),
+        "invoices/INV_6000000002.xml": (0, 0, 0, 0, 0, 0, 0),
+    }
