@@ -106,7 +106,8 @@ def cash_comparison(lines: DataFrame, arrears: DataFrame, quantities: DataFrame,
         .distinct()
         .join(arrears.select("invoice_file", "check_month"), "invoice_file")
     )
-    own = billed.join(quantities, ["check_month", "category"])
+    # Own quantities: one row per month, day, category and spot row, bounded by the calendar.
+    own = billed.join(F.broadcast(quantities), ["check_month", "category"])
     keys = ["invoice_file", "category", "gas_day"]
     j = invoiced.join(own, keys, "full").join(
         arrears.select("invoice_file", F.col("check_month").alias("_cm")), "invoice_file", "left"

@@ -214,7 +214,8 @@ def fee_comparison(daily: DataFrame, monthly: DataFrame, arrears: DataFrame, exi
     days = invoices.select("invoice_file", "check_month", days_between("arrears_start", "arrears_end").alias("gas_day"))
     j = (
         days.join(daily, ["invoice_file", "gas_day"], "left")
-        .join(exits, ["check_month", "gas_day"], "left")
+        # Own exit volume: one row per month and day, bounded by the calendar.
+        .join(F.broadcast(exits), ["check_month", "gas_day"], "left")
         .join(monthly.select("invoice_file", "rate_eur_mwh"), "invoice_file", "left")
     )
 

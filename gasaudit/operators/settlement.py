@@ -77,7 +77,8 @@ def allocation_deltas(dispatch: DataFrame, periods: DataFrame, cfg: AuditConfig)
         "invoice_file", days_between("settle_start", "settle_end").alias("gas_day")
     )
     raw = F.coalesce("final_kwh", F.lit(0.0)) - F.coalesce("prelim_kwh", F.lit(0.0))
-    return days.join(daily, "gas_day").select(
+    # One row per gas day and end-user site: bounded by the calendar and the site list.
+    return days.join(F.broadcast(daily), "gas_day").select(
         "invoice_file",
         "gas_day",
         "location_id",
@@ -133,7 +134,10 @@ def settlement_grid(
         F.col("invoice_file").alias("self_bill_file"), "gas_day",
         F.col("qty_kwh").alias("sb_qty_kwh"), F.col("up").alias("sb_up"), F.col("amount_eur").alias("sb_eur"),
     )
-    prices = spot.select("gas_day", F.col("price_eur_kwh").alias("spot_eur_kwh"), F.lit(True).alias("_priced"))
+    # The spot series has about one row per calendar day, whatever the number of invoices.
+    prices = F.broadcast(
+        spot.select("gas_day", F.col("price_eur_kwh").alias("spot_eur_kwh"), F.lit(True).alias("_priced"))
+    )
     j = (
         days.join(matches.select("invoice_file", "self_bill_file"), "invoice_file", "left")
         .join(bill, ["invoice_file", "gas_day"], "left")
