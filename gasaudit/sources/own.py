@@ -13,23 +13,23 @@ from pyspark.sql import functions as F
 from gasaudit.config import AuditConfig
 
 
-def null_sum(c: str) -> F.Column:
-    """Sum that stays null when every input is null (Spark's ``sum`` does)."""
-    return F.sum(c)
-
-
 DISPATCH_KEYS = (
     "country", "balancing_country", "gas_day", "location_id", "contract_id", "contract_type", "quantity_unit",
 )
 
 
 def dispatch_daily_rollup(dispatch: DataFrame) -> DataFrame:
-    """Hourly dispatch rolled up to gas days per country, location, contract, type and unit."""
+    """Hourly dispatch rolled up to gas days per country, location, contract, type and unit.
+
+    Sums stay null when every hourly value is null. The grouping is combined
+    map-side, so a contract holding a large share of all rows is reduced in
+    every task before the shuffle.
+    """
     return dispatch.groupBy(*DISPATCH_KEYS).agg(
         F.count(F.lit(1)).alias("hours"),
-        null_sum("nomination").alias("nomination"),
-        null_sum("preliminary_allocation").alias("preliminary_allocation"),
-        null_sum("final_allocation").alias("final_allocation"),
+        F.sum("nomination").alias("nomination"),
+        F.sum("preliminary_allocation").alias("preliminary_allocation"),
+        F.sum("final_allocation").alias("final_allocation"),
     )
 
 

@@ -14,6 +14,7 @@ and the fold gives the same answer as a batch run over the whole table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,10 +49,11 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def _read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Everything the batches wrote so far; empty when no batch has run yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 
@@ -76,7 +78,7 @@ def invoice_file_stream(spark: SparkSession, tables_dir: str, state_dir: str, ma
 
 
 def dispatch_partials(batch: DataFrame) -> DataFrame:
-    """Partial daily rollup of one batch, with non-null counts so nulls survive the fold."""
+    """Partial daily rollup of one batch; a sum is null when all its hourly values are."""
     return batch.groupBy(*DISPATCH_KEYS).agg(
         F.count(F.lit(1)).alias("hours"),
         *[F.sum(c).alias(c) for c in ("nomination", "preliminary_allocation", "final_allocation")],

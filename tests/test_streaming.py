@@ -11,7 +11,9 @@ from gasaudit.streaming import ingest
 
 
 def _sorted(df):
-    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
+    """Rows in a fixed order; sums compared to 6 decimals, since their addition order may differ."""
+    rows = [tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in df.collect()]
+    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +46,22 @@ def test_invoice_stream_equals_batch_lines(spark, folder):
     streamed = ingest.invoice_file_stream(spark, folder, state)
     batch = InvoiceAudit(spark, folder, materialize="none").lines
     assert _sorted(streamed) == _sorted(batch)
+
+
+def test_restart_picks_up_new_files_without_double_counting(spark, folder):
+    import pyarrow.parquet as pq
+
+    source = tempfile.mkdtemp(prefix="run-")
+    state = tempfile.mkdtemp(prefix="run-")
+    table = pq.read_table(f"{folder}/dispatch.parquet").sort_by("loaded_at")
+    half = table.num_rows // 2
+    os.makedirs(f"{source}/dispatch.parquet")
+    pq.write_table(table.slice(0, half), f"{source}/dispatch.parquet/part-0.parquet")
+    first = ingest.dispatch_stream_rollup(spark, source, state)
+    partial = dispatch_daily_rollup(spark.read.parquet(f"{source}/dispatch.parquet"))
+    assert _sorted(first) == _sorted(partial.select(*first.columns))
+    # The later half holds rows loaded months after their gas day; they still count.
+    pq.write_table(table.slice(half), f"{source}/dispatch.parquet/part-1.parquet")
+    second = ingest.dispatch_stream_rollup(spark, source, state)
+    whole = dispatch_daily_rollup(spark.read.parquet(f"{folder}/dispatch.parquet"))
+    assert _sorted(second) == _sorted(whole.select(*second.columns))
