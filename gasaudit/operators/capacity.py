@@ -170,11 +170,15 @@ def booking_tenor(deals: DataFrame) -> DataFrame:
     return deals.select("deal_number", days.cast("int").alias("days"), kind.alias("booking_type"))
 
 
+def _direction() -> F.Column:
+    return F.when(F.col("instrument_type_name") == "COMM-CAP-ENTRY", "Entry").otherwise("Exit").alias("direction")
+
+
 def _metric_columns() -> list[F.Column]:
+    """Billing month, hourly capacity (volume over the profile's hours) and value of a profile row."""
     vol = F.col("volume_kwh")
     divisor = (F.datediff("end_date", "start_date") + 1) * 24
     return [
-        F.when(F.col("instrument_type_name") == "COMM-CAP-ENTRY", "Entry").otherwise("Exit").alias("direction"),
         F.trunc("start_date", "month").alias("billing_month"),
         safe_div(vol, divisor.cast("double")).alias("capacity_kwh_h"),
         (vol * F.col("price")).alias("book_eur"),
@@ -196,7 +200,7 @@ def deal_metrics(deals: DataFrame, profiles: DataFrame) -> DataFrame:
     alloc = F.when(F.col("reference").like("PRI-%"), F.get(F.split("reference", "-"), 2))
     return j.select(
         "deal_number", "location_id", "start_date", "end_date", "price", "volume_kwh",
-        _metric_columns()[0], alloc.alias("allocation_id"), *_metric_columns()[1:],
+        _direction(), alloc.alias("allocation_id"), *_metric_columns(),
     )
 
 
@@ -287,7 +291,7 @@ def scope_top_price(eligible: DataFrame, scopes: DataFrame, cfg: AuditConfig) ->
         F.max_by(F.struct(*cols), "price").alias("t")
     )
     flat = top.select("scope", "deal_number", "start_date", *[F.col(f"t.{c}").alias(c) for c in cols])
-    with_metrics = flat.select("*", *_metric_columns(), annual_price_col(cfg).alias("annual_price"))
+    with_metrics = flat.select("*", _direction(), *_metric_columns(), annual_price_col(cfg).alias("annual_price"))
     s = scopes.select("scope", "window_start", "window_end", "correction_days")
     sd = F.col("start_date")
     seasonal = sd.between(F.col("window_start"), F.col("window_end")) | F.array_contains("correction_days", sd)
