@@ -45,6 +45,13 @@ def dedupe_self_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit(spark, tables_dir).self_bills
 
 
+def resent_invoice_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Re-sent copies: files sharing an invoice number in one folder, with the copy kept."""
+    from gasaudit.sources.invoices import resent_invoice_files as resent
+
+    return resent(audit(spark, tables_dir).catalog)
+
+
 def line_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the billed data the checks cannot use."""
     return audit(spark, tables_dir).line_quality

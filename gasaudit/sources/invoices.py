@@ -206,6 +206,28 @@ def dedupe_self_bills(catalog: DataFrame) -> DataFrame:
     )
 
 
+def resent_invoice_files(catalog: DataFrame) -> DataFrame:
+    """Files whose invoice number has other files in the same folder: re-sent copies.
+
+    One row per such file with the number of copies and ``kept``, true for
+    the first copy by file name (the one self-bill matching uses; every
+    bill copy is audited, so bill copies here are audited more than once).
+    The copy count and first name are grouped aggregates combined map-side,
+    so a number with a very large group of copies is never gathered into
+    one task or one list.
+    """
+    per_number = catalog.groupBy("folder", "invoice_number").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("file_name").alias("_first")
+    )
+    return (
+        catalog.join(per_number.filter(F.col("copies") > 1), ["folder", "invoice_number"])
+        .select(
+            "folder", "invoice_number", "file_path", "file_name", "copies",
+            (F.col("file_name") == F.col("_first")).alias("kept"),
+        )
+    )
+
+
 # Reference SQL (DuckDB) of the catalog and of the self-bill choice, used by
 # the tests to check the Spark jobs over the same input tables.
 INVOICE_FILE_CATALOG_SQL = r"""
@@ -225,3 +247,17 @@ FROM (
 )
 GROUP BY invoice_number
 """
+
+RESENT_INVOICE_FILES_SQL = r"""
+WITH catalog AS (
+  SELECT file_path, folder, file_name,
+         COALESCE(NULLIF(regexp_extract(file_name, '(\d{10})', 1), ''), file_name) AS invoice_number
+  FROM invoice_files
+  WHERE lower(file_name) LIKE '%.xml'
+), numbers AS (
+  SELECT folder, invoice_number, count(*) AS copies, min(file_name) AS first_name
+  FROM catalog GROUP BY folder, invoice_number HAVING count(*) > 1
+)
+SELECT c.folder, c.invoice_number, c.file_path, c.file_name, n.copies, c.file_name = n.first_name AS kept
+FROM catalog c JOIN numbers n ON c.folder = n.folder AND c.invoice_number = n.invoice_number
+"""

@@ -15,6 +15,7 @@ from gasaudit.sources import invoices, own
 CASES = {
     "invoice_file_catalog": (jobs.invoice_file_catalog, invoices.INVOICE_FILE_CATALOG_SQL),
     "dedupe_self_bills": (jobs.dedupe_self_bills, invoices.SELF_BILL_DEDUPE_SQL),
+    "resent_invoice_files": (jobs.resent_invoice_files, invoices.RESENT_INVOICE_FILES_SQL),
     "dispatch_daily_rollup": (jobs.dispatch_daily_rollup, own.DISPATCH_DAILY_ROLLUP_SQL),
     "spot_prices": (jobs.spot_prices, own.SPOT_PRICES_SQL),
     "shipper_map": (jobs.shipper_map, own.SHIPPER_MAP_SQL),
