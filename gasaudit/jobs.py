@@ -19,6 +19,7 @@ from gasaudit.sources import own
 
 
 def audit(spark: SparkSession, tables_dir: str) -> InvoiceAudit:
+    """A fresh audit run over every invoice file of ``tables_dir``."""
     return InvoiceAudit(spark, tables_dir)
 
 
@@ -145,38 +146,47 @@ def shipper_map(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def domestic_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Preliminary allocation at the domestic sites per arrears month and gas day."""
     return audit(spark, tables_dir).domestic_daily
 
 
 def border_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Border flow allocations netted per day and location, then totalled as entry and exit."""
     return audit(spark, tables_dir).border_flows
 
 
 def cash_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every day of each arrears month with domestic, entry and exit flows and the spot price."""
     return audit(spark, tables_dir).cash_grid
 
 
 def cash_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Own energy-in-cash quantity of each invoice category per day (0.08 % of the flow)."""
     return audit(spark, tables_dir).cash_quantities
 
 
 def cash_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days, priced days and own flow totals per arrears month."""
     return audit(spark, tables_dir).cash_coverage
 
 
 def cash_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily invoiced energy in cash against own quantity and spot price, per billed category."""
     return audit(spark, tables_dir).cash_comparison
 
 
 def cash_day_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exposed energy-in-cash days with a quantity difference above 1 %, a price mismatch, or both."""
     return audit(spark, tables_dir).cash_day_flags
 
 
 def cash_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Energy-in-cash totals, differences and verdict per invoice and category."""
     return audit(spark, tables_dir).cash_summary
 
 
 def cash_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overall energy-in-cash verdict per invoice."""
     return audit(spark, tables_dir).cash_verdict
 
 
@@ -189,58 +199,72 @@ def energy_in_cash_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fee_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily trading fee entry and exit quantities and amounts side by side."""
     return audit(spark, tables_dir).fee_daily
 
 
 def fee_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trading fee totals per invoice with the first day's rate."""
     return audit(spark, tables_dir).fee_monthly
 
 
 def hub_nominations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hub nominations per day, contract, type and unit in the fee months."""
     return audit(spark, tables_dir).hub_nominations
 
 
 def map_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hub nominations with the shipper codes valid on their gas day."""
     return audit(spark, tables_dir).map_contracts
 
 
 def unmapped_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hub contracts whose volume is excluded because no shipper code applies."""
     return audit(spark, tables_dir).unmapped_contracts
 
 
 def mapping_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hub contracts that lost or repeated volume through missing, expired or overlapping mappings."""
     return audit(spark, tables_dir).mapping_anomalies
 
 
 def latest_trade_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest enqueued version of each hub trade hour in the fee months."""
     return audit(spark, tables_dir).latest_trade_version
 
 
 def hub_trade_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest hub trade quantities per calendar day, shipper and unit."""
     return audit(spark, tables_dir).hub_trade_daily
 
 
 def hub_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mapped nomination volumes and trade volumes per day and shipper, stacked."""
     return audit(spark, tables_dir).hub_volumes
 
 
 def shipper_net_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Net daily hub position of each shipper: buyer, seller or flat."""
     return audit(spark, tables_dir).shipper_net_position
 
 
 def hub_exit_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Own hub exit volume per day: the total of the net selling positions."""
     return audit(spark, tables_dir).hub_exit_volume
 
 
 def fee_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily invoiced hub exit volume and cost against the own net selling volume."""
     return audit(spark, tables_dir).fee_comparison
 
 
 def fee_day_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trading fee days whose own exit volume differs from the invoiced one by more than 1 %."""
     return audit(spark, tables_dir).fee_day_flags
 
 
 def fee_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trading fee verdict, double-charge confirmation and totals per invoice."""
     return audit(spark, tables_dir).fee_verdict
 
 
@@ -253,42 +277,52 @@ def trading_fee_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_self_bill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each bill with the first self-bill of the same settlement month, if any."""
     return audit(spark, tables_dir).match_self_bill
 
 
 def settlement_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Billed kWh and EUR per settlement document and gas day, with the first unit price."""
     return audit(spark, tables_dir).settlement_daily_totals
 
 
 def settlement_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days, kWh and EUR of each bill's purchases and its matched self-bill's sales."""
     return audit(spark, tables_dir).settlement_overview
 
 
 def allocation_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final minus preliminary allocation per bill, gas day and end-user site."""
     return audit(spark, tables_dir).allocation_deltas
 
 
 def final_allocation_ready(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether final allocations exist for each bill's settlement period."""
     return audit(spark, tables_dir).final_allocation_ready
 
 
 def purchase_sale_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Own purchases and sales per day of each bill's settlement period."""
     return audit(spark, tables_dir).purchase_sale_split
 
 
 def settlement_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bill, self-bill, spot price and own purchases and sales on every settlement day."""
     return audit(spark, tables_dir).settlement_grid
 
 
 def settlement_variances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily price differences to spot and own-minus-invoiced quantity and EUR differences."""
     return audit(spark, tables_dir).settlement_variances
 
 
 def settlement_day_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settlement days flagged by the first failing rule."""
     return audit(spark, tables_dir).settlement_day_flags
 
 
 def settlement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases, sales, net and price check lines per bill."""
     return audit(spark, tables_dir).settlement_summary
 
 
@@ -301,22 +335,27 @@ def settlement_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seasonal_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seasonal window, correction days and deal-book scan start per invoice."""
     return audit(spark, tables_dir).seasonal_window
 
 
 def tariff_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoiced non-auction capacity per invoice, month, direction, location, rate and capacity type."""
     return audit(spark, tables_dir).tariff_summary
 
 
 def auction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoiced auction premiums per invoice, month, direction and location, with auction ids."""
     return audit(spark, tables_dir).auction_summary
 
 
 def capacity_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tariff, auction, Firm and Interruptible line counts and group counts per invoice."""
     return audit(spark, tables_dir).capacity_line_counts
 
 
 def booking_tenor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Booking tenor of each deal from its length in days."""
     return cap.booking_tenor(audit(spark, tables_dir).tables.deals)
 
 
@@ -336,62 +375,77 @@ def resale_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def eligible_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validated border capacity profiles of the country within each invoice's scan range."""
     return audit(spark, tables_dir).eligible_deals
 
 
 def top_price_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Highest-priced eligible profile row per invoice, deal and profile start."""
     return audit(spark, tables_dir).top_price_profile
 
 
 def split_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each invoice's deal rows split into the long-term and the seasonal pool."""
     return audit(spark, tables_dir).split_deals
 
 
 def deal_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long-term Firm, long-term Interruptible and seasonal deal rows per invoice and month."""
     return audit(spark, tables_dir).deal_counts
 
 
 def seasonal_deal_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First twenty seasonal deal rows per invoice by start, direction and location."""
     return audit(spark, tables_dir).seasonal_deal_sample
 
 
 def route_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoiced capacity groups matched through their routes to the deal rows behind them."""
     return audit(spark, tables_dir).route_deals
 
 
 def longterm_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Netted long-term book capacity, weighted price and value per long-term group."""
     return audit(spark, tables_dir).longterm_position
 
 
 def seasonal_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unnetted seasonal book capacity, value and unit price per seasonal group."""
     return audit(spark, tables_dir).seasonal_position
 
 
 def attach_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Auction premiums that share an auction id with each tariff group."""
     return audit(spark, tables_dir).attach_premium
 
 
 def capacity_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoiced against book capacity, EUR and price per tariff group."""
     return audit(spark, tables_dir).capacity_comparison
 
 
 def capacity_result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tariff comparison rows plus an auction premium row where a premium applies."""
     return audit(spark, tables_dir).capacity_result_rows
 
 
 def capacity_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capacity, price and premium differences above 1 % and groups without a book match."""
     return audit(spark, tables_dir).capacity_flags
 
 
 def unbilled_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routes and capacity types with book capacity but no invoiced group."""
     return audit(spark, tables_dir).unbilled_routes
 
 
 def capacity_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All capacity issues of every invoice with its check month."""
     return audit(spark, tables_dir).capacity_issues
 
 
 def stamp_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capacity result keys with check month, period label and run time."""
     return audit(spark, tables_dir).stamped_results.select(
         "invoice_file", "billing_month", "direction", "location", "service_rate_type", "capacity_type",
         "line_type", "check_month", "period_label", "run_timestamp",
