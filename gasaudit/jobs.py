@@ -360,16 +360,19 @@ def booking_tenor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def deal_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direction, allocation id, billing month, hourly capacity and value of capacity profiles."""
     t = audit(spark, tables_dir).tables
     return cap.deal_metrics(t.deals, t.profile_volumes)
 
 
 def annualised_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile prices converted to EUR per kWh/h per year."""
     run = audit(spark, tables_dir)
     return cap.annualised_price(run.tables.profile_volumes, run.cfg)
 
 
 def resale_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Book locations with a validated capacity resale at a positive price."""
     t = audit(spark, tables_dir).tables
     return cap.resale_locations(t.deals, t.profile_volumes)
 
