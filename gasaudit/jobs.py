@@ -487,12 +487,13 @@ def invoice_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def result_month_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the capacity issues of the run with month replacement and read the table back."""
-    from gasaudit.plans.sink import replace_months, results_root
+    from gasaudit.plans.sink import read_result, replace_months, results_root
 
     run = audit(spark, tables_dir)
     target = f"{results_root(spark, tables_dir)}/capacity_flags"
     months = run.invoice_period.select(F.date_format("invoice_month", "yyyy-MM").alias("check_month"))
-    return replace_months(spark, run.capacity_issues, target, months)
+    replace_months(spark, run.capacity_issues, target, months)
+    return read_result(spark, target)
 
 
 # ------------------------------------------------------------------ streaming

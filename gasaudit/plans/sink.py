@@ -27,15 +27,21 @@ def results_root(spark: SparkSession, tables_dir: str | None = None) -> str:
     return root if tables_dir is None else f"{root}/{dataset_key(tables_dir)}"
 
 
-def replace_months(spark: SparkSession, df: DataFrame, path: str, months: DataFrame) -> DataFrame:
-    """Replace the rows of ``months`` (a frame with ``check_month``) in the table at ``path``.
+def month_set(months: DataFrame) -> set[str]:
+    """The check months of a period table. Bounded by the calendar, so collecting them is cheap."""
+    return {r[0] for r in months.select(MONTH).distinct().collect() if r[0] is not None}
 
-    Returns the table read back. The month list is bounded by the calendar,
-    so collecting it to the driver is cheap; the rows themselves are written
-    by the executors.
+
+def replace_months(spark: SparkSession, df: DataFrame, path: str, months: DataFrame | set[str]) -> None:
+    """Replace the rows of the covered ``months`` in the table at ``path`` with the rows of ``df``.
+
+    ``months`` is a frame with ``check_month`` or a set of month labels.
+    Months that ``df`` has rows for are replaced by Spark's dynamic
+    partition overwrite; covered months without rows are cleared. The rows
+    themselves are written by the executors.
     """
-    covered = {r[0] for r in months.select(MONTH).distinct().collect() if r[0] is not None}
-    present = {r[0] for r in df.select(MONTH).distinct().collect() if r[0] is not None}
+    covered = months if isinstance(months, set) else month_set(months)
+    present = month_set(df)
     rows = df.filter(F.col(MONTH).isNotNull())
     if present:
         (
@@ -47,7 +53,6 @@ def replace_months(spark: SparkSession, df: DataFrame, path: str, months: DataFr
     empty = spark.createDataFrame([], rows.drop(MONTH).schema)
     for month in sorted(covered - present):
         empty.write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")
-    return read_result(spark, path)
 
 
 def read_result(spark: SparkSession, path: str) -> DataFrame:
@@ -73,9 +78,9 @@ def run_invoice_audit(
     run.lines.write.mode("overwrite").parquet(f"{out}/invoice_lines")
     run.rejects.write.mode("overwrite").parquet(f"{out}/invoice_file_rejects")
 
-    capacity_months = run.invoice_period.select(month_key("invoice_month").alias(MONTH))
-    settle_months = run.settlement_period.filter(F.col("folder") == "invoices").select(MONTH)
-    arrears_months = run.arrears_period.select(MONTH)
+    capacity_months = month_set(run.invoice_period.select(month_key("invoice_month").alias(MONTH)))
+    settle_months = month_set(run.settlement_period.filter(F.col("folder") == "invoices").select(MONTH))
+    arrears_months = month_set(run.arrears_period.select(MONTH))
     tables = {
         "capacity_results": (run.capacity_results, capacity_months),
         "capacity_flags": (run.capacity_issues, capacity_months),

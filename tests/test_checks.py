@@ -199,5 +199,5 @@ def test_clean_rerun_replaces_only_covered_months(spark, tmp_path):
         ("a", "2024-01"), ("b", "2024-02")
     ]
     none = spark.createDataFrame([], schema)
-    replace_months(spark, none, path, spark.createDataFrame([("2024-01",)], "check_month string"))
+    replace_months(spark, none, path, {"2024-01"})
     assert [tuple(r) for r in read_result(spark, path).select("note", "check_month").collect()] == [("b", "2024-02")]
