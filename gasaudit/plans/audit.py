@@ -375,7 +375,9 @@ class InvoiceAudit:
 
     @cached_property
     def eligible_deals(self) -> DataFrame:
-        return cap.per_invoice(self.scope_eligible, self.scoped_invoices).select("invoice_file", *cap.ELIGIBLE_COLUMNS)
+        return cap.per_invoice(
+            self.scope_eligible, self.scoped_invoices, salt_by=("deal_number", "start_date", "location_id")
+        ).select("invoice_file", *cap.ELIGIBLE_COLUMNS)
 
     @cached_property
     def scope_top(self) -> DataFrame:
@@ -383,7 +385,7 @@ class InvoiceAudit:
 
     @cached_property
     def top_price_profile(self) -> DataFrame:
-        return cap.per_invoice(self.scope_top, self.scoped_invoices).select(
+        return cap.per_invoice(self.scope_top, self.scoped_invoices, salt_by=("deal_number", "start_date")).select(
             "invoice_file", "deal_number", "start_date", "end_date", "location_id", "location_name", "service_type",
             "price", "volume_kwh", "direction", "billing_month", "capacity_kwh_h", "book_eur", "annual_price",
         )
@@ -391,7 +393,7 @@ class InvoiceAudit:
     @cached_property
     def split_deals(self) -> DataFrame:
         return (
-            cap.per_invoice(self.scope_top, self.scoped_invoices)
+            cap.per_invoice(self.scope_top, self.scoped_invoices, salt_by=("deal_number", "start_date"))
             .filter(F.col("pool").isNotNull())
             .select("invoice_file", "deal_number", "start_date", "booking_type", "pool")
         )

@@ -60,3 +60,12 @@ def test_repartitioned_documents_give_the_same_results(spark, data_dir, batch):
     for name in ("capacity_results", "settlement_results", "fee_results", "cash_results"):
         assert _rows(getattr(other, name), everything) == _rows(getattr(batch, name), everything), name
 
+
+
+def test_salted_invoice_expansion_equals_the_plain_join(batch):
+    from gasaudit.operators.capacity import per_invoice
+
+    plain = per_invoice(batch.scope_top, batch.scoped_invoices)
+    salted = per_invoice(batch.scope_top, batch.scoped_invoices, salt_by=("deal_number", "start_date"), buckets=7)
+    everything = {r.invoice_file for r in batch.scoped_invoices.select("invoice_file").collect()}
+    assert _rows(salted.select(*plain.columns), everything) == _rows(plain, everything)
