@@ -18,7 +18,10 @@ LINE_TYPE = "Energy in Cash"
 
 
 def domestic_daily(scope: DataFrame, cfg: AuditConfig) -> DataFrame:
-    """Preliminary allocation at the domestic sites per month and gas day."""
+    """Preliminary allocation at the domestic sites per month and gas day.
+
+    ``scope`` holds flows with their check month, hourly or already summed per day.
+    """
     return (
         scope.filter(F.col("location_id").isin(*cfg.domestic_sites))
         .groupBy("check_month", "gas_day")
@@ -27,7 +30,10 @@ def domestic_daily(scope: DataFrame, cfg: AuditConfig) -> DataFrame:
 
 
 def border_flows(scope: DataFrame, cfg: AuditConfig) -> DataFrame:
-    """Flow contracts at border points: net per day and location, then entry and exit sides."""
+    """Flow contracts at border points: net per day and location, then entry and exit sides.
+
+    ``scope`` holds flows with their check month, hourly or already summed per day.
+    """
     excluded = (*cfg.domestic_sites, *cfg.hub_internal_locations)
     per_location = (
         scope.filter((F.col("contract_type") == "Flow") & ~F.col("location_id").isin(*excluded))

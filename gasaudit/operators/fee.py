@@ -72,7 +72,11 @@ def fee_months(daily: DataFrame, arrears: DataFrame) -> DataFrame:
 
 
 def hub_nominations(scope: DataFrame, cfg: AuditConfig) -> DataFrame:
-    """Hub nominations per day, contract, type and unit, without optimisation or balancing contracts."""
+    """Hub nominations per day, contract, type and unit, without optimisation or balancing contracts.
+
+    ``scope`` holds flows with their check month, hourly or already summed per
+    day; a daily nomination is null only when every hourly one is.
+    """
     ctype = F.lower("contract_type")
     return (
         scope.filter(

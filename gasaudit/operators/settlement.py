@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from gasaudit.config import SETTLEMENT_FLAGS, AuditConfig
 from gasaudit.functions import round_half_away
 from gasaudit.operators.periods import days_between
-from gasaudit.sources.own import country_dispatch
 
 
 def match_self_bill(periods: DataFrame, self_bills: DataFrame) -> DataFrame:
@@ -60,16 +59,17 @@ def settlement_overview(matches: DataFrame, lines: DataFrame) -> DataFrame:
     return purchases.unionByName(sales)
 
 
-def allocation_deltas(dispatch: DataFrame, periods: DataFrame, cfg: AuditConfig) -> DataFrame:
+def allocation_deltas(daily_flows: DataFrame, periods: DataFrame, cfg: AuditConfig) -> DataFrame:
     """Final minus preliminary allocation per bill, gas day and end-user site.
 
-    Hourly rows are first reduced to (gas day, site) sums, a table bounded
-    by the calendar and the site list, and only then joined to the bills'
-    days, so many bills of one month reuse one aggregate.
+    ``daily_flows`` are the country's flows already summed per day (or
+    hourly rows of the country; the sums are the same). They are reduced to
+    (gas day, site) sums, a table bounded by the calendar and the site list,
+    and only then joined to the bills' days, so many bills of one month
+    reuse one aggregate.
     """
     daily = (
-        country_dispatch(dispatch, cfg)
-        .filter(F.col("location_id").isin(*cfg.end_user_sites))
+        daily_flows.filter(F.col("location_id").isin(*cfg.end_user_sites))
         .groupBy("gas_day", "location_id")
         .agg(F.sum("preliminary_allocation").alias("prelim_kwh"), F.sum("final_allocation").alias("final_kwh"))
     )

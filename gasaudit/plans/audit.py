@@ -152,6 +152,20 @@ class InvoiceAudit:
     def dispatch_scope(self) -> DataFrame:
         return own.dispatch_scope(self.tables.dispatch, self.arrears_months, self.cfg)
 
+    @cached_property
+    def dispatch_months(self) -> DataFrame:
+        """Months any check reads dispatch for: arrears months and bills' settlement months."""
+        arrears = self.arrears_period.select(F.col("arrears_start").alias("month_start"))
+        settle = self.settlement_period.filter(F.col("folder") == "invoices").select(
+            F.trunc("settle_start", "month").alias("month_start")
+        )
+        return arrears.unionByName(settle).distinct()
+
+    @cached_property
+    def own_daily(self) -> DataFrame:
+        """The country's dispatch summed per day, read once for all checks."""
+        return self._keep(own.country_daily(self.tables.dispatch, self.dispatch_months, self.cfg))
+
     @cached_property
     def shipper_map(self) -> DataFrame:
         return own.shipper_map(self.tables.shipper_mapping, self.cfg)
@@ -160,11 +174,11 @@ class InvoiceAudit:
 
     @cached_property
     def domestic_daily(self) -> DataFrame:
-        return cash.domestic_daily(self.dispatch_scope, self.cfg)
+        return cash.domestic_daily(own.with_months(self.own_daily, self.arrears_months), self.cfg)
 
     @cached_property
     def border_flows(self) -> DataFrame:
-        return cash.border_flows(self.dispatch_scope, self.cfg)
+        return cash.border_flows(own.with_months(self.own_daily, self.arrears_months), self.cfg)
 
     @cached_property
     def cash_grid(self) -> DataFrame:
@@ -216,8 +230,7 @@ class InvoiceAudit:
 
     @cached_property
     def hub_nominations(self) -> DataFrame:
-        scope = own.dispatch_scope(self.tables.dispatch, self.fee_months, self.cfg)
-        return self._keep(fee.hub_nominations(scope, self.cfg))
+        return self._keep(fee.hub_nominations(own.with_months(self.own_daily, self.fee_months), self.cfg))
 
     @cached_property
     def map_contracts(self) -> DataFrame:
@@ -287,7 +300,7 @@ class InvoiceAudit:
 
     @cached_property
     def allocation_deltas(self) -> DataFrame:
-        return self._keep(settlement.allocation_deltas(self.tables.dispatch, self.settlement_period, self.cfg))
+        return self._keep(settlement.allocation_deltas(self.own_daily, self.settlement_period, self.cfg))
 
     @cached_property
     def final_allocation_ready(self) -> DataFrame:

@@ -64,6 +64,34 @@ def dispatch_scope(dispatch: DataFrame, months: DataFrame, cfg: AuditConfig) ->
     )
 
 
+OWN_DAILY_KEYS = ("gas_day", "location_id", "contract_id", "contract_type", "quantity_unit")
+
+
+def country_daily(dispatch: DataFrame, months: DataFrame, cfg: AuditConfig) -> DataFrame:
+    """One pass over hourly dispatch for every check: the country's flows per day.
+
+    Keeps the months any check reads (``months`` has ``month_start``, bounded
+    by the calendar and broadcast) and sums preliminary and final allocation
+    and nomination per gas day, location, contract, contract type and unit.
+    A daily sum is null only when all its hourly values are, so each check
+    gets the same totals as from the hourly rows, and the largest table is
+    read once instead of once per check.
+    """
+    m = F.broadcast(months.select("month_start").distinct())
+    scoped = country_dispatch(dispatch, cfg).join(m, F.trunc(F.col("gas_day"), "month") == m["month_start"])
+    return scoped.groupBy(*OWN_DAILY_KEYS).agg(
+        F.sum("preliminary_allocation").alias("preliminary_allocation"),
+        F.sum("final_allocation").alias("final_allocation"),
+        F.sum("nomination").alias("nomination"),
+    )
+
+
+def with_months(daily: DataFrame, months: DataFrame) -> DataFrame:
+    """Daily own flows inside the given months, labelled with their check month (broadcast month table)."""
+    m = F.broadcast(months.select("month_start", "check_month"))
+    return daily.join(m, F.trunc(F.col("gas_day"), "month") == m["month_start"]).drop("month_start")
+
+
 def spot_prices(prices: DataFrame, cfg: AuditConfig) -> DataFrame:
     """The configured daily spot series on gas days (publication + 1) in EUR/kWh."""
     return prices.filter(

@@ -69,3 +69,28 @@ def test_salted_invoice_expansion_equals_the_plain_join(batch):
     salted = per_invoice(batch.scope_top, batch.scoped_invoices, salt_by=("deal_number", "start_date"), buckets=7)
     everything = {r.invoice_file for r in batch.scoped_invoices.select("invoice_file").collect()}
     assert _rows(salted.select(*plain.columns), everything) == _rows(plain, everything)
+
+
+def test_one_daily_pass_over_dispatch_equals_the_hourly_rows(spark, data_dir):
+    from gasaudit.operators import cash, fee, settlement
+    from gasaudit.sources import own
+
+    run = InvoiceAudit(spark, os.path.join(data_dir, "odd"))
+    cfg = run.cfg
+    hourly = run.dispatch_scope
+    fee_hourly = own.dispatch_scope(run.tables.dispatch, run.fee_months, cfg)
+    pairs = {
+        "domestic_daily": (cash.domestic_daily(hourly, cfg), run.domestic_daily),
+        "border_flows": (cash.border_flows(hourly, cfg), run.border_flows),
+        "hub_nominations": (fee.hub_nominations(fee_hourly, cfg), run.hub_nominations),
+        "allocation_deltas": (
+            settlement.allocation_deltas(own.country_dispatch(run.tables.dispatch, cfg), run.settlement_period, cfg),
+            run.allocation_deltas,
+        ),
+    }
+    def rounded(df):
+        rows = [tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in df.collect()]
+        return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+    for name, (from_hours, from_days) in pairs.items():
+        assert rounded(from_days.select(*from_hours.columns)) == rounded(from_hours), name
