@@ -1,9 +1,11 @@
-"""One audit run over every invoice: the four checks wired as lazy DataFrames.
+"""One audit run over every invoice: the four checks wired as DataFrames.
 
 ``InvoiceAudit`` holds the run's inputs and exposes each intermediate table
-as a cached property, so every check reuses the same plan fragments. The
-documents are parsed once per run; the parsed frame is persisted so that
-the many consumers of the line table do not parse XML again.
+as a cached property, so every check reuses the same plan fragments. Tables
+that several checks read (the parsed documents, the periods, the daily own
+flows and a few comparison inputs) are materialized once per run in the
+session's checkpoint folder; everything else stays lazy. Hourly dispatch is
+read once per run, for the months any check needs.
 """
 
 from __future__ import annotations
