@@ -10,6 +10,11 @@ Aggregating streams keep no state store. Each batch writes a partial
 aggregate of its own rows; the current result folds the partials with the
 same aggregate. Rows late by any amount are simply part of a later batch,
 and the fold gives the same answer as a batch run over the whole table.
+Once enough batches follow the latest snapshot, the fold of everything so
+far is written as a new snapshot ``upto=<last batch>``; reads then take the
+newest snapshot plus only the later batches. A snapshot's files appear only
+when Spark commits its write, so a stop during compaction leaves the last
+complete snapshot in use. Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -77,6 +82,35 @@ def invoice_file_stream(spark: SparkSession, tables_dir: str, state_dir: str, ma
     return _read_batches(spark, lines_path, probe.schema).select(*invoices.LINE_COLUMNS)
 
 
+def _latest_snapshot(spark: SparkSession, snapshots: str) -> int:
+    """Batch id up to which the newest committed snapshot folds, or -1 when there is none."""
+    try:
+        row = spark.read.parquet(snapshots).agg(F.max("upto")).first()
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return -1
+    return -1 if row is None or row[0] is None else int(row[0])
+
+
+def _folded(spark: SparkSession, state: str, schema, fold, compact_after: int) -> DataFrame:
+    """Current result: newest snapshot plus later partials, folded; compacts when enough batches piled up."""
+    partials, snapshots = f"{state}/partials", f"{state}/snapshots"
+    upto = _latest_snapshot(spark, snapshots)
+    later = _read_batches(spark, partials, schema).filter(F.col(BATCH) > upto)
+    current = later.drop(BATCH)
+    if upto >= 0:
+        snap = spark.read.parquet(snapshots).filter(F.col("upto") == upto).drop("upto")
+        current = snap.select(*current.columns).unionByName(current)
+    result = fold(current)
+    last = later.agg(F.max(BATCH)).first()[0]
+    if last is not None and last - upto >= compact_after:
+        result.write.mode("overwrite").parquet(f"{snapshots}/upto={last}")
+        snap = spark.read.parquet(snapshots).filter(F.col("upto") == last).drop("upto")
+        result = fold(snap.select(*current.columns))
+    return result
+
+
 def dispatch_partials(batch: DataFrame) -> DataFrame:
     """Partial daily rollup of one batch; a sum is null when all its hourly values are."""
     return batch.groupBy(*DISPATCH_KEYS).agg(
@@ -93,17 +127,19 @@ def fold_dispatch(partials: DataFrame) -> DataFrame:
     )
 
 
-def dispatch_stream_rollup(spark: SparkSession, tables_dir: str, state_dir: str, max_files: int | None = None) -> DataFrame:
+def dispatch_stream_rollup(
+    spark: SparkSession, tables_dir: str, state_dir: str, max_files: int | None = None, compact_after: int = 8
+) -> DataFrame:
     """Keep the daily dispatch rollup current as hourly rows arrive, late rows included."""
-    path = f"{state_dir}/dispatch_partials"
+    state = f"{state_dir}/dispatch_rollup"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(dispatch_partials(batch), path, batch_id)
+        _write_batch(dispatch_partials(batch), f"{state}/partials", batch_id)
 
     source = _source(spark, tables_dir, "dispatch", max_files)
     _run(source, handle, f"{state_dir}/_checkpoint/dispatch")
     schema = dispatch_partials(spark.read.parquet(f"{tables_dir}/dispatch.parquet").limit(0)).schema
-    return fold_dispatch(_read_batches(spark, path, schema))
+    return _folded(spark, state, schema, fold_dispatch, compact_after)
 
 
 TRADE_KEYS = ("location", "counterparty", "shippercode", "time")
@@ -122,18 +158,24 @@ def latest_versions(df: DataFrame) -> DataFrame:
     )
 
 
-def hub_trade_stream_latest(spark: SparkSession, tables_dir: str, state_dir: str, max_files: int | None = None) -> DataFrame:
+def hub_trade_stream_latest(
+    spark: SparkSession, tables_dir: str, state_dir: str, max_files: int | None = None, compact_after: int = 8
+) -> DataFrame:
     """Maintain the latest version of every hub trade hour as versions arrive.
 
     A version that arrives after a later one cannot replace it: the fold
     keeps the greatest enqueue time, whatever the arrival order.
     """
-    path = f"{state_dir}/trade_partials"
+    state = f"{state_dir}/trade_latest"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(latest_versions(batch), path, batch_id)
+        _write_batch(latest_versions(batch), f"{state}/partials", batch_id)
 
     source = _source(spark, tables_dir, "hub_trades", max_files)
     _run(source, handle, f"{state_dir}/_checkpoint/hub_trades")
     schema = latest_versions(spark.read.parquet(f"{tables_dir}/hub_trades.parquet").limit(0)).schema
-    return latest_versions(_read_batches(spark, path, schema).select(*TABLE_COLUMNS["hub_trades"]))
+
+    def fold(df: DataFrame) -> DataFrame:
+        return latest_versions(df.select(*TABLE_COLUMNS["hub_trades"]))
+
+    return _folded(spark, state, schema, fold, compact_after)
