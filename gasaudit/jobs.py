@@ -311,6 +311,11 @@ def settlement_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit(spark, tables_dir).settlement_grid
 
 
+def settlement_price_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settlement days whose spot price is missing or published more than once."""
+    return audit(spark, tables_dir).settlement_price_coverage
+
+
 def settlement_variances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily price differences to spot and own-minus-invoiced quantity and EUR differences."""
     return audit(spark, tables_dir).settlement_variances

@@ -161,6 +161,19 @@ def settlement_grid(
     )
 
 
+def settlement_price_coverage(grid: DataFrame) -> DataFrame:
+    """Settlement days whose spot price is missing or published more than once.
+
+    A missing price counts as 0 and a repeated one repeats the day, and both
+    change the daily flags without showing why; this lists such days.
+    """
+    return (
+        grid.groupBy("invoice_file", "gas_day")
+        .agg(F.count(F.lit(1)).alias("spot_rows"), F.bool_or("price_missing").alias("price_missing"))
+        .filter((F.col("spot_rows") > 1) | F.col("price_missing"))
+    )
+
+
 def settlement_variances(grid: DataFrame) -> DataFrame:
     """Daily price differences to spot and own-minus-invoiced quantity and EUR differences."""
     spot = F.col("spot_eur_kwh")

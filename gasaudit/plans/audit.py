@@ -319,6 +319,10 @@ class InvoiceAudit:
             self.purchase_sale_split,
         )
 
+    @cached_property
+    def settlement_price_coverage(self) -> DataFrame:
+        return settlement.settlement_price_coverage(self.settlement_grid)
+
     @cached_property
     def settlement_variances(self) -> DataFrame:
         return self._keep(settlement.settlement_variances(self.settlement_grid))

@@ -22,7 +22,7 @@ JANUARY = days("2024-01-01", 31)
 RUN_TS = dt.datetime(2025, 1, 1)
 
 
-def settlement_tables(final_values: bool = True) -> str:
+def settlement_tables(final_values: bool = True, prices: list[dict] | None = None) -> str:
     bill = document([product("Allocation Settlement", [
         record(1, "Allocation", "Purchases", [quantity("2024-01-02", 500, 0.03, 15)], billing_start="2024-01-01"),
     ])])
@@ -43,7 +43,7 @@ def settlement_tables(final_values: bool = True) -> str:
     return write_tables(
         invoice_files=[invoice_file("INV_6000000010_202403.xml", bill)],
         dispatch=rows,
-        prices=spot_rows(JANUARY, 30.0),
+        prices=spot_rows(JANUARY, 30.0) if prices is None else prices,
     )
 
 
@@ -70,6 +70,14 @@ def test_settlement_day_flags_and_dead_band(spark):
     assert status["settlement"] == "FLAGGED 2"
 
 
+def test_settlement_price_coverage_lists_missing_and_repeated_days(spark):
+    prices = [r for r in spot_rows(JANUARY, 30.0) if r["publication_date"] != day("2024-01-09")]
+    prices += spot_rows([day("2024-01-20")], 31.0)
+    run = InvoiceAudit(spark, settlement_tables(prices=prices), run_ts=RUN_TS)
+    rows = {(r.gas_day, r.spot_rows, r.price_missing) for r in run.settlement_price_coverage.collect()}
+    assert rows == {(day("2024-01-10"), 1, True), (day("2024-01-20"), 2, False)}
+
+
 def test_settlement_without_final_allocations_awaits(spark):
     run = InvoiceAudit(spark, settlement_tables(final_values=False), run_ts=RUN_TS)
     (ready,) = run.final_allocation_ready.collect()
