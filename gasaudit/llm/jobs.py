@@ -5,8 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gasaudit.llm.mixing import mix_sources
+from gasaudit.llm.simhash import near_duplicates
+from gasaudit.llm.sketches import sketch_neighbours
 from gasaudit.llm.substring_dedup import remove_repeated_passages
 from gasaudit.llm.suffix_dedup import remove_repeated_bytes
+from gasaudit.llm.url_filters import judge_urls
+
+#: (action, host, path): which parts of the web to take.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -31,3 +44,37 @@ def suffix_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.size("removed_spans") / 2).cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of the sources at target weights takes."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    return mix_sources(docs).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
+    )
+
+
+def document_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch fingerprints of each document and an edited version, and how alike they and the next document are."""
+    return sketch_neighbours(table(spark, tables_dir, "documents")).select(
+        "doc_id",
+        "n_chars",
+        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        "near_edited",
+        "near_next",
+    )
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The allow or block rule that fits each page's url best, and the verdict."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash of each document and the group of near-duplicates it belongs to."""
+    return near_duplicates(table(spark, tables_dir, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
