@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gasaudit.llm.decontamination import find_benchmark_items
+from gasaudit.llm.html_text import extract_text
 from gasaudit.llm.mixing import mix_sources
 from gasaudit.llm.simhash import near_duplicates
 from gasaudit.llm.sketches import sketch_neighbours
 from gasaudit.llm.substring_dedup import remove_repeated_passages
 from gasaudit.llm.suffix_dedup import remove_repeated_bytes
+from gasaudit.llm.toxicity import held_out, labelled_documents, toxicity_score, train_toxicity
 from gasaudit.llm.url_filters import judge_urls
 
 #: (action, host, path): which parts of the web to take.
@@ -78,3 +81,32 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(table(spark, tables_dir, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items whose 13-word windows occur in each document, and whether it counts as contaminated."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return find_benchmark_items(docs, table(spark, tables_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, by a model that learns from two thirds of the labelled ones."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = train_toxicity(labelled_documents(docs, table(spark, tables_dir, "labels")))
+    return docs.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity_score(F.col("text"), model).alias("score")
+    ).withColumn("predicted", F.when(F.col("score") >= 0.7, 1).otherwise(0))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(table(spark, tables_dir, "pages")).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars")
+    )
