@@ -31,11 +31,10 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of 35 words that occur elsewhere; those left without any word go."""
+    """All documents, without the passages of 35 words that occur elsewhere."""
     cleaned = remove_repeated_passages(docs)
-    rest = cleaned.filter((F.col("n_words") > F.col("n_removed")) | (F.col("n_words") == 0))
     n_chars = F.when(F.col("n_removed") > 0, F.length("cleaned").cast("long")).otherwise(F.col("n_chars"))
-    return rest.withColumns({"text": F.col("cleaned"), "n_chars": n_chars}).select(docs.columns)
+    return cleaned.withColumns({"text": F.col("cleaned"), "n_chars": n_chars}).select(docs.columns)
 
 
 def benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
