@@ -7,9 +7,10 @@ smallest hashed ``seed`` (a few consecutive units). Equal windows have equal
 seeds at the same place, so
 
 1. every text is cut into *pieces*: the longest runs of windows that share
-   one seed. A piece is a few numbers: place, seed hash, content hash;
+   one seed. A piece is a few numbers: place, seed hash, content hash. Pieces
+   whose seed occurs once in the table have no partner and go;
 2. pieces with equal content are counted before they move, so thousands of
-   copies become one row, and pieces whose seed occurs once are dropped;
+   copies become one row;
 3. the content of each remaining distinct piece goes to the shard of its
    seed. Every possible partner of its windows is in the same shard. A shard
    is bounded in size, and an exact matcher finds the repeated spans there;
@@ -35,6 +36,9 @@ U = np.uint64
 BASE = 0x9E3779B97F4A7C15
 PLACE_BITS = 24
 CHUNK_UNITS = 1 << 20
+#: A piece's place is one number: part of its text's key, its start and how many windows it has.
+START_BITS = 32
+WINDOW_BITS = 9
 _powers: list[np.ndarray] = []
 
 
@@ -175,40 +179,57 @@ def with_repeated_spans(
     possibly overlapping (see ``merge_spans``); null means none. ``match``
     gets the contents of a shard's distinct pieces, how often each occurs and
     the width, and returns the repeated spans of each. ``shard_pieces`` is how many
-    pieces of the table stand behind one shard, so the number of shards follows
-    the table.
+    pieces with partners stand behind one shard, so the number of shards follows
+    the table. ``width`` may exceed ``seed`` by 510 at most.
     """
     k1, k2, spans = (free_name(docs, c) for c in ("passage_key1", "passage_key2", "passage_spans"))
     columns = [docs[c] for c in docs.columns]
     value = docs[text].cast("string")
     rest = [F.to_json(F.struct(*[c for n, c in zip(docs.columns, columns) if n != text]))] if len(columns) > 1 else []
-    keyed = docs.select(*columns, F.xxhash64(value, *rest).alias(k1), F.xxhash64(*rest, value, F.lit(1)).alias(k2))
+    keyed = docs.select(*columns, F.xxhash64(value, *rest).alias(k1), F.shiftright(F.xxhash64(*rest, value, F.lit(1)), START_BITS + WINDOW_BITS).alias(k2))
+
+    def cuts(batch: pd.DataFrame) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
+        for at, parts in chunks([unit.split(t) for t in batch[text]]):
+            yield at, cut(unit.codes(parts), np.array([len(p) for p in parts]), width, seed)
+
+    def seed_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, found in cuts(batch):
+                seeds, counts = np.unique(found["seed"], return_counts=True)
+                yield pd.DataFrame({"seed": seeds, "n": counts})
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             one, two = batch[k1].to_numpy(), batch[k2].to_numpy()
-            for at, parts in chunks([unit.split(t) for t in batch[text]]):
-                found = cut(unit.codes(parts), np.array([len(p) for p in parts]), width, seed)
-                owner = at + found.pop("text")
-                yield pd.DataFrame({"k1": one[owner], "k2": two[owner]} | found)
-
-    all_pieces = written(
-        keyed.select(k1, k2, text).mapInPandas(pieces, "k1 long, k2 long, start int, windows int, seed long, body long")
-    )
-    shards = 1 + all_pieces.count() // shard_pieces
-    kinds = all_pieces.groupBy("seed", "body").agg(
-        F.count("*").alias("copies"), F.min(F.struct("k1", "k2", "start", "windows")).alias("at")
-    )
-    seeds = (
-        kinds.groupBy("seed")
-        .agg(F.sum("copies").alias("total"), F.count("*").alias("surroundings"))
-        .filter("total > 1")
-        .select("seed", (F.col("surroundings") > shard_pieces // 4).alias("frequent"))
-    )
+            for at, found in cuts(batch):
+                owner = at + found["text"]
+                place = two[owner] << (START_BITS + WINDOW_BITS) | found["start"] << WINDOW_BITS | found["windows"]
+                yield pd.DataFrame({"seed": found["seed"], "body": found["body"], "k1": one[owner], "place": place})
+
+    texts = keyed.select(k1, k2, text)
+    again = texts.select(text).mapInPandas(seed_counts, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
+    found = texts.mapInPandas(pieces, "seed long, body long, k1 long, place long")
+    shared = written(found.join(again.filter("n > 1"), "seed", "left_semi"))
+    shards = 1 + shared.count() // shard_pieces
+    start = F.shiftright("place", WINDOW_BITS).bitwiseAND((1 << START_BITS) - 1).cast("int")
+    kinds = shared.groupBy("seed", "body").agg(F.count("*").alias("copies"), F.min(F.struct("k1", "place")).alias("at"))
+    frequent = kinds.groupBy("seed").count().filter(F.col("count") > shard_pieces // 4).select("seed", F.lit(True).alias("frequent"))
     wanted = (
-        kinds.join(seeds, "seed")
-        .groupBy(F.col("at.k1").alias("k1"), F.col("at.k2").alias("k2"))
-        .agg(F.collect_list(F.struct("at.start", "at.windows", "seed", "body", "copies", "frequent")).alias("wanted"))
+        kinds.join(frequent, "seed", "left")
+        .select("at.*", "seed", "body", "copies", F.coalesce("frequent", F.lit(False)).alias("frequent"))
+        .groupBy("k1", F.shiftright("place", START_BITS + WINDOW_BITS).alias("k2"))
+        .agg(
+            F.collect_list(
+                F.struct(
+                    start.alias("start"),
+                    F.col("place").bitwiseAND((1 << WINDOW_BITS) - 1).cast("int").alias("windows"),
+                    "seed",
+                    "body",
+                    "copies",
+                    "frequent",
+                )
+            ).alias("wanted")
+        )
     )
 
     def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -254,8 +275,12 @@ def with_repeated_spans(
         .applyInPandas(matched, "seed long, body long, spans array<int>")
     )
     hits = (
-        all_pieces.join(repeated, ["seed", "body"])
-        .select("k1", "k2", F.transform("spans", lambda s: s + F.col("start")).alias("spans"))
+        shared.join(repeated, ["seed", "body"])
+        .select(
+            "k1",
+            F.shiftright("place", START_BITS + WINDOW_BITS).alias("k2"),
+            F.transform("spans", lambda s: s + start).alias("spans"),
+        )
         .groupBy("k1", "k2")
         .agg(F.flatten(F.collect_list("spans")).alias(spans))
     )

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from gasaudit.llm.passages import Words, merge_spans, with_repeated_spans
 from gasaudit.llm.tables import free_name
 
-SEED_WORDS = 8
-PIECES_PER_SHARD = 6000
+SEED_WORDS = 6
+PIECES_PER_SHARD = 3000
 
 
 class SuffixAutomaton:

@@ -22,7 +22,7 @@ from gasaudit.llm.passages import Bytes, merge_spans, with_repeated_spans
 from gasaudit.llm.tables import free_name
 
 SEED_BYTES = 32
-PIECES_PER_SHARD = 8000
+PIECES_PER_SHARD = 5000
 BUCKET = 1 << 18
 PERIOD = 31
 #: Residues modulo PERIOD; every difference modulo PERIOD lies between two of them.
