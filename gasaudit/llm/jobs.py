@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from gasaudit.llm.decontamination import find_benchmark_items
 from gasaudit.llm.html_text import extract_text
+from gasaudit.llm.language_model import score_documents
 from gasaudit.llm.mixing import mix_sources
 from gasaudit.llm.simhash import near_duplicates
 from gasaudit.llm.sketches import sketch_neighbours
 from gasaudit.llm.substring_dedup import remove_repeated_passages
 from gasaudit.llm.suffix_dedup import remove_repeated_bytes
+from gasaudit.llm.tables import crc_remainder
 from gasaudit.llm.toxicity import held_out, labelled_documents, toxicity_score, train_toxicity
 from gasaudit.llm.url_filters import judge_urls
 
@@ -110,3 +112,12 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_text(table(spark, tables_dir, "pages")).select(
         "page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars")
     )
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, by a language model of six sevenths of them."""
+    held = F.coalesce(crc_remainder("doc_id", 7) == 2, F.lit(False))
+    scored = score_documents(table(spark, tables_dir, "documents"), ~held)
+    return scored.select(
+        "doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )

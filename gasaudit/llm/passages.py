@@ -209,7 +209,8 @@ def with_repeated_spans(
     texts = keyed.select(k1, k2, text)
     again = texts.select(text).mapInPandas(seed_counts, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
     found = texts.mapInPandas(pieces, "seed long, body long, k1 long, place long")
-    shared = written(found.join(again.filter("n > 1"), "seed", "left_semi"))
+    # Written first, so that Spark can split a frequent seed's share of the join.
+    shared = written(found.join(written(again.filter("n > 1").select("seed")), "seed", "left_semi"))
     shards = 1 + shared.count() // shard_pieces
     start = F.shiftright("place", WINDOW_BITS).bitwiseAND((1 << START_BITS) - 1).cast("int")
     kinds = shared.groupBy("seed", "body").agg(F.count("*").alias("copies"), F.min(F.struct("k1", "place")).alias("at"))
@@ -219,14 +220,16 @@ def with_repeated_spans(
         .select("at.*", "seed", "body", "copies", F.coalesce("frequent", F.lit(False)).alias("frequent"))
         .groupBy("k1", F.shiftright("place", START_BITS + WINDOW_BITS).alias("k2"))
         .agg(
-            F.collect_list(
-                F.struct(
-                    start.alias("start"),
-                    F.col("place").bitwiseAND((1 << WINDOW_BITS) - 1).cast("int").alias("windows"),
-                    "seed",
-                    "body",
-                    "copies",
-                    "frequent",
+            F.flatten(
+                F.collect_list(
+                    F.array(
+                        start.cast("long"),
+                        F.col("place").bitwiseAND((1 << WINDOW_BITS) - 1),
+                        "seed",
+                        "body",
+                        "copies",
+                        F.col("frequent").cast("long"),
+                    )
                 )
             ).alias("wanted")
         )
@@ -237,16 +240,15 @@ def with_repeated_spans(
             rows: list[tuple] = []
             for value, asked in zip(batch[text], batch["wanted"]):
                 parts = unit.split(value)
-                for piece in asked:
-                    start, windows, key = piece["start"], piece["windows"], piece["seed"]
-                    if not piece["frequent"]:
+                for start, windows, key, body, copies, frequent in asked.reshape(-1, 6).tolist():
+                    if not frequent:
                         content = unit.content(parts[start : start + windows + width - 1])
-                        rows.append((key % shards, key, piece["body"], 0, piece["copies"], content))
+                        rows.append((key % shards, key, body, 0, copies, content))
                         continue
                     for i in range(windows):
-                        window = parts[start + i : start + i + width]
-                        code = int(pd.util.hash_array(np.array([unit.content(window)], dtype=object))[0])
-                        rows.append((code % shards, key, piece["body"], i, piece["copies"], unit.content(window)))
+                        content = unit.content(parts[start + i : start + i + width])
+                        code = int(pd.util.hash_array(np.array([content], dtype=object))[0])
+                        rows.append((code % shards, key, body, i, copies, content))
                 if len(rows) >= 20_000:
                     yield pd.DataFrame(rows, columns=["shard", "seed", "body", "offset", "copies", "content"])
                     rows = []

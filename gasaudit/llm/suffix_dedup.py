@@ -42,6 +42,34 @@ def _head(keys: np.ndarray, at: np.ndarray) -> list[np.ndarray]:
     return [keys[at + i] for i in (24, 16, 8, 0)]
 
 
+def _order(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The order by some columns, the last one first, and where a new value begins in it.
+
+    Half of the columns settle most rows; only ties look at the rest.
+    """
+    late, early = columns[: len(columns) // 2], columns[len(columns) // 2 :]
+    order = np.lexsort(early)
+    new = _changes(early, order)
+    if late:
+        tied = ~new
+        tied[:-1] |= ~new[1:]
+        rows = order[tied]
+        group = np.cumsum(new)[tied]
+        sort = np.lexsort([*(c[rows] for c in late), group])
+        order[tied] = rows[sort]
+        new[tied] |= _changes(late, rows[sort])
+    return order, new
+
+
+def _changes(columns: list[np.ndarray], order: np.ndarray) -> np.ndarray:
+    new = np.zeros(len(order), dtype=bool)
+    for c in columns:
+        c = c[order]
+        new[1:] |= c[1:] != c[:-1]
+    new[:1] = True
+    return new
+
+
 def _ranks(keys: np.ndarray, n: int, width: int) -> np.ndarray:
     """Ranks of the sampled positions by their next ``width`` bytes or more; 0 beyond the end."""
     at = np.flatnonzero(np.isin(np.arange(n) % PERIOD, COVER))
@@ -49,13 +77,9 @@ def _ranks(keys: np.ndarray, n: int, width: int) -> np.ndarray:
     columns = _head(keys, at)
     step = PERIOD
     while True:
-        order = np.lexsort(columns)
-        new = np.zeros(len(at), dtype=bool)
-        for c in columns:
-            sorted_column = c[order]
-            new[1:] |= sorted_column[1:] != sorted_column[:-1]
+        order, new = _order(columns)
         dense = np.empty(len(at), dtype=np.int64)
-        dense[order] = np.cumsum(new) + 1
+        dense[order] = np.cumsum(new)
         rank[at] = dense
         if step >= width or (len(at) and dense.max() == len(at)):
             return rank
@@ -106,19 +130,14 @@ def sorted_suffixes(text: np.ndarray, at: np.ndarray, width: int) -> Iterator[np
     bucket = (ends // BUCKET)[lead]
     for b in np.unique(bucket):
         inside = at[bucket == b]
-        columns = _head(keys, inside)
-        order = np.lexsort(columns)
-        new = np.zeros(len(order), dtype=bool)
-        for c in columns:
-            c = c[order]
-            new[1:] |= c[1:] != c[:-1]
+        order, new = _order(_head(keys, inside))
         yield _settle(inside[order], np.cumsum(new), rank)
 
 
 def _equal(keys: np.ndarray, a: np.ndarray, b: np.ndarray, width: int) -> np.ndarray:
     """Whether the ``width`` bytes at ``a`` and ``b`` agree."""
     alive = np.arange(len(a))
-    for i in [*range(0, width - 8, 8), width - 8]:
+    for i in [width - 8, *range(0, width - 8, 8)]:
         alive = alive[keys[a[alive] + i] == keys[b[alive] + i]]
     out = np.zeros(len(a), dtype=bool)
     out[alive] = True
@@ -132,7 +151,7 @@ def match_block(contents: list[bytes], copies: np.ndarray, width: int) -> list[n
     offsets = np.r_[0, np.cumsum(lengths)]
     owner = np.repeat(np.arange(len(contents)), lengths)
     at = np.flatnonzero(owner[: len(text) - width + 1] == owner[width - 1 :])
-    keys = np.ndarray(len(text) - 7, dtype=">u8", buffer=np.ascontiguousarray(text), strides=(1,))
+    keys = np.ndarray(len(text) - 7, dtype=np.uint64, buffer=text, strides=(1,))
     repeated = np.zeros(len(text), dtype=bool)
     for order in sorted_suffixes(text, at, width):
         same = _equal(keys, order[1:], order[:-1], width)
