@@ -27,7 +27,7 @@ from gasaudit.llm.passages import mix
 from gasaudit.llm.tables import written
 
 START, END = 1, 2
-TOKENS_PER_SHARD = 2_500_000
+TOKENS_PER_SHARD = 1_500_000
 TOKENS_AT_ONCE, DOCS_AT_ONCE = 1 << 20, 60_000
 #: So many most frequent words travel as two bytes instead of six; this changes the encoding only.
 SHORT_CODES = 65_000
