@@ -40,6 +40,8 @@ BLOCKS = frozenset(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr td th thead tbody tfoot caption "
     "blockquote pre figure figcaption header hr address details summary center fieldset".split()
 )
+WHOLE_PARTS = frozenset("html body main article".split())
+RUNNING_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption".split())
 #: What an opening tag ends, if it is still open.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 UNFINISHED = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")
@@ -136,7 +138,11 @@ class Page(HTMLParser):
         ]
 
     def text(self, templates: set[int]) -> str:
-        """The article's blocks, or the page's where none is marked, without template subtrees."""
+        """The article's blocks, or the page's where none is marked, without template subtrees.
+
+        Inside a marked article, recurring boxes and lists go, but a recurring heading or
+        paragraph is the author's and stays.
+        """
         for tag in ("article", "main", ""):
             roots = [e for e in self.elements if e.tag == tag and not e.dropped]
             if roots:
@@ -144,8 +150,9 @@ class Page(HTMLParser):
         keep = [False] * len(self.blocks)
         for e in roots:
             keep[e.first : e.last] = [True] * (e.last - e.first)
+        own = WHOLE_PARTS | RUNNING_TEXT if roots and roots[0].tag else WHOLE_PARTS
         for e in self.elements[1:]:
-            if e.digest in templates and e.tag not in ("html", "body", "main", "article"):
+            if e.digest in templates and e.tag not in own:
                 keep[e.first : e.last] = [False] * (e.last - e.first)
         return "\n".join(b for b, k in zip(self.blocks, keep) if k)
 
