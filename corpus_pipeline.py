@@ -16,12 +16,12 @@ from gasaudit.llm.mixing import mix_sources
 from gasaudit.llm.simhash import keep_one_of_each
 from gasaudit.llm.substring_dedup import remove_repeated_passages
 from gasaudit.llm.tables import free_name, written
-from gasaudit.llm.toxicity import labelled_documents, reject_toxic, train_toxicity
+from gasaudit.llm.toxicity import labelled_sample, reject_toxic, train_toxicity
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold."""
-    labelled = labelled_documents(table(spark, sf_dir, "documents").select("doc_id", "text"), table(spark, sf_dir, "labels"))
+    labelled = labelled_sample(table(spark, sf_dir, "documents").select("doc_id", "text"), table(spark, sf_dir, "labels"))
     return reject_toxic(docs, train_toxicity(labelled))
 
 

@@ -14,7 +14,7 @@ from gasaudit.llm.sketches import sketch_neighbours
 from gasaudit.llm.substring_dedup import remove_repeated_passages
 from gasaudit.llm.suffix_dedup import remove_repeated_bytes
 from gasaudit.llm.tables import crc_remainder
-from gasaudit.llm.toxicity import held_out, labelled_documents, toxicity_score, train_toxicity
+from gasaudit.llm.toxicity import held_out, labelled_sample, toxicity_score, train_toxicity
 from gasaudit.llm.url_filters import judge_urls
 
 #: (action, host, path): which parts of the web to take.
@@ -101,7 +101,7 @@ def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that learns from two thirds of the labelled ones."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = train_toxicity(labelled_documents(docs, table(spark, tables_dir, "labels")))
+    model = train_toxicity(labelled_sample(docs, table(spark, tables_dir, "labels")))
     return docs.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity_score(F.col("text"), model).alias("score")
     ).withColumn("predicted", F.when(F.col("score") >= 0.7, 1).otherwise(0))

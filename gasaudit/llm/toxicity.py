@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gasaudit.llm.tables import free_name
+from gasaudit.llm.tables import free_name, written
 
 WORD = re.compile(r"[^\W\d_]+")
 STARTS = (4, 5, 6)
@@ -99,24 +99,17 @@ def train_toxicity(
     text: str = "text",
     label: str = "toxic",
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
-    most_rows: int = 20_000,
     most_features: int = 3_000,
     fairness: float = 1.0,
     ridge: float = 0.3,
     steps: int = 400,
 ) -> ToxicityModel:
-    """Fit a model to at most ``most_rows`` labelled rows, chosen by a hash of their text.
+    """Fit a model to a bounded table of labelled texts, such as ``labelled_sample`` gives.
 
     Features are the ``most_features`` that tell the labels apart best. Rows without label are
     left out; without any rows the model says no to every text.
     """
-    sample = (
-        labelled.filter(F.col(label).isNotNull())
-        .select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-        .orderBy(F.xxhash64("text", F.lit(11)))
-        .limit(most_rows)
-        .repartition(max(2, labelled.sparkSession.sparkContext.defaultParallelism), F.xxhash64("text"))
-    )
+    sample = written(labelled.filter(F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -183,10 +176,19 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     return scores(text)
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """(``text``, ``toxic``) of the labelled documents to learn from: ids whose crc32 modulo 3 is not 1."""
-    train = labels.filter(~held_out(F.col(doc_id))).select(F.col(doc_id).alias("labelled_id"), "toxic")
-    return docs.join(train, docs[doc_id] == train["labelled_id"]).select(docs["text"], train["toxic"])
+def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", most_rows: int = 20_000) -> DataFrame:
+    """(``text``, ``toxic``) of at most ``most_rows`` labelled documents, chosen by a hash of their ids.
+
+    Only ids whose crc32 modulo 3 is not 1 are learnt from. The chosen ids are few enough to go
+    to the documents, which stay where they are.
+    """
+    chosen = (
+        labels.filter(~held_out(F.col(doc_id)) & F.col("toxic").isNotNull())
+        .select(F.col(doc_id).alias("labelled_id"), "toxic")
+        .orderBy(F.xxhash64("labelled_id", F.lit(11)), "toxic")
+        .limit(most_rows)
+    )
+    return docs.join(F.broadcast(chosen), docs[doc_id] == chosen["labelled_id"]).select(docs["text"], chosen["toxic"])
 
 
 def held_out(doc_id: Column) -> Column:
