@@ -15,6 +15,8 @@ from gasaudit.operators import capacity as cap
 from gasaudit.operators import lines as line_ops
 from gasaudit.operators import periods
 from gasaudit.plans.audit import InvoiceAudit
+from gasaudit.plans.sink import read_result, results_root, run_invoice_audit, save_check, save_lines
+from gasaudit.plans.storage import dataset_key, durable_root
 from gasaudit.sources import own
 
 
@@ -23,6 +25,11 @@ def audit(spark: SparkSession, tables_dir: str) -> InvoiceAudit:
     return InvoiceAudit(spark, tables_dir)
 
 
+def saved(spark: SparkSession, tables_dir: str, check: str, table: str, alone: bool = False) -> DataFrame:
+    """Run a check, replace its months in all its tables (``alone``: in one) and return that table's rows."""
+    return save_check(audit(spark, tables_dir), check, results_root(spark, tables_dir), table if alone else None)[table]
+
+
 # ------------------------------------------------------------------ documents
 
 
@@ -32,8 +39,8 @@ def invoice_file_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every readable document flattened to one row per billed quantity."""
-    return audit(spark, tables_dir).lines
+    """Every readable document flattened to one row per billed quantity; also written as the line table."""
+    return save_lines(audit(spark, tables_dir), results_root(spark, tables_dir))
 
 
 def invoice_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,7 +184,7 @@ def cash_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cash_day_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exposed energy-in-cash days with a quantity difference above 1 %, a price mismatch, or both."""
-    return audit(spark, tables_dir).cash_day_flags
+    return saved(spark, tables_dir, "energy_in_cash", "cash_flags", alone=True)
 
 
 def cash_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,7 +199,7 @@ def cash_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def energy_in_cash_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Energy-in-cash results of every invoice, stamped with the run time."""
-    return audit(spark, tables_dir).cash_results
+    return saved(spark, tables_dir, "energy_in_cash", "cash_results")
 
 
 # ---------------------------------------------------------------- trading fee
@@ -260,7 +267,7 @@ def fee_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fee_day_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trading fee days whose own exit volume differs from the invoiced one by more than 1 %."""
-    return audit(spark, tables_dir).fee_day_flags
+    return saved(spark, tables_dir, "trading_fee", "fee_flags", alone=True)
 
 
 def fee_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,7 +277,7 @@ def fee_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trading_fee_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trading fee results of every invoice, stamped with the run time."""
-    return audit(spark, tables_dir).fee_results
+    return saved(spark, tables_dir, "trading_fee", "fee_results")
 
 
 # ----------------------------------------------------------------- settlement
@@ -323,7 +330,7 @@ def settlement_variances(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def settlement_day_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Settlement days flagged by the first failing rule."""
-    return audit(spark, tables_dir).settlement_day_flags
+    return saved(spark, tables_dir, "settlement", "settlement_flags", alone=True)
 
 
 def settlement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,7 +340,7 @@ def settlement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def settlement_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily settlement grid of every bill with flags, stamped with the run time."""
-    return audit(spark, tables_dir).settlement_results
+    return saved(spark, tables_dir, "settlement", "settlement_daily")
 
 
 # ------------------------------------------------------------------- capacity
@@ -449,7 +456,7 @@ def unbilled_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def capacity_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All capacity issues of every invoice with its check month."""
-    return audit(spark, tables_dir).capacity_issues
+    return saved(spark, tables_dir, "capacity", "capacity_flags", alone=True)
 
 
 def stamp_results(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -462,7 +469,7 @@ def stamp_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def capacity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Capacity results of every invoice, stamped with check month and run time."""
-    return audit(spark, tables_dir).capacity_results
+    return saved(spark, tables_dir, "capacity", "capacity_results")
 
 
 # ---------------------------------------------------------------------- audit
@@ -485,29 +492,20 @@ def invoice_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder (see :func:`gasaudit.plans.sink.results_root`); the returned
     frame is the status of every invoice and check of the same run.
     """
-    from gasaudit.plans.sink import results_root, run_invoice_audit
-
     return run_invoice_audit(spark, tables_dir, results_root(spark, tables_dir))
 
 
 def result_month_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the capacity issues of the run with month replacement and read the table back."""
-    from gasaudit.plans.sink import read_result, replace_months, results_root
-
-    run = audit(spark, tables_dir)
-    target = f"{results_root(spark, tables_dir)}/capacity_flags"
-    months = run.invoice_period.select(F.date_format("invoice_month", "yyyy-MM").alias("check_month"))
-    replace_months(spark, run.capacity_issues, target, months)
-    return read_result(spark, target)
+    saved(spark, tables_dir, "capacity", "capacity_flags", alone=True)
+    return read_result(spark, f"{results_root(spark, tables_dir)}/capacity_flags")
 
 
 # ------------------------------------------------------------------ streaming
 
 
 def _stream_state(spark: SparkSession, tables_dir: str) -> str:
-    from gasaudit.plans.storage import dataset_key, shared_root
-
-    return f"{shared_root(spark)}/streams/{dataset_key(tables_dir)}"
+    return f"{durable_root(spark)}/streams/{dataset_key(tables_dir)}"
 
 
 def invoice_file_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

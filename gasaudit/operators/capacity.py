@@ -605,23 +605,22 @@ def stamp_results(results: DataFrame, periods: DataFrame, run_ts) -> DataFrame:
     ).drop("invoice_month")
 
 
-def per_invoice(
-    scoped_frame: DataFrame, scoped: DataFrame, salt_by: tuple[str, ...] = (), buckets: int = 16
-) -> DataFrame:
+def per_invoice(scoped_frame: DataFrame, scoped: DataFrame, salt_by: tuple[str, ...] = (), rows_per_part: int = 50_000) -> DataFrame:
     """Expand a per-scope frame to every invoice of the scope.
 
     Invoices of one month usually share a scope, so ``scope`` is a hot join
-    key. With ``salt_by`` the scope rows are spread over ``buckets`` by a
-    hash of their own columns (deterministic, so a recomputed task gives the
-    same rows) and each invoice is copied to every bucket; the expansion of
-    a hot scope then runs in ``buckets`` tasks instead of one.
+    key. With ``salt_by`` each scope's rows are spread over parts of about
+    ``rows_per_part`` by a hash of their own columns (deterministic, so a
+    recomputed task gives the same rows) and its invoices are copied to every
+    part; a scope then runs in as many tasks as its size asks for.
     """
     invoices = scoped.select("invoice_file", "scope")
     if not salt_by:
         return invoices.join(scoped_frame, "scope").drop("scope")
-    salted = scoped_frame.withColumn("_salt", F.pmod(F.xxhash64(*salt_by), F.lit(buckets)))
-    copies = invoices.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))))
-    return copies.join(salted, ["scope", "_salt"]).drop("scope", "_salt")
+    parts = scoped_frame.groupBy("scope").agg((F.floor(F.count("*") / rows_per_part) + 1).alias("_parts"))
+    salted = scoped_frame.join(parts, "scope").withColumn("_salt", F.pmod(F.xxhash64(*salt_by), "_parts")).drop("_parts")
+    copies = invoices.join(parts, "scope").withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
+    return copies.drop("_parts").join(salted, ["scope", "_salt"]).drop("scope", "_salt")
 
 
 def deal_counts(top: DataFrame, scoped: DataFrame) -> DataFrame:

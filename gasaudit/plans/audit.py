@@ -72,11 +72,9 @@ class InvoiceAudit:
     def parsed(self) -> DataFrame:
         if self._parsed is not None:
             return self._parsed
-        files = self.tables.invoice_files
-        slots = self.spark.sparkContext.defaultParallelism
-        if files.rdd.getNumPartitions() < slots:
-            # Few large documents: spread the parsing over all task slots.
-            files = files.repartition(slots)
+        # Documents are few and heavy: deal them out evenly, whatever files they came in.
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        files = self.tables.invoice_files.repartition(parts, "file_path")
         return self._keep(invoices.parse_documents(files))
 
     @cached_property

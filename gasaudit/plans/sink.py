@@ -12,18 +12,19 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasaudit.functions import month_key
 from gasaudit.plans.audit import InvoiceAudit
-from gasaudit.plans.storage import dataset_key, shared_root
+from gasaudit.plans.storage import dataset_key, durable_root, shared_root
 
 MONTH = "check_month"
 
 
 def results_root(spark: SparkSession, tables_dir: str | None = None) -> str:
-    root = f"{shared_root(spark)}/audit_results"
+    root = f"{durable_root(spark)}/audit_results"
     return root if tables_dir is None else f"{root}/{dataset_key(tables_dir)}"
 
 
@@ -32,17 +33,29 @@ def month_set(months: DataFrame) -> set[str]:
     return {r[0] for r in months.select(MONTH).distinct().collect() if r[0] is not None}
 
 
-def replace_months(spark: SparkSession, df: DataFrame, path: str, months: DataFrame | set[str]) -> None:
+def saved_months(spark: SparkSession, path: str) -> set[str] | None:
+    """Months that have rows in a result table; None when there is no table yet."""
+    try:
+        return month_set(read_result(spark, path))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def replace_months(spark: SparkSession, df: DataFrame, path: str, months: DataFrame | set[str]) -> DataFrame:
     """Replace the rows of the covered ``months`` in the table at ``path`` with the rows of ``df``.
 
-    ``months`` is a frame with ``check_month`` or a set of month labels.
-    Months that ``df`` has rows for are replaced by Spark's dynamic
-    partition overwrite; covered months without rows are cleared. The rows
-    themselves are written by the executors.
+    ``months`` is a frame with ``check_month`` or a set of month labels. Months that ``df`` has
+    rows for are replaced by Spark's dynamic partition overwrite; covered months that had rows and
+    have none now are cleared. A table without any rows is created with its schema. ``df`` is
+    evaluated once; the evaluated rows are returned.
     """
     covered = months if isinstance(months, set) else month_set(months)
-    present = month_set(df)
-    rows = df.filter(F.col(MONTH).isNotNull())
+    shared_root(spark)
+    kept = df.checkpoint(eager=True)
+    rows = kept.filter(F.col(MONTH).isNotNull())
+    before, present = saved_months(spark, path), month_set(rows)
     if present:
         (
             rows.write.mode("overwrite")
@@ -51,8 +64,12 @@ def replace_months(spark: SparkSession, df: DataFrame, path: str, months: DataFr
             .parquet(path)
         )
     empty = spark.createDataFrame([], rows.drop(MONTH).schema)
-    for month in sorted(covered - present):
+    cleared = (covered - present) & (before or set())
+    if before is None and not present:
+        cleared = {min(covered, default="none")}
+    for month in sorted(cleared):
         empty.write.mode("overwrite").parquet(f"{path}/{MONTH}={month}")
+    return kept
 
 
 def read_result(spark: SparkSession, path: str) -> DataFrame:
@@ -61,6 +78,53 @@ def read_result(spark: SparkSession, path: str) -> DataFrame:
     return df.withColumn(MONTH, F.col(MONTH).cast("string"))
 
 
+#: The tables of each check: name, and the run's property that holds its rows.
+CHECK_TABLES = {
+    "capacity": {"capacity_results": "capacity_results", "capacity_flags": "capacity_issues"},
+    "settlement": {
+        "settlement_daily": "settlement_results",
+        "settlement_summary": "settlement_summary",
+        "settlement_flags": "settlement_day_flags",
+    },
+    "trading_fee": {
+        "fee_results": "fee_results",
+        "fee_flags": "fee_day_flags",
+        "fee_unmapped_contracts": "unmapped_contracts",
+    },
+    "energy_in_cash": {"cash_results": "cash_results", "cash_flags": "cash_day_flags"},
+}
+
+
+def check_months(run: InvoiceAudit, check: str) -> set[str]:
+    """The months that a check covers for the run's invoices."""
+    if check == "capacity":
+        return month_set(run.invoice_period.select(month_key("invoice_month").alias(MONTH)))
+    if check == "settlement":
+        return month_set(run.settlement_period.filter(F.col("folder") == "invoices").select(MONTH))
+    return month_set(run.arrears_period.select(MONTH))
+
+
+def save_check(run: InvoiceAudit, check: str, out_root: str, only: str | None = None) -> dict[str, DataFrame]:
+    """Replace the check's months in its tables (or in ``only`` one); returns each table's rows of this run.
+
+    Every saved row carries the run's time.
+    """
+    months, saved = check_months(run, check), {}
+    for name, source in CHECK_TABLES[check].items():
+        if only in (None, name):
+            df = getattr(run, source)
+            stamped = df.withColumn("run_timestamp", F.lit(run.run_ts).cast("timestamp_ntz"))
+            saved[name] = replace_months(run.spark, stamped, f"{out_root.rstrip('/')}/{name}", months).select(df.columns)
+    return saved
+
+
+def save_lines(run: InvoiceAudit, out_root: str) -> DataFrame:
+    """Write the line table and the quarantined files; returns the lines."""
+    for name, df in (("invoice_lines", run.lines), ("invoice_file_rejects", run.rejects)):
+        df.write.mode("overwrite").parquet(f"{out_root.rstrip('/')}/{name}")
+    return run.lines
+
+
 def run_invoice_audit(
     spark: SparkSession,
     tables_dir: str,
@@ -70,28 +134,11 @@ def run_invoice_audit(
     """Audit every invoice file with all four checks and write the result tables.
 
     The documents are parsed once; readable lines and quarantined files are
-    written as whole tables, and the nine result tables are replaced per
-    check month. Returns the status of every invoice and check.
+    written as whole tables, and the result tables are replaced per check
+    month. Returns the status of every invoice and check.
     """
     run = InvoiceAudit(spark, tables_dir, run_ts=run_ts)
-    out = out_root.rstrip("/")
-    run.lines.write.mode("overwrite").parquet(f"{out}/invoice_lines")
-    run.rejects.write.mode("overwrite").parquet(f"{out}/invoice_file_rejects")
-
-    capacity_months = month_set(run.invoice_period.select(month_key("invoice_month").alias(MONTH)))
-    settle_months = month_set(run.settlement_period.filter(F.col("folder") == "invoices").select(MONTH))
-    arrears_months = month_set(run.arrears_period.select(MONTH))
-    tables = {
-        "capacity_results": (run.capacity_results, capacity_months),
-        "capacity_flags": (run.capacity_issues, capacity_months),
-        "settlement_daily": (run.settlement_results, settle_months),
-        "settlement_summary": (run.settlement_summary, settle_months),
-        "settlement_flags": (run.settlement_day_flags, settle_months),
-        "fee_results": (run.fee_results, arrears_months),
-        "fee_flags": (run.fee_day_flags, arrears_months),
-        "cash_results": (run.cash_results, arrears_months),
-        "cash_flags": (run.cash_day_flags, arrears_months),
-    }
-    for name, (df, months) in tables.items():
-        replace_months(spark, df, f"{out}/{name}", months)
+    save_lines(run, out_root)
+    for check in CHECK_TABLES:
+        save_check(run, check, out_root)
     return run.audit_status

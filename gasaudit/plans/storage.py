@@ -28,6 +28,16 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def durable_root(spark: SparkSession) -> str:
+    """The configured shared folder itself, the same in every session.
+
+    Results and stream state live here. ``shared_root`` is a new folder below it for
+    each session, for intermediates that nobody reads later.
+    """
+    session_folder = shared_root(spark)
+    return (spark.conf.get("spark.checkpoint.dir", None) or session_folder.rpartition("/")[0]).rstrip("/")
+
+
 def dataset_key(tables_dir: str) -> str:
     """Short stable key of an input folder, so outputs of different inputs never mix."""
     return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]

@@ -1,57 +1,34 @@
 """Invoice and self-bill documents: catalog, XML flattening and quarantine.
 
-The documents are XML held in the ``content`` column of the file table.
-``from_xml`` parses each one with a declared schema (no inference pass),
-and the nested products, records and billed quantities are flattened into
-one array per document before a single ``posexplode``. The position in that
-array is the row's document order, so no window or shuffle is needed, and
-parsing runs row-local on whichever executor holds the file.
+The documents are XML held in the ``content`` column of the file table. Billed
+quantities may lie at any depth below their record, which no declared XML schema
+can say, so a vectorised function walks each document and returns its
+quantities as one array of text fields in document order. Everything after that,
+typing included, is DataFrame work: one ``posexplode`` gives the rows, the position
+in the array is the document order, and no window or shuffle is needed.
 """
 
 from __future__ import annotations
 
+from xml.etree import ElementTree
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gasaudit.functions import clean_text, parse_day
 
-# Declared XML schema of one document (root element excluded). Leaves are
-# read as strings and typed afterwards, so a bad value nulls one field
-# instead of failing the record. Attributes carry the ``_`` prefix.
-INVOICE_XML_SCHEMA = """
-Products STRUCT<
-  CustomerProduct: ARRAY<STRUCT<
-    ProductName: STRING,
-    InvoiceLines: STRUCT<
-      InvoiceLine: ARRAY<STRUCT<
-        _InvoiceLineSequence: STRING,
-        InvoiceLineGroup: STRING,
-        InvoiceLine: STRING,
-        InvoiceLineDetail: STRING,
-        BillingStartDate: STRING,
-        BilledQuantity: ARRAY<STRUCT<
-          EconomicStartDate: STRING,
-          BilledQuantityAmount: STRING,
-          PriceFormulaInformation: STRUCT<
-            QTY: STRUCT<_QTY: STRING, _QTYUnit: STRING>,
-            UP: STRUCT<_UP: STRING, _UPUnit: STRING>
-          >,
-          AdditionalInformation: STRUCT<
-            Direction: STRING,
-            ServiceRateType: STRING,
-            ContractReference: STRING,
-            ServiceStartGasHour: STRING,
-            ServiceEndGasHour: STRING
-          >
-        >>
-      >>
-    >
-  >>
->,
-_corrupt_record STRING
-"""
-
-XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+#: Text of one billed quantity as it stands in the document; typed afterwards, so a bad value
+#: nulls one field instead of failing the record.
+RAW_FIELDS = (
+    "line_sequence", "product_name", "category", "line_name", "detail", "billing_start", "gas_day", "direction",
+    "service_rate_type", "contract_ref", "start_hour", "end_hour", "qty", "qty_unit", "up", "up_unit", "amount",
+)
+DOCUMENT_TYPE = (
+    "struct<well_formed:boolean,rows:array<struct<"
+    + ",".join(f"{f}:string" for f in RAW_FIELDS)
+    + ",has_quantity:boolean,has_formula:boolean>>>"
+)
 
 LINE_COLUMNS = (
     "invoice_file", "folder", "seq", "line_sequence", "product_name", "category", "line_name",
@@ -88,87 +65,94 @@ def parse_documents(files: DataFrame) -> DataFrame:
     parsed = xml_files.select(
         "file_path",
         "folder",
-        F.from_xml("content", INVOICE_XML_SCHEMA, XML_OPTIONS).alias("doc"),
+        read_documents("content").alias("doc"),
         F.when(F.col("content").isNull() | (F.trim("content") == ""), F.lit("no content")).alias("empty"),
     )
-    reason = F.coalesce(F.col("empty"), F.when(F.col("doc._corrupt_record").isNotNull(), F.lit("malformed")))
-    products = F.coalesce(F.col("doc.Products.CustomerProduct"), F.array())
+    reason = F.coalesce(F.col("empty"), F.when(~F.col("doc.well_formed"), F.lit("malformed")))
     return parsed.select(
         "file_path",
         "folder",
         reason.alias("reason"),
-        F.when(reason.isNull(), F.flatten(F.transform(products, _product_rows))).alias("rows"),
+        F.when(reason.isNull(), F.transform("doc.rows", _typed_line)).alias("rows"),
     )
 
 
+def _name(element: ElementTree.Element) -> str:
+    """The element's name without its namespace."""
+    return element.tag.rpartition("}")[2] if isinstance(element.tag, str) else ""
+
+
+def _child(element: ElementTree.Element | None, name: str) -> ElementTree.Element | None:
+    return None if element is None else next((c for c in element if _name(c) == name), None)
+
+
+def _text(element: ElementTree.Element | None, name: str) -> str | None:
+    found = _child(element, name)
+    return None if found is None else found.text
+
+
+def _attribute(element: ElementTree.Element | None, name: str) -> str | None:
+    return None if element is None else element.get(name)
+
+
+def document_rows(content: str | None) -> dict:
+    """Whether a document is well-formed as a whole, and its billed quantities in document order.
+
+    A record is an InvoiceLine directly under an InvoiceLines of a CustomerProduct; its quantities lie
+    anywhere below it. A record without any gives one row.
+    """
+    try:
+        root = ElementTree.fromstring(content or "")
+    except (ElementTree.ParseError, ValueError):
+        return {"well_formed": False, "rows": []}
+    rows = []
+    for product in (e for e in root.iter() if _name(e) == "CustomerProduct"):
+        name = _text(product, "ProductName")
+        records = (r for lines in product if _name(lines) == "InvoiceLines" for r in lines if _name(r) == "InvoiceLine")
+        for record in records:
+            for quantity in [e for e in record.iter() if _name(e) == "BilledQuantity"] or [None]:
+                formula, more = _child(quantity, "PriceFormulaInformation"), _child(quantity, "AdditionalInformation")
+                qty, up = _child(formula, "QTY"), _child(formula, "UP")
+                values = (
+                    record.get("InvoiceLineSequence"), name, _text(record, "InvoiceLineGroup"), _text(record, "InvoiceLine"),
+                    _text(record, "InvoiceLineDetail"), _text(record, "BillingStartDate"), _text(quantity, "EconomicStartDate"),
+                    _text(more, "Direction"), _text(more, "ServiceRateType"), _text(more, "ContractReference"),
+                    _text(more, "ServiceStartGasHour"), _text(more, "ServiceEndGasHour"), _attribute(qty, "QTY"),
+                    _attribute(qty, "QTYUnit"), _attribute(up, "UP"), _attribute(up, "UPUnit"), _text(quantity, "BilledQuantityAmount"),
+                )
+                found = {"has_quantity": quantity is not None, "has_formula": formula is not None}
+                rows.append(dict(zip(RAW_FIELDS, values)) | found)
+    return {"well_formed": True, "rows": rows}
+
+
+def read_documents(content: str) -> Column:
+    """``document_rows`` of a text column."""
+
+    @F.pandas_udf(DOCUMENT_TYPE)
+    def read(contents: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([document_rows(c) for c in contents], columns=["well_formed", "rows"])
+
+    return read(content)
+
+
 def invoice_file_rejects(parsed: DataFrame) -> DataFrame:
     """Catalogued files that hold no content or are not well-formed XML."""
     return parsed.filter(F.col("reason").isNotNull()).select("file_path", "folder", "reason")
 
 
-def _line_struct(product: Column, record: Column, quantity: Column | None) -> Column:
-    """One flat struct per billed quantity (or per record without quantity)."""
-    if quantity is None:
-        q = None
-        add = None
-        formula = None
-        has_q = F.lit(False)
-        has_f = F.lit(False)
-    else:
-        q = quantity
-        add = quantity["AdditionalInformation"]
-        formula = quantity["PriceFormulaInformation"]
-        has_q = F.lit(True)
-        has_f = formula.isNotNull()
-
-    def pick(parent, name):
-        return None if parent is None else parent[name]
-
-    def text(c):
-        return F.lit(None).cast("string") if c is None else clean_text(c)
-
-    def day(c):
-        return F.lit(None).cast("date") if c is None else parse_day(clean_text(c))
-
-    def number(c, kind="double"):
-        return F.lit(None).cast(kind) if c is None else clean_text(c).try_cast(kind)
-
-    qty_el = pick(formula, "QTY")
-    up_el = pick(formula, "UP")
-    return F.struct(
-        text(record["_InvoiceLineSequence"]).alias("line_sequence"),
-        text(product["ProductName"]).alias("product_name"),
-        text(record["InvoiceLineGroup"]).alias("category"),
-        text(record["InvoiceLine"]).alias("line_name"),
-        text(record["InvoiceLineDetail"]).alias("detail"),
-        day(record["BillingStartDate"]).alias("billing_start"),
-        day(pick(q, "EconomicStartDate")).alias("gas_day"),
-        text(pick(add, "Direction")).alias("direction"),
-        text(pick(add, "ServiceRateType")).alias("service_rate_type"),
-        text(pick(add, "ContractReference")).alias("contract_ref"),
-        number(pick(add, "ServiceStartGasHour"), "int").alias("start_hour"),
-        number(pick(add, "ServiceEndGasHour"), "int").alias("end_hour"),
-        has_q.alias("has_quantity"),
-        has_f.alias("has_formula"),
-        number(pick(qty_el, "_QTY")).alias("qty"),
-        text(pick(qty_el, "_QTYUnit")).alias("qty_unit"),
-        number(pick(up_el, "_UP")).alias("up"),
-        text(pick(up_el, "_UPUnit")).alias("up_unit"),
-        number(pick(q, "BilledQuantityAmount")).alias("amount"),
-    )
+def _typed_line(line: Column) -> Column:
+    """A billed quantity's text fields as trimmed text, days and numbers."""
+    days, whole, numbers = ("billing_start", "gas_day"), ("start_hour", "end_hour"), ("qty", "up", "amount")
 
+    def typed(name: str) -> Column:
+        value = clean_text(line[name])
+        if name in days:
+            return parse_day(value)
+        if name in whole or name in numbers:
+            return value.try_cast("int" if name in whole else "double")
+        return value
 
-def _product_rows(product: Column) -> Column:
-    records = F.coalesce(product["InvoiceLines"]["InvoiceLine"], F.array())
-    return F.flatten(
-        F.transform(
-            records,
-            lambda r: F.when(
-                F.coalesce(F.size(r["BilledQuantity"]), F.lit(0)) > 0,
-                F.transform(r["BilledQuantity"], lambda q: _line_struct(product, r, q)),
-            ).otherwise(F.array(_line_struct(product, r, None))),
-        )
-    )
+    return F.struct(*[typed(n).alias(n) for n in RAW_FIELDS], line["has_quantity"].alias("has_quantity"), line["has_formula"].alias("has_formula"))
 
 
 def invoice_lines(parsed: DataFrame) -> DataFrame:

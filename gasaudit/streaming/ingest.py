@@ -10,11 +10,14 @@ Aggregating streams keep no state store. Each batch writes a partial
 aggregate of its own rows; the current result folds the partials with the
 same aggregate. Rows late by any amount are simply part of a later batch,
 and the fold gives the same answer as a batch run over the whole table.
-Once enough batches follow the latest snapshot, the fold of everything so
-far is written as a new snapshot ``upto=<last batch>``; reads then take the
-newest snapshot plus only the later batches. A snapshot's files appear only
-when Spark commits its write, so a stop during compaction leaves the last
+Called with ``compact=True``, a stream also writes the fold of everything so
+far as a snapshot ``upto=<last batch>``; reads then take the newest snapshot
+plus only the later batches. A snapshot counts only once a marker, written
+after all of its files, names it, so a stop during compaction leaves the last
 complete snapshot in use. Nothing is deleted.
+
+A file is read once, by its path. New rows must come in new files: a file that
+is rewritten under its old name is not read again.
 """
 
 from __future__ import annotations
@@ -82,10 +85,10 @@ def invoice_file_stream(spark: SparkSession, tables_dir: str, state_dir: str, ma
     return _read_batches(spark, lines_path, probe.schema).select(*invoices.LINE_COLUMNS)
 
 
-def _latest_snapshot(spark: SparkSession, snapshots: str) -> int:
+def _latest_snapshot(spark: SparkSession, state: str) -> int:
     """Batch id up to which the newest committed snapshot folds, or -1 when there is none."""
     try:
-        row = spark.read.parquet(snapshots).agg(F.max("upto")).first()
+        row = spark.read.schema("upto long").parquet(f"{state}/complete_snapshots").agg(F.max("upto")).first()
     except AnalysisException as exc:
         if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
@@ -93,22 +96,21 @@ def _latest_snapshot(spark: SparkSession, snapshots: str) -> int:
     return -1 if row is None or row[0] is None else int(row[0])
 
 
-def _folded(spark: SparkSession, state: str, schema, fold, compact_after: int) -> DataFrame:
-    """Current result: newest snapshot plus later partials, folded; compacts when enough batches piled up."""
+def _folded(spark: SparkSession, state: str, schema, fold, compact: bool) -> DataFrame:
+    """Current result: newest snapshot plus later partials, folded; ``compact`` writes it as a snapshot first."""
     partials, snapshots = f"{state}/partials", f"{state}/snapshots"
-    upto = _latest_snapshot(spark, snapshots)
+    upto = _latest_snapshot(spark, state)
     later = _read_batches(spark, partials, schema).filter(F.col(BATCH) > upto)
     current = later.drop(BATCH)
     if upto >= 0:
-        snap = spark.read.parquet(snapshots).filter(F.col("upto") == upto).drop("upto")
-        current = snap.select(*current.columns).unionByName(current)
+        current = spark.read.parquet(f"{snapshots}/upto={upto}").select(*current.columns).unionByName(current)
     result = fold(current)
-    last = later.agg(F.max(BATCH)).first()[0]
-    if last is not None and last - upto >= compact_after:
-        result.write.mode("overwrite").parquet(f"{snapshots}/upto={last}")
-        snap = spark.read.parquet(snapshots).filter(F.col("upto") == last).drop("upto")
-        result = fold(snap.select(*current.columns))
-    return result
+    last = later.agg(F.max(BATCH)).first()[0] if compact else None
+    if last is None:
+        return result
+    result.write.mode("overwrite").parquet(f"{snapshots}/upto={last}")
+    spark.range(1).select(F.lit(last).cast("long").alias("upto")).write.mode("append").parquet(f"{state}/complete_snapshots")
+    return fold(spark.read.parquet(f"{snapshots}/upto={last}").select(*current.columns))
 
 
 def dispatch_partials(batch: DataFrame) -> DataFrame:
@@ -128,7 +130,7 @@ def fold_dispatch(partials: DataFrame) -> DataFrame:
 
 
 def dispatch_stream_rollup(
-    spark: SparkSession, tables_dir: str, state_dir: str, max_files: int | None = None, compact_after: int = 8
+    spark: SparkSession, tables_dir: str, state_dir: str, max_files: int | None = None, compact: bool = False
 ) -> DataFrame:
     """Keep the daily dispatch rollup current as hourly rows arrive, late rows included."""
     state = f"{state_dir}/dispatch_rollup"
@@ -139,7 +141,7 @@ def dispatch_stream_rollup(
     source = _source(spark, tables_dir, "dispatch", max_files)
     _run(source, handle, f"{state_dir}/_checkpoint/dispatch")
     schema = dispatch_partials(spark.read.parquet(f"{tables_dir}/dispatch.parquet").limit(0)).schema
-    return _folded(spark, state, schema, fold_dispatch, compact_after)
+    return _folded(spark, state, schema, fold_dispatch, compact)
 
 
 TRADE_KEYS = ("location", "counterparty", "shippercode", "time")
@@ -159,7 +161,7 @@ def latest_versions(df: DataFrame) -> DataFrame:
 
 
 def hub_trade_stream_latest(
-    spark: SparkSession, tables_dir: str, state_dir: str, max_files: int | None = None, compact_after: int = 8
+    spark: SparkSession, tables_dir: str, state_dir: str, max_files: int | None = None, compact: bool = False
 ) -> DataFrame:
     """Maintain the latest version of every hub trade hour as versions arrive.
 
@@ -178,4 +180,4 @@ def hub_trade_stream_latest(
     def fold(df: DataFrame) -> DataFrame:
         return latest_versions(df.select(*TABLE_COLUMNS["hub_trades"]))
 
-    return _folded(spark, state, schema, fold, compact_after)
+    return _folded(spark, state, schema, fold, compact)

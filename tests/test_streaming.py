@@ -79,13 +79,13 @@ def test_compacted_streams_give_the_same_result(spark, folder):
         for i in range(3):
             part = table.slice(i * third, third if i < 2 else table.num_rows - 2 * third)
             pq.write_table(part, f"{source}/{name}.parquet/part-{i}.parquet")
-    rollup = ingest.dispatch_stream_rollup(spark, source, state, max_files=1, compact_after=2)
+    rollup = ingest.dispatch_stream_rollup(spark, source, state, max_files=1, compact=True)
     batch = dispatch_daily_rollup(spark.read.parquet(f"{folder}/dispatch.parquet"))
     assert _sorted(rollup) == _sorted(batch.select(*rollup.columns))
-    again = ingest.dispatch_stream_rollup(spark, source, state, max_files=1, compact_after=2)
+    again = ingest.dispatch_stream_rollup(spark, source, state, max_files=1, compact=True)
     assert _sorted(again) == _sorted(rollup)
     assert any(n.startswith("upto=") for n in os.listdir(f"{state}/dispatch_rollup/snapshots"))
-    latest = ingest.hub_trade_stream_latest(spark, source, state, max_files=1, compact_after=2)
+    latest = ingest.hub_trade_stream_latest(spark, source, state, max_files=1, compact=True)
     plain = ingest.latest_versions(spark.read.parquet(f"{folder}/hub_trades.parquet"))
     keys = ["location", "counterparty", "shippercode", "time", "enqueued_time"]
     assert _sorted(latest.select(*keys)) == _sorted(plain.select(*keys))
@@ -102,10 +102,10 @@ def test_second_compaction_builds_on_the_first(spark, folder):
     parts = [table.slice(i * fifth, fifth if i < 4 else table.num_rows - 4 * fifth) for i in range(5)]
     for i in range(3):
         pq.write_table(parts[i], f"{source}/dispatch.parquet/part-{i}.parquet")
-    ingest.dispatch_stream_rollup(spark, source, state, max_files=1, compact_after=2)
+    ingest.dispatch_stream_rollup(spark, source, state, max_files=1, compact=True)
     for i in range(3, 5):
         pq.write_table(parts[i], f"{source}/dispatch.parquet/part-{i}.parquet")
-    rollup = ingest.dispatch_stream_rollup(spark, source, state, max_files=1, compact_after=2)
+    rollup = ingest.dispatch_stream_rollup(spark, source, state, max_files=1, compact=True)
     batch = dispatch_daily_rollup(spark.read.parquet(f"{folder}/dispatch.parquet"))
     assert _sorted(rollup) == _sorted(batch.select(*rollup.columns))
     snapshots = sorted(os.listdir(f"{state}/dispatch_rollup/snapshots"))
