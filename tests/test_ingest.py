@@ -117,3 +117,23 @@ def test_line_quality_counts_every_readable_document(spark):
         "invoices/INV_6000000001.xml": (2, 1, 1, 1, 1, 0, 2),
         "invoices/INV_6000000002.xml": (0, 0, 0, 0, 0, 0, 0),
     }
+
+
+def test_quantities_at_any_depth_and_repeated_line_lists(spark):
+    plain = quantity("2024-01-01", 10, 1.0, "1", "kWh", "EUR/kWh")
+    wrapped = f"<Bundle><Part>{plain}</Part>{plain}</Bundle>"
+    one = product("Energy in Cash", [record(1, "Exit at Domestic Point", "Energy in Cash", [plain, wrapped])])
+    two = one.replace("</InvoiceLines>", "</InvoiceLines><InvoiceLines>" + record(2, "x", "y", []) + "</InvoiceLines>")
+    rows = _run(spark, [invoice_file("INV_6000000001.xml", document([two]))]).lines.orderBy("seq").collect()
+    assert [(r.seq, r.line_sequence, r.has_quantity) for r in rows] == [
+        (1, "1", True), (2, "1", True), (3, "1", True), (4, "2", False),
+    ]
+
+
+def test_content_after_the_document_is_malformed(spark):
+    good = document([product("Energy in Cash", [])])
+    # Deliberately corrupted documents, made up for the test.
+    bad = {"text": good + " rest", "root": good + "<Invoice/>", "tag": good + "<Invo"}
+    files = [invoice_file(f"INV_{name}.xml", content) for name, content in bad.items()]
+    assert {r.reason for r in _run(spark, files).rejects.collect()} == {"malformed"}
+    assert _run(spark, files).rejects.count() == 3
