@@ -17,7 +17,7 @@ seeds at the same place, so
 4. spans travel back to all documents that hold the piece.
 
 A seed with very many different surroundings would overfill its shard; its
-pieces are split into single windows, spread by their own content.
+pieces are cut into slices, spread by what all windows of a slice contain.
 """
 
 from __future__ import annotations
@@ -39,6 +39,8 @@ CHUNK_UNITS = 1 << 20
 #: A piece's place is one number: part of its text's key, its start and how many windows it has.
 START_BITS = 32
 WINDOW_BITS = 9
+#: Into how many slices a piece of a frequent seed is cut.
+SLICES = 6
 _powers: list[np.ndarray] = []
 
 
@@ -107,11 +109,11 @@ def cut(codes: np.ndarray, lengths: np.ndarray, width: int, seed: int) -> dict[s
     """The pieces of some texts whose unit codes follow each other.
 
     ``text`` is the position of the piece's text in ``lengths``, ``start`` its first
-    unit there, ``windows`` how many windows it holds.
+    unit there, ``windows`` how many windows it holds, ``anchor`` where in it the seed stands.
     """
     n = len(codes)
     if n < width:
-        return {k: np.zeros(0, np.int64) for k in ("text", "start", "windows", "seed", "body")}
+        return {k: np.zeros(0, np.int64) for k in ("text", "start", "windows", "anchor", "seed", "body")}
     power, inverse = powers(n + 1)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(codes * power[:n], out=sums[1:])
@@ -136,6 +138,7 @@ def cut(codes: np.ndarray, lengths: np.ndarray, width: int, seed: int) -> dict[s
         "text": owner[begin],
         "start": begin - offsets[owner[begin]],
         "windows": windows,
+        "anchor": anchors[first] - begin,
         "seed": grams[anchors[first]].view(np.int64),
         "body": content(begin, begin + windows + width - 1).view(np.int64),
     }
@@ -153,6 +156,18 @@ def chunks(parts: list) -> Iterator[tuple[int, list]]:
         yield start, parts[start:]
 
 
+def slices(anchor: int, windows: int, width: int, seed: int) -> Iterator[tuple[int, int, slice]]:
+    """A piece's windows in runs (first, last) whose seed stands at about the same place, with their common core.
+
+    Equal windows fall in the same run and have equal cores, so the core's content can deal them out.
+    """
+    step = max(1, (width - seed + 1) // SLICES)
+    for last in range(anchor, anchor - (width - seed) - 1, -step):
+        low, high = max(0, last - step + 1), min(windows - 1, last)
+        if low <= high:
+            yield low, high, slice(last, last - step + 1 + width)
+
+
 def merge_spans(spans: np.ndarray) -> np.ndarray:
     """Join overlapping or touching (begin, end) rows."""
     if len(spans) < 2:
@@ -245,10 +260,11 @@ def with_repeated_spans(
                         content = unit.content(parts[start : start + windows + width - 1])
                         rows.append((key % shards, key, body, 0, copies, content))
                         continue
-                    for i in range(windows):
-                        content = unit.content(parts[start + i : start + i + width])
-                        code = int(pd.util.hash_array(np.array([content], dtype=object))[0])
-                        rows.append((code % shards, key, body, i, copies, content))
+                    part = parts[start : start + windows + width - 1]
+                    anchor = int(cut(unit.codes([part]), np.array([len(part)]), width, seed)["anchor"][0])
+                    for low, high, core in slices(anchor, windows, width, seed):
+                        code = int(pd.util.hash_array(np.array([unit.content(part[core])], dtype=object))[0])
+                        rows.append((code % shards, key, body, low, copies, unit.content(part[low : high + width])))
                 if len(rows) >= 20_000:
                     yield pd.DataFrame(rows, columns=["shard", "seed", "body", "offset", "copies", "content"])
                     rows = []
@@ -264,7 +280,7 @@ def with_repeated_spans(
             {
                 "seed": shard["seed"].to_numpy()[keep],
                 "body": shard["body"].to_numpy()[keep],
-                "spans": [(found[i] + offset[i]).ravel().astype(np.int32) for i in keep],
+                "spans": pd.Series([(found[i] + offset[i]).ravel().astype(np.int32) for i in keep], dtype=object),
             }
         )
 
