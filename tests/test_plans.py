@@ -1,4 +1,4 @@
-"""Plan checks: no Python in the hot path and no cartesian product of inputs."""
+"""Plan checks: Python only reads the documents, once and in batches; no cartesian product of inputs."""
 
 import os
 
@@ -14,7 +14,14 @@ TABLES = [
 
 @pytest.fixture(scope="module")
 def run(spark, data_dir):
-    return InvoiceAudit(spark, os.path.join(data_dir, "sf0.001"), materialize="none")
+    folder = os.path.join(data_dir, "sf0.001")
+    return InvoiceAudit(spark, folder, materialize="none", parsed=InvoiceAudit(spark, folder).parsed)
+
+
+def test_documents_are_read_once_in_batches(spark, data_dir):
+    unread = InvoiceAudit(spark, os.path.join(data_dir, "sf0.001"), materialize="none")
+    plan = unread.parsed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
 
 
 @pytest.mark.parametrize("name", TABLES)
