@@ -27,7 +27,7 @@ from gasaudit.llm.passages import mix
 from gasaudit.llm.tables import written
 
 START, END = 1, 2
-TOKENS_PER_SHARD = 1_500_000
+TOKENS_PER_SHARD = 1_000_000
 TOKENS_AT_ONCE, DOCS_AT_ONCE = 1 << 20, 60_000
 #: So many most frequent words travel as two bytes instead of six; this changes the encoding only.
 SHORT_CODES = 65_000
@@ -175,6 +175,9 @@ def score_documents(docs: DataFrame, learn: Column, text: str = "text", doc_id:
                 both.append(symbol.reshape(2, -1))
             before, after = np.concatenate(both, axis=1)
             words, number = np.unique(word, return_inverse=True)
+            start = np.searchsorted(words, START)
+            token = number != start if start < len(words) and words[start] == START else np.ones(len(number), dtype=bool)
+            del both, word  # shards are sized by memory
             follows = after > 0
             learnt = train & follows
             trie = NgramTrie.build(number[learnt], before[learnt], after[learnt])
@@ -196,7 +199,6 @@ def score_documents(docs: DataFrame, learn: Column, text: str = "text", doc_id:
             base, known = np.zeros(len(number)), np.zeros(len(number), dtype=np.int64)
             if kind != BY_AFTER:
                 # What a word adds itself: its frequency, where its predecessor never had it as successor.
-                token = word != START
                 seen = np.unique(number[train & token] << 33 | before[train & token])
                 asked = number << 33 | before
                 place = np.minimum(np.searchsorted(seen, asked), max(len(seen) - 1, 0))
