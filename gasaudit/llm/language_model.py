@@ -29,7 +29,8 @@ from gasaudit.llm.tables import written
 START, END = 1, 2
 TOKENS_PER_SHARD = 1_000_000
 TOKENS_AT_ONCE, DOCS_AT_ONCE = 1 << 20, 60_000
-#: So many most frequent words travel as two bytes instead of six; this changes the encoding only.
+#: So many most frequent words travel as two bytes instead of six, and their own frequency is scored where the
+#: text is read. This changes what is sent, not the result.
 SHORT_CODES = 65_000
 FAR = 65_535
 WHOLE, BY_BEFORE, BY_AFTER, DOCS = range(4)
@@ -64,6 +65,33 @@ def count_tokens(docs: DataFrame, text: str) -> DataFrame:
     return docs.select(text).mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 
 
+def pack_places(places: np.ndarray, size: int) -> bytes:
+    """Ascending places below ``size``, as a list or as one bit per possible place, whichever is shorter."""
+    if 2 * len(places) < (size + 7) // 8:
+        return b"L" + places.astype(np.uint16).tobytes()
+    present = np.zeros(size, dtype=bool)
+    present[places] = True
+    return b"B" + np.packbits(present).tobytes()
+
+
+def unpack_places(packed: bytes) -> np.ndarray:
+    if packed[:1] == b"L":
+        return np.frombuffer(packed, np.uint16, offset=1)
+    return np.flatnonzero(np.unpackbits(np.frombuffer(packed, np.uint8, offset=1)))
+
+
+def pack_scores(scores: np.ndarray) -> bytes:
+    """Scores in three bytes each, to a relative 1e-5, equal bytes side by side."""
+    rounded = scores.astype("<f4").view("<u4") + np.uint32(0x80)
+    return rounded.view(np.uint8).reshape(-1, 4)[:, 1:].T.tobytes()
+
+
+def unpack_scores(packed: bytes) -> np.ndarray:
+    whole = np.zeros((len(packed) // 3, 4), dtype=np.uint8)
+    whole[:, 1:] = np.frombuffer(packed, np.uint8).reshape(3, -1).T
+    return whole.view("<f4")[:, 0]
+
+
 def score_documents(docs: DataFrame, learn: Column, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Log10 probability of every text, by a model of the documents where ``learn`` is true.
 
@@ -80,7 +108,8 @@ def score_documents(docs: DataFrame, learn: Column, text: str = "text", doc_id:
     )
     counts = written(count_tokens(rows.filter("learn"), "text"))
     n, kinds, once = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*"), F.sum((F.col("n") == 1).cast("long"))).first())
-    short = np.sort(np.array([r[0] for r in counts.orderBy(F.desc("n"), "code").limit(SHORT_CODES).select("code").collect()], dtype=np.int64))
+    frequent = sorted(tuple(r) for r in counts.orderBy(F.desc("n"), "code").limit(SHORT_CODES).select("code", "n").collect())
+    short, short_counts = (np.array([r[i] for r in frequent], dtype=np.int64) for i in (0, 1))
     common = dict(counts.filter(F.col("n") > TOKENS_PER_SHARD // 4).select("code", "n").collect())
     if END in common:
         common[START] = common[END]
@@ -102,7 +131,11 @@ def score_documents(docs: DataFrame, learn: Column, text: str = "text", doc_id:
         doc = np.repeat(np.arange(len(lengths)), lengths)
         starts = np.r_[0, np.cumsum(lengths)[:-1]]
         place = np.minimum(np.searchsorted(short, codes), max(len(short) - 1, 0))
-        near = np.where(short[place] == codes, place + 1, FAR).astype(np.uint16) if len(short) else np.full(len(codes), FAR, np.uint16)
+        is_short = short[place] == codes if len(short) else np.zeros(len(codes), dtype=bool)
+        near = np.where(is_short, place + 1, FAR).astype(np.uint16)
+        own_base = np.log10((short_counts[place[is_short]] + 1) / (n + kinds + 1))
+        base = np.bincount(doc[is_short], weights=own_base, minlength=len(lengths)).astype(np.float64)
+        known = np.bincount(doc[is_short], minlength=len(lengths)).astype(np.uint32)
         far = (codes.view(np.uint64) >> np.uint64(32)).astype(np.uint32)
 
         def beside(values: np.ndarray, step: int) -> np.ndarray:
@@ -128,7 +161,7 @@ def score_documents(docs: DataFrame, learn: Column, text: str = "text", doc_id:
         }
         often = np.isin(columns["word"], common_codes)
         part = [(WHOLE, np.flatnonzero(~often))] + ([(k, np.flatnonzero(often)) for k in (BY_BEFORE, BY_AFTER)] if often.any() else [])
-        rows = [(chunk % shards, DOCS, chunk, ids.tobytes(), lengths.astype(np.uint32).tobytes(), b"", b"", b"", b"")]
+        rows = [(chunk % shards, DOCS, chunk, len(lengths), ids.tobytes(), lengths.astype(np.uint32).tobytes(), base.tobytes(), known.tobytes(), b"", b"")]
         for kind, at in part:
             word = columns["word"][at]
             spread = word.view(np.uint64)
@@ -147,18 +180,17 @@ def score_documents(docs: DataFrame, learn: Column, text: str = "text", doc_id:
                 near_both = np.r_[columns["before"][i], columns["after"][i]]
                 far_both = np.r_[columns["before_far"][i], columns["after_far"][i]][near_both == FAR]
                 rows.append(
-                    (s, kind, chunk, word[own][first].tobytes(), np.diff(np.r_[first, len(i)]).astype(np.uint32).tobytes(),
+                    (s, kind, chunk, len(lengths), word[own][first].tobytes(), np.diff(np.r_[first, len(i)]).astype(np.uint32).tobytes(),
                      columns["doc"][i].tobytes(), near_both.tobytes(), far_both.tobytes(), np.packbits(trains[columns["doc"][i]]).tobytes())
                 )
-        return pd.DataFrame(rows, columns=["shard", "kind", "chunk", "words", "runs", "docs", "near", "far", "train"])
+        return pd.DataFrame(rows, columns=["shard", "kind", "chunk", "size", "words", "runs", "docs", "near", "far", "train"])
 
     def score_shard(shard: pd.DataFrame) -> pd.DataFrame:
-        out = []
+        out, sums = [], {}
         for kind, blobs in shard.groupby("kind"):
             if kind == DOCS:
                 for b in blobs.itertuples():
-                    tokens = np.frombuffer(b.runs, np.uint32)
-                    out.append((b.chunk, b.words, tokens.tobytes(), b"", b"", b"", b""))
+                    out.append((b.chunk, b.words, b.runs, b"", b"", b"", b.docs, b.near))
                 continue
 
             def read(name: str, dtype: type, blobs: pd.DataFrame = blobs) -> list[np.ndarray]:
@@ -196,7 +228,7 @@ def score_documents(docs: DataFrame, learn: Column, text: str = "text", doc_id:
                 score += np.where(follows, first, 0)
             if kind != BY_BEFORE:
                 score += np.where(follows, second, 0)
-            base, known = np.zeros(len(number)), np.zeros(len(number), dtype=np.int64)
+            base, rare = np.zeros(len(number)), np.zeros(len(number), dtype=bool)
             if kind != BY_AFTER:
                 # What a word adds itself: its frequency, where its predecessor never had it as successor.
                 seen = np.unique(number[train & token] << 33 | before[train & token])
@@ -205,34 +237,46 @@ def score_documents(docs: DataFrame, learn: Column, text: str = "text", doc_id:
                 followed = seen[place] == asked if len(seen) else np.zeros(len(asked), bool)
                 single = np.log10(np.where(count > 0, (1 - unseen) * count / max(n, 1), unseen))
                 score += np.where(token & ~followed, single, 0)
-                base = np.where(token, np.log10((count + 1) / (n + kinds + 1)), 0)
-                known = (token & (count > 0)).astype(np.int64)
+                rare = token & ~np.isin(words, short)[number]
+                base = np.where(rare, np.log10((count + 1) / (n + kinds + 1)), 0)
             at = 0
-            for chunk, docs, size in zip(blobs["chunk"], docs_of, sizes):
-                own = slice(at, at + size)
-                at += size
-                present = np.unique(docs)
-                sums = [np.bincount(docs, weights=x[own])[present] for x in (score, base, known)]
-                out.append((chunk, b"", b"", present.tobytes(), sums[0].astype(np.float32).tobytes(), sums[1].tobytes(), sums[2].astype(np.uint32).tobytes()))
-        return pd.DataFrame(out, columns=["chunk", "ids", "tokens", "docs", "score", "base", "known"])
+            for chunk, size, docs in zip(blobs["chunk"], blobs["size"], docs_of):
+                own = slice(at, at + len(docs))
+                at += len(docs)
+                seldom = rare[own]
+                sums.setdefault((chunk, size), []).append(
+                    (docs, score[own], docs[seldom], base[own][seldom], count[own][seldom] > 0)
+                )
+        for (chunk, size), parts in sums.items():
+            docs, scores, rare_docs, bases, knowns = (np.concatenate(x) for x in zip(*parts))
+            present, rare_present = np.unique(docs), np.unique(rare_docs)
+            total = np.bincount(docs, weights=scores)[present]
+            rare_base = np.bincount(rare_docs, weights=bases, minlength=1)[rare_present]
+            rare_known = np.bincount(rare_docs, weights=knowns, minlength=1)[rare_present]
+            out.append(
+                (chunk, b"", b"", pack_places(present, size), pack_scores(total), pack_places(rare_present, size),
+                 rare_base.astype(np.float64).tobytes(), rare_known.astype(np.uint32).tobytes())
+            )
+        return pd.DataFrame(out, columns=["chunk", "ids", "tokens", "docs", "score", "rare", "base", "known"])
 
     def gather(parts: pd.DataFrame) -> pd.DataFrame:
         head = parts[parts["ids"].str.len() > 0].iloc[0]
         ids, tokens = np.frombuffer(head["ids"], np.int64), np.frombuffer(head["tokens"], np.uint32)
-        score, base, known = (np.zeros(len(ids)) for _ in range(3))
+        score = np.zeros(len(ids))
+        base, known = np.frombuffer(head["base"], np.float64).copy(), np.frombuffer(head["known"], np.uint32).astype(np.int64)
         # In a fixed order, so that reruns add up to the same sums.
-        for p in sorted(parts.itertuples(), key=lambda p: (p.docs, p.base, p.score)):
-            docs = np.frombuffer(p.docs, np.uint16)
-            score[docs] += np.frombuffer(p.score, np.float32)
-            base[docs] += np.frombuffer(p.base, np.float64)
-            known[docs] += np.frombuffer(p.known, np.uint32)
-        return pd.DataFrame({"id": ids, "n_tokens": tokens.astype(np.int64), "n_known": known.astype(np.int64), "base_score": base, "score": score})
+        for p in sorted(parts[parts["ids"].str.len() == 0].itertuples(), key=lambda p: (p.docs, p.base, p.score)):
+            score[unpack_places(p.docs)] += unpack_scores(p.score)
+            rare = unpack_places(p.rare)
+            base[rare] += np.frombuffer(p.base, np.float64)
+            known[rare] += np.frombuffer(p.known, np.uint32)
+        return pd.DataFrame({"id": ids, "n_tokens": tokens.astype(np.int64), "n_known": known, "base_score": base, "score": score})
 
     binary = "words binary, runs binary, docs binary, near binary, far binary, train binary"
     scored = (
-        rows.mapInPandas(deal, f"shard long, kind int, chunk long, {binary}")
+        rows.mapInPandas(deal, f"shard long, kind int, chunk long, size int, {binary}")
         .groupBy("shard")
-        .applyInPandas(score_shard, "chunk long, ids binary, tokens binary, docs binary, score binary, base binary, known binary")
+        .applyInPandas(score_shard, "chunk long, ids binary, tokens binary, docs binary, score binary, rare binary, base binary, known binary")
         .groupBy("chunk")
         .applyInPandas(gather, "id long, n_tokens long, n_known long, base_score double, score double")
     )
