@@ -5,17 +5,15 @@ direction, location, rate type and capacity type. Own side: the validated
 capacity deals of the country, split into a long-term pool (netted) and a
 seasonal pool (not netted), reached through configured routes.
 
-The deal-book side depends on an invoice only through its *scope*: the
-scan range, month end, seasonal window and correction days. Invoices of one
-month share a scope, so eligible deals, top prices, pools and per-location
-sums are computed once per scope and joined to invoices at the end. The
-work on the deal book therefore grows with distinct scopes (bounded by the
-calendar), not with the number of invoices.
+The deal book is worked through once per *scope*, the end of the invoice month,
+so this work grows with the months audited and not with their invoices.
+An invoice's own seasonal days meet the deal book only after it is summed
+per location and start day.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasaudit.config import (
@@ -143,19 +141,26 @@ def seasonal_window(classified: DataFrame, periods: DataFrame) -> DataFrame:
 
 
 def invoice_scopes(windows: DataFrame, periods: DataFrame) -> DataFrame:
-    """Each invoice with its deal-book scope and the scope's bounds."""
-    j = windows.join(periods.select("invoice_file", "invoice_month", "month_end", "billing_months"), "invoice_file")
-    scope = F.concat_ws(
-        "|", "scan_start", "month_end", "window_start", "window_end", F.array_join(F.col("correction_days").cast("array<string>"), ",")
-    )
-    return j.withColumn("scope", scope)
+    """Each invoice with its months, its seasonal days and its deal-book scope, the month end."""
+    months = periods.select("invoice_file", "invoice_month", F.col("month_end").alias("scope"), "billing_months")
+    return windows.join(months, "invoice_file")
 
 
 def scope_table(scoped_invoices: DataFrame) -> DataFrame:
-    """Distinct deal-book scopes (bounded by the calendar, not by invoices)."""
-    return scoped_invoices.select(
-        "scope", "scan_start", "month_end", "window_start", "window_end", "correction_days"
-    ).dropDuplicates(["scope"])
+    """One row per month end, with the earliest day that any of its invoices looks at."""
+    return scoped_invoices.groupBy("scope").agg(F.min("scan_start").alias("scan_start"))
+
+
+def in_season() -> F.Column:
+    """Whether a deal row starts on one of the invoice's seasonal days: in its window or a correction day."""
+    start = F.col("start_date")
+    season = start.between(F.col("window_start"), F.col("window_end")) | F.array_contains("correction_days", start)
+    return F.coalesce(season, F.lit(False))
+
+
+def invoice_pool() -> F.Column:
+    """The pool a deal row counts in for one invoice; daily bookings outside its seasonal days count in none."""
+    return F.when((F.col("pool") == "longterm") | in_season(), F.col("pool"))
 
 
 # -------------------------------------------------------------- deal book side
@@ -252,25 +257,20 @@ def eligible_base(
 
 
 def scope_eligible(base: DataFrame, scopes: DataFrame) -> DataFrame:
-    """Eligible profiles of each scope: start ≥ scan start and end ≤ month end.
+    """Eligible profiles of each scope: start ≥ its earliest scan start and end ≤ month end.
 
     The range condition becomes an equi-join on the profile's start month:
     each scope is expanded to the months of its range (a handful), so no
-    nested-loop join is planned. The scope-month table has one row per
-    distinct scope and month, values of the calendar rather than of the
-    data, so it is broadcast: the profile rows are never shuffled by the
+    nested-loop join is planned. There is one scope per calendar month, so
+    the table is broadcast: the profile rows are never shuffled by the
     dozen-valued month key, which would put a whole month in one task.
     """
     months = F.broadcast(scopes).select(
-        "scope", "scan_start", "month_end",
-        F.explode(
-            F.sequence(F.trunc("scan_start", "month"), F.trunc("month_end", "month"), F.expr("interval 1 month"))
-        ).alias("_m"),
+        "scope", "scan_start",
+        F.explode(F.sequence(F.trunc("scan_start", "month"), F.trunc("scope", "month"), F.expr("interval 1 month"))).alias("_m"),
     )
     j = base.join(months, F.trunc(base["start_date"], "month") == months["_m"])
-    return j.filter((F.col("start_date") >= F.col("scan_start")) & (F.col("end_date") <= F.col("month_end"))).drop(
-        "_m", "scan_start", "month_end"
-    )
+    return j.filter((F.col("start_date") >= F.col("scan_start")) & (F.col("end_date") <= F.col("scope"))).drop("_m", "scan_start")
 
 
 ELIGIBLE_COLUMNS = (
@@ -279,44 +279,36 @@ ELIGIBLE_COLUMNS = (
 )
 
 
-def scope_top_price(eligible: DataFrame, scopes: DataFrame, cfg: AuditConfig) -> DataFrame:
+def scope_top_price(eligible: DataFrame, cfg: AuditConfig) -> DataFrame:
     """Highest-priced eligible row per scope, deal and profile start, with metrics and pool.
 
-    A grouped ``max_by`` keeps one row per key and is combined map-side. The
-    pool is 'longterm' for any tenor but Daily, 'seasonal' for a Daily row
-    starting in the seasonal window or on a correction day, else none.
+    A grouped ``max_by`` keeps one row per key and is combined map-side. All
+    candidates share their start, so the scan start of a single invoice can't
+    change the choice. The pool is 'longterm' for any tenor but Daily.
     """
     cols = [c for c in ELIGIBLE_COLUMNS if c not in ("deal_number", "start_date")] + ["booking_type"]
     top = eligible.groupBy("scope", "deal_number", "start_date").agg(
         F.max_by(F.struct(*cols), "price").alias("t")
     )
     flat = top.select("scope", "deal_number", "start_date", *[F.col(f"t.{c}").alias(c) for c in cols])
-    with_metrics = flat.select("*", _direction(), *_metric_columns(), annual_price_col(cfg).alias("annual_price"))
-    s = scopes.select("scope", "window_start", "window_end", "correction_days")
-    sd = F.col("start_date")
-    seasonal = sd.between(F.col("window_start"), F.col("window_end")) | F.array_contains("correction_days", sd)
-    pool = F.when(F.col("booking_type") != "Daily", "longterm").when(F.coalesce(seasonal, F.lit(False)), "seasonal")
-    return with_metrics.join(s, "scope").withColumn("pool", pool).drop("window_start", "window_end", "correction_days")
+    pool = F.when(F.col("booking_type") != "Daily", "longterm").otherwise("seasonal")
+    return flat.select("*", _direction(), *_metric_columns(), annual_price_col(cfg).alias("annual_price"), pool.alias("pool"))
 
 
 def location_positions(top: DataFrame) -> DataFrame:
-    """Pool sums per scope, pool, book location, billing month and service type.
+    """Sums per scope, pool, book location, billing month, service type and, for seasonal rows, start day.
 
-    These partial sums combine across a route's book locations into both the
-    netted long-term position and the unnetted seasonal one.
+    These partial sums combine across a route's book locations and an invoice's
+    seasonal days into both the netted long-term position and the unnetted seasonal one.
     """
     cap = F.col("capacity_kwh_h")
-    return (
-        top.filter(F.col("pool").isNotNull())
-        .groupBy("scope", "pool", "location_name", "billing_month", "service_type")
-        .agg(
-            F.sum(cap).alias("net_cap"),
-            F.sum(F.abs(cap) * F.col("annual_price")).alias("weighted_price"),
-            F.sum(F.abs(cap)).alias("abs_cap"),
-            F.sum(F.abs("book_eur")).alias("abs_eur"),
-            F.sum(F.abs("volume_kwh")).alias("abs_volume"),
-            F.collect_set("start_date").alias("starts"),
-        )
+    day = F.when(F.col("pool") == "seasonal", F.col("start_date")).alias("start_date")
+    return top.groupBy("scope", "pool", "location_name", "billing_month", "service_type", day).agg(
+        F.sum(cap).alias("net_cap"),
+        F.sum(F.abs(cap) * F.col("annual_price")).alias("weighted_price"),
+        F.sum(F.abs(cap)).alias("abs_cap"),
+        F.sum(F.abs("book_eur")).alias("abs_eur"),
+        F.sum(F.abs("volume_kwh")).alias("abs_volume"),
     )
 
 
@@ -333,7 +325,7 @@ def _pool_of_rate() -> F.Column:
 
 def group_positions(tariffs: DataFrame, scoped: DataFrame, routes: DataFrame, loc_pos: DataFrame) -> DataFrame:
     """Book position behind each tariff group: long-term netted, seasonal not netted."""
-    g = tariffs.join(scoped.select("invoice_file", "scope"), "invoice_file").withColumn("pool", _pool_of_rate())
+    g = tariffs.join(scoped.select(*INVOICE_BOUNDS), "invoice_file").withColumn("pool", _pool_of_rate())
     r = route_locations(routes)
     j = (
         g.join(r, ["direction", "location"])
@@ -341,6 +333,7 @@ def group_positions(tariffs: DataFrame, scoped: DataFrame, routes: DataFrame, lo
             loc_pos.withColumnRenamed("service_type", "capacity_type"),
             ["scope", "pool", "location_name", "billing_month", "capacity_type"],
         )
+        .filter(invoice_pool().isNotNull())
         .groupBy("invoice_file", *GROUP_KEYS)
         .agg(
             F.sum("net_cap").alias("net_cap"),
@@ -348,7 +341,7 @@ def group_positions(tariffs: DataFrame, scoped: DataFrame, routes: DataFrame, lo
             F.sum("abs_cap").alias("abs_cap"),
             F.sum("abs_eur").alias("abs_eur"),
             F.sum("abs_volume").alias("abs_volume"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("starts")))).alias("n_starts"),
+            F.size(F.collect_set("start_date")).alias("n_starts"),
         )
         .withColumn("gkey", group_key())
         .drop(*GROUP_KEYS)
@@ -547,23 +540,26 @@ def unbilled_routes(
     r = route_locations(routes).withColumn("pool", F.col("route_type"))
     per_route = (
         r.join(loc_pos, ["pool", "location_name"])
-        .groupBy("scope", "direction", "location", "route_type", "billing_month", F.col("service_type").alias("capacity_type"))
-        .agg(
-            F.sum("net_cap").alias("net_cap"),
-            F.sum("abs_cap").alias("abs_cap"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("starts")))).alias("n_starts"),
+        .groupBy(
+            "scope", "pool", "direction", "location", "billing_month", F.col("service_type").alias("capacity_type"), "start_date"
         )
+        .agg(F.sum("net_cap").alias("net_cap"), F.sum("abs_cap").alias("abs_cap"))
     )
-    months = scoped.select(
-        "invoice_file", "scope", "invoice_month", F.explode("billing_months").alias("billing_month")
-    )
-    billed = tariffs.select("invoice_file", "billing_month", "direction", "location", "capacity_type").distinct()
-    longterm = F.col("route_type") == "longterm"
+    months = scoped.select(*INVOICE_BOUNDS, "invoice_month", F.explode("billing_months").alias("billing_month"))
+    group = ["invoice_file", "billing_month", "direction", "location", "capacity_type"]
+    billed = tariffs.select(*group).distinct()
+    longterm = F.col("pool") == "longterm"
     book = F.when(longterm, F.abs("net_cap")).otherwise(safe_div(F.col("abs_cap"), F.col("n_starts")))
     j = (
         months.join(per_route, ["scope", "billing_month"])
-        .filter(~longterm | (F.col("billing_month") == F.col("invoice_month")))
-        .join(billed, ["invoice_file", "billing_month", "direction", "location", "capacity_type"], "left_anti")
+        .filter(F.when(longterm, F.col("billing_month") == F.col("invoice_month")).otherwise(in_season()))
+        .join(billed, group, "left_anti")
+        .groupBy(*group, "pool")
+        .agg(
+            F.sum("net_cap").alias("net_cap"),
+            F.sum("abs_cap").alias("abs_cap"),
+            F.size(F.collect_set("start_date")).alias("n_starts"),
+        )
         .withColumn("book", book)
         .filter(F.col("book") > 0)
     )
@@ -605,77 +601,89 @@ def stamp_results(results: DataFrame, periods: DataFrame, run_ts) -> DataFrame:
     ).drop("invoice_month")
 
 
+#: What the deal book needs to know of an invoice.
+INVOICE_BOUNDS = ("invoice_file", "scope", "scan_start", "window_start", "window_end", "correction_days")
+
+
 def per_invoice(scoped_frame: DataFrame, scoped: DataFrame, salt_by: tuple[str, ...] = (), rows_per_part: int = 50_000) -> DataFrame:
-    """Expand a per-scope frame to every invoice of the scope.
+    """A per-scope frame's rows from each invoice's scan start on, with the invoice's seasonal days.
 
-    Invoices of one month usually share a scope, so ``scope`` is a hot join
+    Invoices of one month share a scope, so ``scope`` is a hot join
     key. With ``salt_by`` each scope's rows are spread over parts of about
     ``rows_per_part`` by a hash of their own columns (deterministic, so a
     recomputed task gives the same rows) and its invoices are copied to every
     part; a scope then runs in as many tasks as its size asks for.
     """
-    invoices = scoped.select("invoice_file", "scope")
+    invoices = scoped.select(*INVOICE_BOUNDS)
+    scanned = F.col("start_date") >= F.col("scan_start")
     if not salt_by:
-        return invoices.join(scoped_frame, "scope").drop("scope")
+        return invoices.join(scoped_frame, "scope").filter(scanned).drop("scope")
     parts = scoped_frame.groupBy("scope").agg((F.floor(F.count("*") / rows_per_part) + 1).alias("_parts"))
     salted = scoped_frame.join(parts, "scope").withColumn("_salt", F.pmod(F.xxhash64(*salt_by), "_parts")).drop("_parts")
     copies = invoices.join(parts, "scope").withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
-    return copies.drop("_parts").join(salted, ["scope", "_salt"]).drop("scope", "_salt")
+    return copies.drop("_parts").join(salted, ["scope", "_salt"]).filter(scanned).drop("scope", "_salt")
 
 
 def deal_counts(top: DataFrame, scoped: DataFrame) -> DataFrame:
-    """Long-term Firm, long-term Interruptible and seasonal rows per billing month and overall."""
-    pool = F.col("pool")
-    per_scope = (
-        top.filter(pool.isNotNull())
-        .rollup("scope", "billing_month")
+    """Long-term Firm, long-term Interruptible and seasonal rows per billing month and overall.
+
+    Rows are counted per scope and start day first; only these counts meet the invoices.
+    """
+    per_day = top.groupBy("scope", "billing_month", "start_date", "pool", "service_type").agg(F.count(F.lit(1)).alias("n"))
+    rows = per_invoice(per_day, scoped).withColumn("pool", invoice_pool()).filter(F.col("pool").isNotNull())
+    longterm = F.col("pool") == "longterm"
+
+    def total(which: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("bigint")
+
+    return (
+        rows.rollup("invoice_file", "billing_month")
         .agg(
-            F.count_if((pool == "longterm") & (F.col("service_type") == "Firm")).alias("longterm_firm"),
-            F.count_if((pool == "longterm") & (F.col("service_type") == "Interruptible")).alias("longterm_interruptible"),
-            F.count_if(pool == "seasonal").alias("seasonal"),
-            F.grouping("scope").alias("_all"),
+            total(longterm & (F.col("service_type") == "Firm")).alias("longterm_firm"),
+            total(longterm & (F.col("service_type") == "Interruptible")).alias("longterm_interruptible"),
+            total(~longterm).alias("seasonal"),
+            F.grouping("invoice_file").alias("_all"),
         )
         .filter(F.col("_all") == 0)
         .drop("_all")
     )
-    return per_invoice(per_scope, scoped).select(
-        "invoice_file", "billing_month",
-        *[F.col(c).cast("bigint").alias(c) for c in ("longterm_firm", "longterm_interruptible", "seasonal")],
-    )
 
 
 def seasonal_deal_sample(top: DataFrame, scoped: DataFrame, k: int = 20) -> DataFrame:
     """First ``k`` seasonal rows per invoice by profile start, direction and location name.
 
-    The top-k is taken per scope (a partitioned window that plans as a
-    group limit) and then copied to the scope's invoices.
+    The first ``k`` of each start day are enough to choose from, so only they meet the invoices.
     """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("scope").orderBy("start_date", "direction", "location_name", "deal_number", "location_id")
-    sample = (
+    order = ["start_date", "direction", "location_name", "deal_number", "location_id"]
+    of_day = Window.partitionBy("scope", "start_date").orderBy(*order[1:])
+    of_invoice = Window.partitionBy("invoice_file").orderBy(*order)
+    first = (
         top.filter(F.col("pool") == "seasonal")
-        .withColumn("rank", F.row_number().over(w))
+        .select("scope", *order, "capacity_kwh_h", "price", F.row_number().over(of_day).alias("rank"))
         .filter(F.col("rank") <= k)
-        .select("scope", "rank", "start_date", "direction", "location_name", "deal_number", "capacity_kwh_h", "price")
+        .drop("rank")
     )
-    return per_invoice(sample, scoped).select(
-        "invoice_file", F.col("rank").cast("int").alias("rank"), "start_date", "direction", "location_name",
-        "deal_number", "capacity_kwh_h", "price",
+    return (
+        per_invoice(first, scoped)
+        .filter(in_season())
+        .withColumn("rank", F.row_number().over(of_invoice))
+        .filter(F.col("rank") <= k)
+        .select("invoice_file", "rank", "start_date", "direction", "location_name", "deal_number", "capacity_kwh_h", "price")
     )
 
 
 def route_deals(tariffs: DataFrame, scoped: DataFrame, routes: DataFrame, top: DataFrame) -> DataFrame:
     """Each invoiced group matched through its route to the deal rows of the right pool, month and type."""
-    g = tariffs.join(scoped.select("invoice_file", "scope"), "invoice_file").withColumn("pool", _pool_of_rate())
+    g = tariffs.join(scoped.select(*INVOICE_BOUNDS), "invoice_file").withColumn("pool", _pool_of_rate())
     r = route_locations(routes)
-    t = top.filter(F.col("pool").isNotNull()).select(
+    t = top.select(
         "scope", "pool", "location_name", "billing_month", F.col("service_type").alias("capacity_type"),
         "deal_number", "start_date", "capacity_kwh_h", "annual_price", "volume_kwh", "book_eur",
     )
     return (
         g.join(r, ["direction", "location"])
         .join(t, ["scope", "pool", "location_name", "billing_month", "capacity_type"])
+        .filter(invoice_pool().isNotNull())
         .select(
             "invoice_file", *GROUP_KEYS, "deal_number", "start_date", "location_name", "capacity_kwh_h",
             "annual_price", "volume_kwh", "book_eur",

@@ -130,7 +130,9 @@ def settlement_grid(
         "invoice_file", "gas_day",
         F.col("qty_kwh").alias("bill_qty_kwh"), F.col("up").alias("bill_up"), F.col("amount_eur").alias("bill_eur"),
     )
-    sb = daily_totals.select(
+    # One self-bill per settlement month and one row per gas day: bounded by the calendar, however many bills there are.
+    chosen = F.broadcast(matches.select(F.col("self_bill_file").alias("invoice_file")).distinct())
+    sb = daily_totals.join(chosen, "invoice_file", "left_semi").select(
         F.col("invoice_file").alias("self_bill_file"), "gas_day",
         F.col("qty_kwh").alias("sb_qty_kwh"), F.col("up").alias("sb_up"), F.col("amount_eur").alias("sb_eur"),
     )
@@ -141,7 +143,7 @@ def settlement_grid(
     j = (
         days.join(matches.select("invoice_file", "self_bill_file"), "invoice_file", "left")
         .join(bill, ["invoice_file", "gas_day"], "left")
-        .join(sb, ["self_bill_file", "gas_day"], "left")
+        .join(F.broadcast(sb), ["self_bill_file", "gas_day"], "left")
         .join(prices, "gas_day", "left")
         .join(split, ["invoice_file", "gas_day"], "left")
     )

@@ -398,7 +398,7 @@ class InvoiceAudit:
 
     @cached_property
     def scope_top(self) -> DataFrame:
-        return self._keep(cap.scope_top_price(self.scope_eligible, self.scopes, self.cfg))
+        return self._keep(cap.scope_top_price(self.scope_eligible, self.cfg))
 
     @cached_property
     def top_price_profile(self) -> DataFrame:
@@ -411,6 +411,7 @@ class InvoiceAudit:
     def split_deals(self) -> DataFrame:
         return (
             cap.per_invoice(self.scope_top, self.scoped_invoices, salt_by=("deal_number", "start_date"))
+            .withColumn("pool", cap.invoice_pool())
             .filter(F.col("pool").isNotNull())
             .select("invoice_file", "deal_number", "start_date", "booking_type", "pool")
         )

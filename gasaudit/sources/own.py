@@ -50,6 +50,16 @@ def country_dispatch(dispatch: DataFrame, cfg: AuditConfig) -> DataFrame:
     return dispatch.filter((F.col("country") == cfg.country) & (F.col("balancing_country") == cfg.country))
 
 
+def between_months(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """Rows from the first to the last of the given months.
+
+    The two days are looked up first and stand in the filter as values, so they reach the
+    Parquet scan and years of history outside them are skipped. Without months there are no rows.
+    """
+    first, last = months.agg(F.min("month_start"), F.last_day(F.max("month_start"))).first()
+    return rows.filter(F.col("gas_day").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+
+
 def dispatch_scope(dispatch: DataFrame, months: DataFrame, cfg: AuditConfig) -> DataFrame:
     """Country dispatch rows inside the given months, labelled with check_month.
 
@@ -57,7 +67,7 @@ def dispatch_scope(dispatch: DataFrame, months: DataFrame, cfg: AuditConfig) ->
     side is filtered in place without a shuffle.
     """
     m = F.broadcast(months.select("month_start", "check_month"))
-    scoped = country_dispatch(dispatch, cfg).join(m, F.trunc(F.col("gas_day"), "month") == m["month_start"])
+    scoped = between_months(country_dispatch(dispatch, cfg), months).join(m, F.trunc(F.col("gas_day"), "month") == m["month_start"])
     return scoped.select(
         "check_month", "country", "balancing_country", "gas_day", "gas_hour", "location_id", "contract_id",
         "contract_type", "quantity_unit", "nomination", "preliminary_allocation", "final_allocation", "loaded_at",
@@ -78,7 +88,7 @@ def country_daily(dispatch: DataFrame, months: DataFrame, cfg: AuditConfig) -> D
     read once instead of once per check.
     """
     m = F.broadcast(months.select("month_start").distinct())
-    scoped = country_dispatch(dispatch, cfg).join(m, F.trunc(F.col("gas_day"), "month") == m["month_start"])
+    scoped = between_months(country_dispatch(dispatch, cfg), months).join(m, F.trunc(F.col("gas_day"), "month") == m["month_start"])
     return scoped.groupBy(*OWN_DAILY_KEYS).agg(
         F.sum("preliminary_allocation").alias("preliminary_allocation"),
         F.sum("final_allocation").alias("final_allocation"),

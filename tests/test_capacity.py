@@ -171,3 +171,80 @@ def test_round_half_away_from_zero(spark):
     assert got[:2] == [3.0, -3.0] and got[4] is None
     got2 = [r[0] for r in df.select(round_half_away("x", 2)).collect()]
     assert got2[2] == 0.13
+
+
+def season_invoice(name: str, season_day: str) -> dict:
+    line = record(
+        1, "Entry at Interconnection Point - Firm", "BORDER_S",
+        [quantity(season_day, 500, 0.001, 12, "kWh/h", "EUR/kWh/h", "Entry", "Season", "DAY-1", 1, 24)],
+        billing_start="2024-02-01",
+    )
+    return invoice_file(name, document([product("Entry at Interconnection Point (Firm)", [line])]))
+
+
+def season_run(spark, *files: dict) -> InvoiceAudit:
+    """A yearly deal with two prices for its February profile, and two daily deals."""
+    root = write_tables(
+        invoice_files=list(files),
+        deals=[deal(200, "COMM-CAP-ENTRY", "2024-02-12", "2024-02-12"),
+               deal(201, "COMM-CAP-ENTRY", "2024-02-13", "2024-02-13"),
+               deal(300, "COMM-CAP-EXIT", "2023-10-01", "2024-09-30")],
+        profile_volumes=[profile(200, 2, "2024-02-12", "2024-02-12", 0.001, 12240.0),
+                         profile(201, 2, "2024-02-13", "2024-02-13", 0.001, 12240.0),
+                         profile(300, 1, "2024-02-01", "2024-02-29", 0.001, 696000.0),
+                         profile(300, 1, "2024-02-01", "2024-02-29", 0.002, 696000.0)],
+        locations=LOCATIONS, location_countries=COUNTRIES, routes=ROUTES,
+    )
+    return InvoiceAudit(spark, root, run_ts=dt.datetime(2025, 1, 1))
+
+
+def test_deal_rows_do_not_grow_with_the_invoices_of_a_month(spark):
+    first, second = season_invoice("A_6000000004.xml", "2024-02-12"), season_invoice("B_6000000005.xml", "2024-02-13")
+    assert season_run(spark, first).scope_top.count() == 3
+    run = season_run(spark, first, second)
+    assert run.scope_top.count() == 3
+
+    def rows(df, *columns):
+        return sorted((r.invoice_file[9], *[r[c] for c in columns]) for r in df.collect())
+
+    # Each invoice still counts only the daily deals of its own seasonal days.
+    assert rows(run.split_deals, "deal_number", "pool") == [
+        ("A", 200, "seasonal"), ("A", 300, "longterm"), ("B", 201, "seasonal"), ("B", 300, "longterm")
+    ]
+    assert rows(run.seasonal_deal_sample, "rank", "deal_number") == [("A", 1, 200), ("B", 1, 201)]
+    assert rows(run.route_deals, "deal_number", "location") == [("A", 200, "BORDER_S"), ("B", 201, "BORDER_S")]
+    assert rows(run.seasonal_position, "matched", "book_kwh_h") == [("A", True, 510.0), ("B", True, 510.0)]
+    assert len(rows(run.eligible_deals, "deal_number", "price")) == 8
+    assert ("A", 300, 0.002) in (top := rows(run.top_price_profile, "deal_number", "price")) and len(top) == 6
+    counts = {(r.invoice_file[9], r.billing_month): r[2:] for r in run.deal_counts.collect()}
+    assert counts == {(i, m): (1, 0, 1) for i in "AB" for m in (None, dt.date(2024, 2, 1))}
+
+
+def test_eligible_deals_keep_unpriced_resales_only_where_capacity_was_resold(spark):
+    span = ("2023-10-01", "2024-09-30")
+    exits = "COMM-CAP-EXIT"
+    root = write_tables(
+        invoice_files=[invoice_file("INV_6000000006.xml", longterm_invoice())],
+        deals=[deal(1, exits, *span, side="Sell", reference="PRI-SEC-9"), deal(2, exits, *span, side="Sell", reference="X"),
+               deal(3, exits, *span), deal(4, exits, *span, side="Sell", reference="PRI-SEC-9"),
+               deal(5, exits, *span), deal(6, exits, *span, status="New")],
+        profile_volumes=[profile(n, place, "2024-01-01", "2024-01-31", price, 744.0)
+                         for n, place, price in ((1, 1, 0.0), (2, 1, 0.001), (3, 1, 0.0), (4, 2, 0.0), (5, 3, 0.001), (6, 1, 0.001))],
+        locations=[*LOCATIONS, {"location_id": 3, "location_name": "Abroad"}],
+        location_countries=[*COUNTRIES, {"location_id": 3, "country_code": "NL"}], routes=ROUTES,
+    )
+    assert sorted(r.deal_number for r in InvoiceAudit(spark, root).eligible_deals.collect()) == [1, 2]
+
+
+def test_results_name_the_month_and_the_month_before(spark):
+    records = [
+        record(i, "Exit at Interconnection Point - Firm", "BORDER_A",
+               [quantity(month, 1000, 8.76, 24, "kWh/h", "EUR/kWh/h/y", "Exit", "LongTerm", None, 1, 24)], billing_start=month)
+        for i, month in enumerate(("2024-01-01", "2024-02-01"))
+    ]
+    doc = document([product("Exit at Interconnection Point (Firm)", records)])
+    run = InvoiceAudit(spark, write_tables(invoice_files=[invoice_file("INV_6000000007.xml", doc)]))
+    labels = {(r.billing_month.month, r.period_label, r.check_month) for r in run.capacity_results.collect()}
+    assert labels == {(1, "Capacity M-1", "2024-02"), (2, "Capacity M", "2024-02")}
+    counts = {r.billing_month.month: tuple(r)[3:] for r in run.capacity_line_counts.collect()}
+    assert counts == {1: (1, 1, 0, 1, 0, 2, 0), 2: (1, 1, 0, 1, 0, 2, 0)}

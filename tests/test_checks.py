@@ -209,3 +209,76 @@ def test_clean_rerun_replaces_only_covered_months(spark, tmp_path):
     none = spark.createDataFrame([], schema)
     replace_months(spark, none, path, {"2024-01"})
     assert [tuple(r) for r in read_result(spark, path).select("note", "check_month").collect()] == [("b", "2024-02")]
+
+
+def test_bills_of_a_month_share_the_first_self_bill(spark):
+    def settled(line, qty):
+        lines = [record(1, "Allocation", line, [quantity("2024-01-02", qty, 0.03, qty * 0.03)], billing_start="2024-01-01")]
+        return document([product("Allocation Settlement", lines)])
+
+    bills = [invoice_file(f"INV_600000004{i}.xml", settled("Purchases", 500)) for i in (0, 1)]
+    self_bills = [invoice_file(f"SB_7000000001_{c}.xml", settled("Sales", qty), "self_bills") for c, qty in (("b", 999), ("a", 200))]
+    root = write_tables(
+        invoice_files=bills + self_bills,
+        dispatch=[dispatch_row(day("2024-01-02"), "KESTREL PLANT", prelim=1000.0, final=500.0),
+                  dispatch_row(day("2024-01-02"), "ORION TERMINAL", prelim=0.0, final=200.0)],
+        prices=spot_rows(JANUARY, 30.0),
+    )
+    run = InvoiceAudit(spark, root, run_ts=RUN_TS)
+    names = [b["file_path"] for b in bills]
+    matches = {r.invoice_file: r.self_bill_file for r in run.match_self_bill.collect()}
+    assert matches == dict.fromkeys(names, "self_bills/SB_7000000001_a.xml")
+    overview = {(r.invoice_file, r.line): (r.days, r.kwh, r.eur) for r in run.settlement_overview.collect()}
+    assert overview == {(n, line): v for n in names for line, v in (("Purchases", (1, 500.0, 15.0)), ("Sales", (1, 200.0, 6.0)))}
+    sold = {(r.invoice_file, r.gas_day): r.sb_qty_kwh for r in run.settlement_grid.collect() if r.sb_qty_kwh}
+    assert sold == {(n, day("2024-01-02")): 200.0 for n in names}
+    assert run.settlement_day_flags.count() == 0
+    assert {r.status for r in run.settlement_summary.collect()} == {"OK"}
+    assert sorted((r.invoice_file, r.gas_day) for r in run.day_spine.collect()) == [(n, d) for n in names for d in JANUARY]
+
+
+def test_expired_overlapping_and_missing_mappings(spark):
+    from gasaudit.operators.fee import map_contracts, mapping_anomalies
+
+    d = day("2024-01-10")
+    nominations = spark.createDataFrame(
+        [("2024-01", d, c, "Trading", "kWh", v) for c, v in (("C1", 10.0), ("C2", 20.0), ("C3", 30.0), ("C4", 40.0))],
+        "check_month string, gas_day date, contract_id string, contract_type string, quantity_unit string, volume_kwh double",
+    )
+    mapping = spark.createDataFrame(
+        [("C1", "S1", d, d), ("C2", "S2", None, day("2024-01-09")), ("C3", "S3", None, None), ("C3", "S4", day("2024-01-01"), None)],
+        "contract_group_id string, shipper_code string, valid_from date, valid_to date",
+    )
+    mapped = {(r.contract_id, r.shipper_code) for r in map_contracts(nominations, mapping).collect()}
+    assert mapped == {("C1", "S1"), ("C3", "S3"), ("C3", "S4"), ("C4", None)}
+    anomalies = {tuple(r)[1:] for r in mapping_anomalies(nominations, mapping).collect()}
+    assert anomalies == {("C2", "expired", 1, 20.0), ("C3", "overlap", 1, 30.0), ("C4", "unmapped", 1, 40.0)}
+
+
+def test_fee_days_are_flagged_above_the_tolerance(spark):
+    from gasaudit.config import DEFAULT_CONFIG
+    from gasaudit.operators.fee import fee_day_flags
+
+    rows = [("i", "2024-01", d, 100.0, 100.0 + p, p, p, 0.002) for d, p in zip(JANUARY, (1.0, -1.01, 0.0, 25.0))]
+    comparison = spark.createDataFrame(
+        [*rows, ("i", "2024-01", JANUARY[9], 0.0, 5.0, 5.0, None, 0.002)],
+        "invoice_file string, check_month string, gas_day date, exit_qty_mwh double, own_exit_mwh double, "
+        "exit_diff_mwh double, exit_diff_pct double, rate_eur_mwh double",
+    )
+    flags = {(r.gas_day, r.flag, r.qty_diff) for r in fee_day_flags(comparison, DEFAULT_CONFIG).collect()}
+    assert flags == {(JANUARY[1], "EXIT", -1.01), (JANUARY[3], "EXIT", 25.0)}
+
+
+def test_arrears_charges_are_summed_and_dropped_lines_counted(spark):
+    from gasaudit.operators.periods import arrears_dropped_lines, arrears_summary
+
+    lines = spark.createDataFrame(
+        [("i", "fee", "Hub", "Entry", JANUARY[4], 2.0, 3.0, 1.0), ("i", "fee", "Hub", "Entry", JANUARY[4], None, 1.0, 2.0),
+         ("i", "cash", "Exit", None, day("2024-02-01"), 7.0, None, None)],
+        "invoice_file string, kind string, category string, direction string, gas_day date, qty double, amount double, up double",
+    )
+    summary = {tuple(r) for r in arrears_summary(lines).collect()}
+    assert summary == {("i", "fee", "Hub", "Entry", 1, 2.0, 4.0, 1.5), ("i", "cash", "Exit", None, 1, 7.0, 0.0, None)}
+    period = spark.createDataFrame([("i", JANUARY[0], JANUARY[-1])], "invoice_file string, arrears_start date, arrears_end date")
+    dropped = [tuple(r) for r in arrears_dropped_lines(lines, period).collect()]
+    assert dropped == [("i", "cash", 1, 7.0, None, day("2024-02-01"), day("2024-02-01"))]

@@ -31,6 +31,12 @@ def test_plan_has_no_python_udf_or_cartesian_product(run, name):
         assert banned not in plan, f"{name} plans {banned}"
 
 
-def test_dispatch_filters_reach_the_scan(run):
-    plan = run.allocation_deltas._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [IsNotNull(country), IsNotNull(balancing_country), EqualTo(country,BE)" in plan
+def test_dispatch_filters_reach_the_scan(spark, run):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = run.allocation_deltas._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = next(p for p in plan.split("PushedFilters: ")[1:] if "balancing_country" in p).split("ReadSchema")[0]
+    for part in ("EqualTo(country,BE)", "EqualTo(balancing_country,BE)", "GreaterThanOrEqual(gas_day,", "LessThanOrEqual(gas_day,"):
+        assert part in pushed
