@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gasaudit.operators import capacity as cap
 from gasaudit.operators import lines as line_ops
 from gasaudit.operators import periods
+from gasaudit.plans import findings
 from gasaudit.plans.audit import InvoiceAudit
 from gasaudit.plans.sink import read_result, results_root, run_invoice_audit, save_check, save_lines
 from gasaudit.plans.storage import dataset_key, durable_root
@@ -472,9 +473,29 @@ def capacity_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved(spark, tables_dir, "capacity", "capacity_results")
 
 
+def capacity_back_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capacity lines billed for days before their invoice's months; also replaced in a table of their own."""
+    return saved(spark, tables_dir, "back_billing", "capacity_back_billing")
+
+
+def repeat_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charges that several invoices bill for the same gas day."""
+    return audit(spark, tables_dir).repeat_billing
+
+
+def fee_unit_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily hub positions that add up quantities of several units."""
+    return audit(spark, tables_dir).fee_unit_mix
+
+
 # ---------------------------------------------------------------------- audit
 
 
+def audit_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The findings of all checks as one ordered worklist per invoice."""
+    return findings.audit_findings(audit(spark, tables_dir))
+
+
 def audit_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One status per invoice and check."""
     return audit(spark, tables_dir).audit_status

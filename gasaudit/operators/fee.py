@@ -7,7 +7,7 @@ Invoice side: the 'Variable Fee' lines of the arrears month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gasaudit.config import AuditConfig
@@ -203,6 +203,32 @@ def shipper_net_position(volumes: DataFrame) -> DataFrame:
     )
 
 
+def fee_unit_mix(mapped: DataFrame, latest: DataFrame) -> DataFrame:
+    """Daily hub positions that add up quantities of several units, with the quantity in each unit.
+
+    Units are compared without surrounding spaces and letter case; a missing unit counts as one of its own.
+    """
+    position = ["check_month", "gas_day", "shipper_code"]
+    nominated = mapped.filter(F.col("shipper_code").isNotNull()).select(
+        *position, F.col("quantity_unit").alias("unit"), F.col("volume_kwh").alias("quantity")
+    )
+    traded = latest.select(
+        "check_month", F.to_date("time").alias("gas_day"), F.col("shippercode").alias("shipper_code"), "unit", "quantity"
+    )
+    per_unit = (
+        nominated.unionByName(traded)
+        .filter(F.col("quantity").isNotNull())
+        .groupBy(*position, F.lower(F.trim("unit")).alias("unit"))
+        .agg(F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("entries"))
+    )
+    whole = Window.partitionBy(*position)
+    return (
+        per_unit.withColumns({"net_kwh": F.sum("quantity").over(whole), "_units": F.count(F.lit(1)).over(whole)})
+        .filter(F.col("_units") > 1)
+        .drop("_units")
+    )
+
+
 def hub_exit_volume(positions: DataFrame) -> DataFrame:
     """Own hub exit per day: the total of the net selling positions."""
     return (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from gasaudit.config import DEFAULT_CONFIG, AuditConfig
 from gasaudit.operators import capacity as cap
-from gasaudit.operators import cash, fee, lines, periods, settlement
+from gasaudit.operators import cash, fee, lines, periods, repeats, settlement
 from gasaudit.sources import invoices, own
 from gasaudit.plans.storage import shared_root
 from gasaudit.sources.tables import Tables
@@ -260,6 +260,10 @@ class InvoiceAudit:
     def shipper_net_position(self) -> DataFrame:
         return fee.shipper_net_position(self.hub_volumes)
 
+    @cached_property
+    def fee_unit_mix(self) -> DataFrame:
+        return fee.fee_unit_mix(self.map_contracts, self.latest_trade_version)
+
     @cached_property
     def hub_exit_volume(self) -> DataFrame:
         return fee.hub_exit_volume(self.shipper_net_position)
@@ -486,6 +490,14 @@ class InvoiceAudit:
             "invoice_file", "check_month", "period_label", *cap.RESULT_COLUMNS[1:], "run_timestamp"
         )
 
+    @cached_property
+    def capacity_back_billing(self) -> DataFrame:
+        return repeats.capacity_back_billing(self.capacity_lines, self.invoice_period)
+
+    @cached_property
+    def repeat_billing(self) -> DataFrame:
+        return repeats.repeat_billing(self.lines, self.catalog, self.parsed.filter(F.col("reason").isNull()))
+
     # ----------------------------------------------------------------- audit
 
     @cached_property

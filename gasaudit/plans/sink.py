@@ -81,6 +81,7 @@ def read_result(spark: SparkSession, path: str) -> DataFrame:
 #: The tables of each check: name, and the run's property that holds its rows.
 CHECK_TABLES = {
     "capacity": {"capacity_results": "capacity_results", "capacity_flags": "capacity_issues"},
+    "back_billing": {"capacity_back_billing": "capacity_back_billing"},
     "settlement": {
         "settlement_daily": "settlement_results",
         "settlement_summary": "settlement_summary",
@@ -97,7 +98,7 @@ CHECK_TABLES = {
 
 def check_months(run: InvoiceAudit, check: str) -> set[str]:
     """The months that a check covers for the run's invoices."""
-    if check == "capacity":
+    if check in ("capacity", "back_billing"):
         return month_set(run.invoice_period.select(month_key("invoice_month").alias(MONTH)))
     if check == "settlement":
         return month_set(run.settlement_period.filter(F.col("folder") == "invoices").select(MONTH))
