@@ -282,3 +282,21 @@ def test_arrears_charges_are_summed_and_dropped_lines_counted(spark):
     period = spark.createDataFrame([("i", JANUARY[0], JANUARY[-1])], "invoice_file string, arrears_start date, arrears_end date")
     dropped = [tuple(r) for r in arrears_dropped_lines(lines, period).collect()]
     assert dropped == [("i", "cash", 1, 7.0, None, day("2024-02-01"), day("2024-02-01"))]
+
+
+def test_domestic_flows_and_coverage_of_a_month(spark):
+    from gasaudit.config import DEFAULT_CONFIG
+    from gasaudit.operators.cash import cash_coverage, domestic_daily
+
+    flows = spark.createDataFrame(
+        [("2024-01", JANUARY[0], "KESTREL PLANT", -5.0), ("2024-01", JANUARY[0], "ORION TERMINAL", -7.0),
+         ("2024-01", JANUARY[0], "BORDER_A", 100.0), ("2024-01", JANUARY[1], "ORION TERMINAL", None)],
+        "check_month string, gas_day date, location_id string, preliminary_allocation double",
+    )
+    domestic = {r.gas_day: r.domestic_kwh for r in domestic_daily(flows, DEFAULT_CONFIG).collect()}
+    assert domestic == {JANUARY[0]: -12.0, JANUARY[1]: None}
+    grid = spark.createDataFrame(
+        [("2024-01", JANUARY[0], 12.0, 3.0, -4.0, 0.03), ("2024-01", JANUARY[1], 0.0, 1.0, 0.0, 0.0), ("2024-01", JANUARY[2], 0.0, 0.0, -1.0, None)],
+        "check_month string, gas_day date, domestic_kwh double, entry_ic_kwh double, exit_ic_kwh double, price_eur_kwh double",
+    )
+    assert [tuple(r) for r in cash_coverage(grid).collect()] == [("2024-01", 3, 1, 4.0, -5.0, 12.0)]
