@@ -103,7 +103,10 @@ class Page(HTMLParser):
         return self.elements[self._open[-1]].dropped
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        side = tag in NEVER_TEXT or any(k in ("class", "id", "role") and v and SIDE_PARTS.search(v) for k, v in attrs)
+        # The class of a whole part tells of its surroundings ("right-sidebar", "no-comments"), not of its text.
+        side = tag in NEVER_TEXT or (
+            tag not in WHOLE_PARTS and any(k in ("class", "id", "role") and v and SIDE_PARTS.search(v) for k, v in attrs)
+        )
         if tag == "header" and not any(self.elements[i].tag in ("article", "main") for i in self._open):
             side = True
         if tag in VOID:

@@ -1,6 +1,6 @@
 """Main texts of made-up pages and verdicts about made-up urls."""
 
-from gasaudit.llm.html_text import extract_text
+from gasaudit.llm.html_text import Page, extract_text
 from gasaudit.llm.url_filters import judge_urls
 
 
@@ -20,6 +20,12 @@ def test_article_text_without_templates(spark):
     assert text[100] == "A\none two three\nx y" and text[101] == "plain < text" and text[102] == ""
 
 
+def test_whole_parts_stay_whatever_their_class():
+    assert Page('<body class="right-sidebar"><p>Story</p><div class="right-sidebar">Links</div></body>').text(set()) == "Story"
+    assert Page('<body><article class="post no-comments"><p>Story</p></article></body>').text(set()) == "Story"
+    assert Page('<p>Story</p><div id="comments"><article class="post">Me too</article></div>').text(set()) == "Story"
+
+
 def test_longest_rule_wins(spark):
     rules = [("allow", "com", "/"), ("block", "bad.com", "/x/"), ("allow", "www.bad.com", "/x/")]
     urls = {
