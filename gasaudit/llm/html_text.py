@@ -45,6 +45,8 @@ RUNNING_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figure figcaption".
 #: What an opening tag ends, if it is still open.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 UNFINISHED = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")
+#: The part of a page's text that marked elements must hold to count as its article.
+LEAST_PART = 0.5
 #: Lists of templates with more digests than this are joined by a shuffle, not sent to every task.
 BROADCAST_DIGESTS = 1_000_000
 SPACE = re.compile(r"\s+")
@@ -141,23 +143,32 @@ class Page(HTMLParser):
         ]
 
     def text(self, templates: set[int]) -> str:
-        """The article's blocks, or the page's where none is marked, without template subtrees.
+        """The article's blocks without template subtrees.
 
+        The article is what ``article`` elements hold, or else ``main``, if that is a good part of the
+        page's text. Where it isn't (no such element, or only teasers are marked), it is the whole page.
         Inside a marked article, recurring boxes and lists go, but a recurring heading or
         paragraph is the author's and stays.
         """
-        for tag in ("article", "main", ""):
-            roots = [e for e in self.elements if e.tag == tag and not e.dropped]
-            if roots:
-                break
+        page = self._kept("", templates)
+        enough = LEAST_PART * sum(map(len, page))
+        for tag in ("article", "main"):
+            blocks = self._kept(tag, templates)
+            if blocks and sum(map(len, blocks)) >= enough:
+                return "\n".join(blocks)
+        return "\n".join(page)
+
+    def _kept(self, tag: str, templates: set[int]) -> list[str]:
+        """The blocks inside elements of this tag ("" is the page) and outside template subtrees."""
         keep = [False] * len(self.blocks)
-        for e in roots:
-            keep[e.first : e.last] = [True] * (e.last - e.first)
-        own = WHOLE_PARTS | RUNNING_TEXT if roots and roots[0].tag else WHOLE_PARTS
+        for e in self.elements:
+            if e.tag == tag and not e.dropped:
+                keep[e.first : e.last] = [True] * (e.last - e.first)
+        own = WHOLE_PARTS | RUNNING_TEXT if tag else WHOLE_PARTS
         for e in self.elements[1:]:
             if e.digest in templates and e.tag not in own:
                 keep[e.first : e.last] = [False] * (e.last - e.first)
-        return "\n".join(b for b, k in zip(self.blocks, keep) if k)
+        return [b for b, k in zip(self.blocks, keep) if k]
 
 
 def site_templates(pages: DataFrame, url: str, html: str, least_parents: int, least_share: float) -> DataFrame:

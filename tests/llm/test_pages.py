@@ -26,6 +26,13 @@ def test_whole_parts_stay_whatever_their_class():
     assert Page('<p>Story</p><div id="comments"><article class="post">Me too</article></div>').text(set()) == "Story"
 
 
+def test_story_beside_marked_teasers_stays():
+    story, card = "A long story. " * 20, "<article><h3>Teaser</h3></article>"
+    for page in (f"<main><p>{story}</p>{card}</main><p>out</p>", f"<div><p>{story}</p></div>{card}"):
+        assert Page(page).text(set()) == f"{story.strip()}\nTeaser"
+    assert Page(f"<main><p>Date</p><article><p>{story}</p></article></main>").text(set()) == story.strip()
+
+
 def test_longest_rule_wins(spark):
     rules = [("allow", "com", "/"), ("block", "bad.com", "/x/"), ("allow", "www.bad.com", "/x/")]
     urls = {
