@@ -4,7 +4,7 @@ Each page is read as a tree. Elements that never hold an article (scripts, menus
 footers, forms, adverts, comments and the like) fall away by name. The rest of a
 site's template is found by counting: the digest of every element's subtree is
 counted per host, and subtrees that recur inside many different parents on a large
-part of the host's pages are deleted. A copied article has one parent however often it
+part of the host's pages, or on very many of them, are deleted. A copied article has one parent however often it
 is copied, so copies stay whole.
 """
 
@@ -47,6 +47,15 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 UNFINISHED = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")
 #: The part of a page's text that marked elements must hold to count as its article.
 LEAST_PART = 0.5
+#: Parts of tables, lists and running text; short ones ("Yes", "History") recur by chance on a large site.
+SMALL_PARTS = RUNNING_TEXT | frozenset("li dt dd tr td th".split())
+SHORT_TEXT = 40
+#: A subtree inside fewer different parents than this is no template, however small the host.
+FEWEST_PARENTS = 3
+#: On so many pages a subtree is a template, however large the host.
+MANY_PAGES = 500
+#: Hosts with more templates than this don't send them all along with each page, only those that the page has.
+HOST_DIGESTS = 1000
 #: Lists of templates with more digests than this are joined by a shuffle, not sent to every task.
 BROADCAST_DIGESTS = 1_000_000
 SPACE = re.compile(r"\s+")
@@ -136,11 +145,16 @@ class Page(HTMLParser):
         if not self._dropped():
             self._text.append(data)
 
-    def subtrees(self) -> list[tuple[int, int]]:
-        """Digest of every element that has text, with its parent's."""
-        return [
-            (e.digest, self.elements[e.parent].digest) for e in self.elements[1:] if not e.dropped and e.last > e.first
-        ]
+    def subtrees(self) -> dict[int, tuple[int, bool]]:
+        """Digest of every element that has text, with its parent's and whether it may recur by chance."""
+        return {
+            e.digest: (
+                self.elements[e.parent].digest,
+                e.tag in SMALL_PARTS and sum(map(len, self.blocks[e.first : e.last])) < SHORT_TEXT,
+            )
+            for e in self.elements[1:]
+            if not e.dropped and e.last > e.first
+        }
 
     def text(self, templates: set[int]) -> str:
         """The article's blocks without template subtrees.
@@ -172,37 +186,55 @@ class Page(HTMLParser):
 
 
 def site_templates(pages: DataFrame, url: str, html: str, least_parents: int, least_share: float) -> DataFrame:
-    """(``host``, ``digests``): subtrees inside ``least_parents`` different parents and on ``least_share`` of the host's pages."""
+    """(``host``, ``digest``) of the subtrees that ``extract_text`` counts as template."""
 
     def subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [
-                (host, digest, parent)
+                (host, digest, parent, chance)
                 for host, value in zip(batch["host"], batch["html"])
-                for digest, parent in [(0, 0), *dict(Page(value).subtrees()).items()]
+                for digest, (parent, chance) in [(0, (0, False)), *Page(value).subtrees().items()]
             ]
-            yield pd.DataFrame(rows, columns=["host", "digest", "parent"])
+            yield pd.DataFrame(rows, columns=["host", "digest", "parent", "chance"])
 
     found = (
         pages.select(url_host(F.coalesce(url, F.lit(""))).alias("host"), F.col(html).alias("html"))
-        .mapInPandas(subtrees, "host string, digest long, parent long")
-        .groupBy("host", "digest", "parent")
+        .mapInPandas(subtrees, "host string, digest long, parent long, chance boolean")
+        .groupBy("host", "digest", "parent", "chance")
         .agg(F.count("*").alias("pages"))
-        .groupBy("host", "digest")
+        .groupBy("host", "digest", "chance")
         .agg(F.count("*").alias("parents"), F.sum("pages").alias("pages"))
-        .filter((F.col("digest") == 0) | (F.col("parents") >= least_parents))
+        .filter((F.col("digest") == 0) | (F.col("parents") >= min(least_parents, FEWEST_PARENTS)))
     )
     found = written(found)
     totals = found.filter("digest = 0").select("host", F.col("pages").alias("total"))  # one row of digest 0 for each page
+    parents = F.least(F.lit(least_parents), F.greatest(F.lit(FEWEST_PARENTS), F.col("total") / 2))
+    many = ~F.col("chance") & (F.col("pages") >= MANY_PAGES)
     return (
         found.filter("digest != 0")
         .join(totals, "host")
-        .filter(F.col("pages") >= least_share * F.col("total"))
-        .groupBy("host")
-        .agg(F.collect_list("digest").alias("digests"))
+        .filter((F.col("parents") >= parents) & ((F.col("pages") >= least_share * F.col("total")) | many))
+        .select("host", "digest")
     )
 
 
+def page_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """(``host``, ``page``, ``digests``): the templates on each of ``pages`` (``host``, ``page``, ``html``)."""
+
+    def subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [
+                (host, page, digest)
+                for host, page, value in zip(batch["host"], batch["page"], batch["html"])
+                for digest in Page(value).subtrees()
+            ]
+            yield pd.DataFrame(rows, columns=["host", "page", "digest"])
+
+    # Written first, so that Spark can split a frequent template's share of the join.
+    found = written(pages.mapInPandas(subtrees, "host string, page long, digest long"))
+    return found.join(templates, ["host", "digest"]).groupBy("host", "page").agg(F.collect_set("digest").alias("digests"))
+
+
 def extract_text(
     pages: DataFrame, url: str = "url", html: str = "html", least_parents: int = 20, least_share: float = 0.2
 ) -> DataFrame:
@@ -211,20 +243,32 @@ def extract_text(
     Character references are decoded, white space inside a block becomes one space, and
     blocks are joined by line breaks in page order. Null and empty pages, and pages without an article,
     have empty text. A host's subtree counts as template when it has text, stands in ``least_parents`` different
-    parents and on ``least_share`` of the pages. A host can have at most
-    1 / ``least_share`` times as many such subtrees as an average page has elements, so the list that travels
-    with a host is bounded. Pages whose url is null share one host. Rows stay as they are, repeated ones too.
+    parents and on ``least_share`` of the pages. On a host with few pages, half as many parents as pages are
+    enough, but at least three: on one or two pages nothing tells a template from a text. On a large host,
+    ``MANY_PAGES`` pages are enough, save for short cells, list items and paragraphs.
+    Pages whose url is null share one host. Rows stay as they are, repeated ones too.
     """
-    out, host = free_name(pages, "main_text"), free_name(pages, "page_host")
-    templates = site_templates(pages, url, html, least_parents, least_share).withColumnRenamed("host", "template_host")
-    templates = written(templates)
-    if (templates.agg(F.sum(F.size("digests"))).first()[0] or 0) <= BROADCAST_DIGESTS:
-        templates = F.broadcast(templates)  # then the pages stay where they are
-    with_host = pages.withColumn(host, url_host(F.coalesce(url, F.lit(""))))
+    names = ("main_text", "page_host", "page_key", "template_host", "host_digests", "long_host", "long_key", "own_digests")
+    out, host, key, list_host, digests, own_host, own_key, own_digests = (free_name(pages, c) for c in names)
+    templates = written(site_templates(pages, url, html, least_parents, least_share))
+    few = templates.count() <= BROADCAST_DIGESTS
+    long = written(templates.groupBy("host").count().filter(F.col("count") > HOST_DIGESTS).select("host"))
+    lists = templates.join(long, "host", "left_anti").groupBy("host").agg(F.collect_list("digest").alias(digests))
+    lists = written(lists.withColumnRenamed("host", list_host))
+    keyed = pages.withColumn(host, url_host(F.coalesce(url, F.lit("")))).withColumn(key, F.xxhash64(html))
+    # Few templates are broadcast; then the pages stay where they are.
+    joined = keyed.join(F.broadcast(lists) if few else lists, F.col(host) == F.col(list_host), "left")
+    if long.head(1):
+        asked = keyed.select(F.col(host).alias("host"), F.col(key).alias("page"), F.col(html).alias("html"))
+        own = page_templates(asked.join(long, "host", "left_semi"), F.broadcast(templates) if few else templates)
+        own = written(own.toDF(own_host, own_key, own_digests))
+        joined = joined.join(own, (F.col(host) == F.col(own_host)) & (F.col(key) == F.col(own_key)), "left")
+        found = F.coalesce(digests, own_digests)
+    else:
+        found = F.col(digests)
 
     @F.pandas_udf("string")
     def main_text(values: pd.Series, digests: pd.Series) -> pd.Series:
         return pd.Series([Page(v).text(set() if d is None else set(d)) for v, d in zip(values, digests)], dtype=object)
 
-    joined = with_host.join(templates, with_host[host] == templates["template_host"], "left")
-    return joined.select(*[with_host[c] for c in pages.columns], main_text(with_host[html], F.col("digests")).alias(out))
+    return joined.select(*[keyed[c] for c in pages.columns], main_text(keyed[html], found).alias(out))

@@ -1,5 +1,8 @@
 """Main texts of made-up pages and verdicts about made-up urls."""
 
+import pytest
+
+from gasaudit.llm import html_text
 from gasaudit.llm.html_text import Page, extract_text
 from gasaudit.llm.url_filters import judge_urls
 
@@ -33,6 +36,22 @@ def test_story_beside_marked_teasers_stays():
     assert Page(f"<main><p>Date</p><article><p>{story}</p></article></main>").text(set()) == story.strip()
 
 
+@pytest.mark.parametrize("host_digests", [1000, 0])
+def test_templates_of_small_and_large_hosts(spark, monkeypatch, host_digests):
+    monkeypatch.setattr(html_text, "HOST_DIGESTS", host_digests)
+    monkeypatch.setattr(html_text, "MANY_PAGES", 30)
+    box, cell = "<div><p>Follow us everywhere</p></div>", "<table><tr><td>Yes</td><td>{}</td></tr></table>"
+    pages = [(f"http://small.example/{i}", f"{box}<p>Own text {i}</p>", f"Own text {i}") for i in range(5)]
+    pages += [
+        (f"http://large.example/{i}", (box if i < 40 else "") + f"<p>Text {i}</p>" + (cell.format(i) if i < 40 else ""),
+         f"Text {i}" + (f"\nYes\n{i}" if i < 40 else ""))
+        for i in range(300)
+    ]
+    rows = extract_text(spark.createDataFrame(pages, "url string, html string, digests string")).collect()
+    assert len(rows) == len(pages)
+    assert all(r["main_text"] == r["digests"] for r in rows)
+
+
 def test_longest_rule_wins(spark):
     rules = [("allow", "com", "/"), ("block", "bad.com", "/x/"), ("allow", "www.bad.com", "/x/")]
     urls = {
