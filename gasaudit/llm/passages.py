@@ -144,16 +144,28 @@ def cut(codes: np.ndarray, lengths: np.ndarray, width: int, seed: int) -> dict[s
     }
 
 
-def chunks(parts: list) -> Iterator[tuple[int, list]]:
-    """Consecutive texts of bounded total length (or one long text) with the first one's position."""
-    start, size = 0, 0
+def chunks(parts: list, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, list]]:
+    """Consecutive texts of bounded total length, with each one's position and first unit.
+
+    A long text comes in several runs that share ``width`` - 1 units, so that each window is in one of them.
+    """
+    step = CHUNK_UNITS - width + 1
+    runs, size = [], 0
     for i, part in enumerate(parts):
-        if size and size + len(part) > CHUNK_UNITS:
-            yield start, parts[start:i]
-            start, size = i, 0
-        size += len(part)
-    if start < len(parts):
-        yield start, parts[start:]
+        for first in range(0, max(1, len(part) - width + 1), step):
+            run = part[first : first + CHUNK_UNITS] if len(part) > CHUNK_UNITS else part
+            if size and size + len(run) > CHUNK_UNITS:
+                yield _columns(runs)
+                runs, size = [], 0
+            runs.append((i, first, run))
+            size += len(run)
+    if runs:
+        yield _columns(runs)
+
+
+def _columns(runs: list[tuple]) -> tuple[np.ndarray, np.ndarray, list]:
+    at, first, parts = zip(*runs)
+    return np.array(at), np.array(first), list(parts)
 
 
 def slices(anchor: int, windows: int, width: int, seed: int) -> Iterator[tuple[int, int, slice]]:
@@ -203,9 +215,11 @@ def with_repeated_spans(
     rest = [F.to_json(F.struct(*[c for n, c in zip(docs.columns, columns) if n != text]))] if len(columns) > 1 else []
     keyed = docs.select(*columns, F.xxhash64(value, *rest).alias(k1), F.shiftright(F.xxhash64(*rest, value, F.lit(1)), START_BITS + WINDOW_BITS).alias(k2))
 
-    def cuts(batch: pd.DataFrame) -> Iterator[tuple[int, dict[str, np.ndarray]]]:
-        for at, parts in chunks([unit.split(t) for t in batch[text]]):
-            yield at, cut(unit.codes(parts), np.array([len(p) for p in parts]), width, seed)
+    def cuts(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
+        for at, first, parts in chunks([unit.split(t) for t in batch[text]], width):
+            found = cut(unit.codes(parts), np.array([len(p) for p in parts]), width, seed)
+            found["start"] = found["start"] + first[found["text"]]
+            yield at[found["text"]], found
 
     def seed_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -216,8 +230,7 @@ def with_repeated_spans(
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             one, two = batch[k1].to_numpy(), batch[k2].to_numpy()
-            for at, found in cuts(batch):
-                owner = at + found["text"]
+            for owner, found in cuts(batch):
                 place = two[owner] << (START_BITS + WINDOW_BITS) | found["start"] << WINDOW_BITS | found["windows"]
                 yield pd.DataFrame({"seed": found["seed"], "body": found["body"], "k1": one[owner], "place": place})
 

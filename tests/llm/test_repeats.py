@@ -69,6 +69,14 @@ def test_frequent_seeds_are_split_without_loss(spark):
     assert masks([found[i] for i, _ in rows], parts) == covered(parts, 11)
 
 
+def test_repeats_far_into_a_long_text(spark):
+    rng = np.random.default_rng(3)
+    long, passage = (rng.integers(97, 123, n, dtype=np.uint8).tobytes().decode() for n in (passages.CHUNK_UNITS * 17, 500))
+    docs = spark.createDataFrame([(0, long + passage), (1, passage + "!")], "doc_id long, text string")
+    kept = {r["doc_id"]: bytes(r["kept"]).decode() for r in remove_repeated_bytes(docs).collect()}
+    assert kept[1] == "!" and kept[0] == long
+
+
 @pytest.mark.parametrize("alphabet", [b"a", b"ab", b"abcdefgh"])
 def test_matchers_on_random_strings(alphabet):
     rng = random.Random(len(alphabet))
