@@ -17,7 +17,9 @@ seeds at the same place, so
 4. spans travel back to all documents that hold the piece.
 
 A seed with very many different surroundings would overfill its shard; its
-pieces are cut into slices, spread by what all windows of a slice contain.
+pieces are cut into slices, spread by what all windows of a slice contain (their
+core). Where one core has too many different slices, as at the edges of a passage
+that many texts share, no shard takes them: their windows are counted one by one by hash.
 """
 
 from __future__ import annotations
@@ -105,23 +107,26 @@ def sliding_min(a: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(a[: len(a) - (width - k)], a[width - k :]) if width > k else a
 
 
+def content_hashes(codes: np.ndarray) -> Callable[[np.ndarray | slice, np.ndarray | slice], np.ndarray]:
+    """A function of (begin, end) that hashes the units between, wherever they stand."""
+    n = len(codes)
+    power, inverse = powers(n + 1)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(codes * power[:n], out=sums[1:])
+    return lambda a, b: mix((sums[b] - sums[a]) * inverse[a])
+
+
 def cut(codes: np.ndarray, lengths: np.ndarray, width: int, seed: int) -> dict[str, np.ndarray]:
     """The pieces of some texts whose unit codes follow each other.
 
     ``text`` is the position of the piece's text in ``lengths``, ``start`` its first
-    unit there, ``windows`` how many windows it holds, ``anchor`` where in it the seed stands.
+    unit there and ``begin`` the same among all codes, ``windows`` how many windows it holds, ``anchor`` where in it the seed stands.
     """
     n = len(codes)
     if n < width:
-        return {k: np.zeros(0, np.int64) for k in ("text", "start", "windows", "anchor", "seed", "body")}
-    power, inverse = powers(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(codes * power[:n], out=sums[1:])
-
-    def content(a, b):
-        return mix((sums[b] - sums[a]) * inverse[a])
-
-    grams = mix((sums[seed:] - sums[: n - seed + 1]) * inverse[: n - seed + 1])
+        return {k: np.zeros(0, np.int64) for k in ("text", "start", "begin", "windows", "anchor", "seed", "body")}
+    content = content_hashes(codes)
+    grams = content(slice(0, n - seed + 1), slice(seed, n + 1))
     low = U((1 << PLACE_BITS) - 1)
     place = np.arange(len(grams), dtype=np.uint64)
     anchors = (sliding_min((grams & ~low) | place, width - seed + 1) & low).astype(np.int64)
@@ -137,6 +142,7 @@ def cut(codes: np.ndarray, lengths: np.ndarray, width: int, seed: int) -> dict[s
     return {
         "text": owner[begin],
         "start": begin - offsets[owner[begin]],
+        "begin": begin,
         "windows": windows,
         "anchor": anchors[first] - begin,
         "seed": grams[anchors[first]].view(np.int64),
@@ -168,16 +174,19 @@ def _columns(runs: list[tuple]) -> tuple[np.ndarray, np.ndarray, list]:
     return np.array(at), np.array(first), list(parts)
 
 
-def slices(anchor: int, windows: int, width: int, seed: int) -> Iterator[tuple[int, int, slice]]:
-    """A piece's windows in runs (first, last) whose seed stands at about the same place, with their common core.
+def slices(codes: np.ndarray, found: dict[str, np.ndarray], width: int, seed: int) -> tuple[np.ndarray, ...]:
+    """The pieces' windows in runs whose seed stands at about the same place: piece, first and last window, core.
 
-    Equal windows fall in the same run and have equal cores, so the core's content can deal them out.
+    Equal windows fall in the same run and have equal cores (a hash of what all of a run's
+    windows contain), so the core can deal them out.
     """
+    content = content_hashes(codes)
     step = max(1, (width - seed + 1) // SLICES)
-    for last in range(anchor, anchor - (width - seed) - 1, -step):
-        low, high = max(0, last - step + 1), min(windows - 1, last)
-        if low <= high:
-            yield low, high, slice(last, last - step + 1 + width)
+    last = found["anchor"][:, None] - np.arange(0, width - seed + 1, step)
+    low, high = np.maximum(0, last - step + 1), np.minimum(found["windows"][:, None] - 1, last)
+    piece, run = np.nonzero(low <= high)
+    begin = found["begin"][piece] + last[piece, run]
+    return piece, low[piece, run], high[piece, run], content(begin, begin - step + 1 + width).view(np.int64)
 
 
 def merge_spans(spans: np.ndarray) -> np.ndarray:
@@ -191,6 +200,10 @@ def merge_spans(spans: np.ndarray) -> np.ndarray:
     return np.c_[spans[first, 0], reach[last]]
 
 
+def _values(column: DataFrame) -> np.ndarray:
+    return np.array([r[0] for r in column.collect()], dtype=np.int64)
+
+
 def with_repeated_spans(
     docs: DataFrame,
     text: str,
@@ -215,22 +228,23 @@ def with_repeated_spans(
     rest = [F.to_json(F.struct(*[c for n, c in zip(docs.columns, columns) if n != text]))] if len(columns) > 1 else []
     keyed = docs.select(*columns, F.xxhash64(value, *rest).alias(k1), F.shiftright(F.xxhash64(*rest, value, F.lit(1)), START_BITS + WINDOW_BITS).alias(k2))
 
-    def cuts(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray]]]:
+    def cuts(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]]:
         for at, first, parts in chunks([unit.split(t) for t in batch[text]], width):
-            found = cut(unit.codes(parts), np.array([len(p) for p in parts]), width, seed)
+            codes = unit.codes(parts)
+            found = cut(codes, np.array([len(p) for p in parts]), width, seed)
             found["start"] = found["start"] + first[found["text"]]
-            yield at[found["text"]], found
+            yield at[found["text"]], codes, found
 
     def seed_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, found in cuts(batch):
+            for _, _, found in cuts(batch):
                 seeds, counts = np.unique(found["seed"], return_counts=True)
                 yield pd.DataFrame({"seed": seeds, "n": counts})
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             one, two = batch[k1].to_numpy(), batch[k2].to_numpy()
-            for owner, found in cuts(batch):
+            for owner, _, found in cuts(batch):
                 place = two[owner] << (START_BITS + WINDOW_BITS) | found["start"] << WINDOW_BITS | found["windows"]
                 yield pd.DataFrame({"seed": found["seed"], "body": found["body"], "k1": one[owner], "place": place})
 
@@ -242,7 +256,40 @@ def with_repeated_spans(
     shards = 1 + shared.count() // shard_pieces
     start = F.shiftright("place", WINDOW_BITS).bitwiseAND((1 << START_BITS) - 1).cast("int")
     kinds = shared.groupBy("seed", "body").agg(F.count("*").alias("copies"), F.min(F.struct("k1", "place")).alias("at"))
-    frequent = kinds.groupBy("seed").count().filter(F.col("count") > shard_pieces // 4).select("seed", F.lit(True).alias("frequent"))
+    frequent = written(kinds.groupBy("seed").count().filter(F.col("count") > shard_pieces // 4).select("seed", F.lit(True).alias("frequent")))
+    often = _values(frequent.select("seed"))  # a small part of 1 / shard_pieces of all pieces
+
+    def frequent_slices(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray], tuple[np.ndarray, ...]]]:
+        for _, codes, found in cuts(batch):
+            keep = np.isin(found["seed"], often)
+            found = {k: v[keep] for k, v in found.items()}
+            yield codes, found, slices(codes, found, width, seed)
+
+    def cores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, found, (piece, _, _, core) in frequent_slices(batch):
+                yield pd.DataFrame({"core": core, "body": found["body"][piece]}).drop_duplicates()
+
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for codes, found, (piece, low, high, core) in frequent_slices(batch):
+                keep = np.isin(core, crowded)
+                piece, low, n = piece[keep], low[keep], (high - low + 1)[keep]
+                piece, offset = np.repeat(piece, n), np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+                begin = found["begin"][piece] + offset
+                content = content_hashes(codes)(begin, begin + width).view(np.int64)
+                yield pd.DataFrame({"seed": found["seed"][piece], "body": found["body"][piece], "offset": offset, "content": content})
+
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            offsets = batch.pop("offsets")
+            batch["spans"] = [merge_spans(np.c_[o, o + width]).ravel().astype(np.int32) for o in offsets]
+            yield batch
+
+    crowded = np.zeros(0, np.int64)
+    if len(often):
+        kinds_of_core = texts.mapInPandas(cores, "core long, body long").distinct().groupBy("core").count()
+        crowded = _values(kinds_of_core.filter(F.col("count") > shard_pieces).select("core"))
     wanted = (
         kinds.join(frequent, "seed", "left")
         .select("at.*", "seed", "body", "copies", F.coalesce("frequent", F.lit(False)).alias("frequent"))
@@ -264,6 +311,7 @@ def with_repeated_spans(
     )
 
     def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counted = set(crowded.tolist())
         for batch in batches:
             rows: list[tuple] = []
             for value, asked in zip(batch[text], batch["wanted"]):
@@ -274,10 +322,11 @@ def with_repeated_spans(
                         rows.append((key % shards, key, body, 0, copies, content))
                         continue
                     part = parts[start : start + windows + width - 1]
-                    anchor = int(cut(unit.codes([part]), np.array([len(part)]), width, seed)["anchor"][0])
-                    for low, high, core in slices(anchor, windows, width, seed):
-                        code = int(pd.util.hash_array(np.array([unit.content(part[core])], dtype=object))[0])
-                        rows.append((code % shards, key, body, low, copies, unit.content(part[low : high + width])))
+                    codes = unit.codes([part])
+                    piece = cut(codes, np.array([len(part)]), width, seed)
+                    for low, high, core in zip(*(column.tolist() for column in slices(codes, piece, width, seed)[1:])):
+                        if core not in counted:
+                            rows.append((core % shards, key, body, low, copies, unit.content(part[low : high + width])))
                 if len(rows) >= 20_000:
                     yield pd.DataFrame(rows, columns=["shard", "seed", "body", "offset", "copies", "content"])
                     rows = []
@@ -305,6 +354,12 @@ def with_repeated_spans(
         .groupBy("shard")
         .applyInPandas(matched, "seed long, body long, spans array<int>")
     )
+    if len(crowded):
+        # Copies of a piece become one row before it is written; then Spark can split a frequent window's share of the join.
+        each = written(texts.mapInPandas(windows, "seed long, body long, offset int, content long").groupBy("seed", "body", "offset", "content").agg(F.count("*").alias("n")))
+        again = each.groupBy("seed", "content").agg(F.sum("n").alias("n")).filter("n > 1").select("seed", "content")
+        alone = each.join(written(again), ["seed", "content"], "left_semi").groupBy("seed", "body").agg(F.collect_list("offset").alias("offsets"))
+        repeated = repeated.unionByName(alone.mapInPandas(runs, "seed long, body long, spans array<int>"))
     hits = (
         shared.join(repeated, ["seed", "body"])
         .select(

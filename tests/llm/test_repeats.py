@@ -69,6 +69,19 @@ def test_frequent_seeds_are_split_without_loss(spark):
     assert masks([found[i] for i, _ in rows], parts) == covered(parts, 11)
 
 
+def test_shards_stay_small_however_many_texts_share_a_passage(spark):
+    def match(contents, copies, least):
+        assert len(contents) <= 200, len(contents)
+        return match_shard(contents, copies, least)
+
+    phrase = " ".join("p%d" % i for i in range(30))
+    rows = [(i, f"a{i} b{i} {phrase} c{i} d{i}") for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    spanned, spans = passages.with_repeated_spans(docs, "text", passages.Words(), 11, 6, 40, match)
+    found = [passages.merge_spans(np.array(r[spans]).reshape(-1, 2)).tolist() for r in spanned.collect()]
+    assert found == [[[2, 32]]] * len(rows)
+
+
 def test_repeats_far_into_a_long_text(spark):
     rng = np.random.default_rng(3)
     long, passage = (rng.integers(97, 123, n, dtype=np.uint8).tobytes().decode() for n in (passages.CHUNK_UNITS * 17, 500))
