@@ -9,6 +9,7 @@ from gasaudit.llm.decontamination import find_benchmark_items
 from gasaudit.llm.html_text import extract_text
 from gasaudit.llm.language_model import score_documents
 from gasaudit.llm.mixing import mix_sources
+from gasaudit.llm.near_copies import near_copies
 from gasaudit.llm.simhash import near_duplicates
 from gasaudit.llm.sketches import sketch_neighbours
 from gasaudit.llm.substring_dedup import remove_repeated_passages
@@ -85,6 +86,12 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of each document whose sets of 4-word shingles overlap by 80 %, and whether it is the one to keep."""
+    found = near_copies(table(spark, tables_dir, "documents"), words_per_shingle=4, percent=80)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark items whose 13-word windows occur in each document, and whether it counts as contaminated."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
