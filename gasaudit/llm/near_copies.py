@@ -31,6 +31,8 @@ SAMPLES, ROWS_PER_BAND, SKETCH_BITS = 128, 4, 512
 WORDS_AT_ONCE = 1 << 19
 #: Most sketches of one group, and most shingles of one cluster, that a task compares at once.
 SKETCHES_PER_BLOCK, SHINGLES_PER_BLOCK = 1 << 15, 1 << 20
+#: So many documents in clusters (about 50 MB) go to where the texts are; beyond it, texts and clusters are joined by a shuffle.
+BROADCAST_ROWS = 1_500_000
 #: Groups up to this size are compared all at once, larger ones by search.
 SMALL_GROUP = 8
 FACTORS = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64) * U(0x9E3779B97F4A7C15)) | U(1)
@@ -248,7 +250,8 @@ def near_copies(
     flipped = most_flipped(percent / 100)
     candidates = links_in_groups(banded.withColumn("weight", F.lit(1)), SKETCHES_PER_BLOCK, lambda task: link_sketches(task, flipped))
     clusters = written(connected_components(candidates).join(sets.select("node", "row", "weight"), "node"))
-    texts = rows.select(row_key.alias("row"), "text").join(clusters, "row")
+    few = clusters.count() <= BROADCAST_ROWS
+    texts = rows.select(row_key.alias("row"), "text").join(F.broadcast(clusters) if few else clusters, "row")
     texts = texts.groupBy(F.col("root").alias("group"), "node", "weight").agg(F.first("text").alias("text"))
     confirmed = links_in_groups(written(texts), SHINGLES_PER_BLOCK, lambda task: link_sets(task, words_per_shingle, percent))
     rooted = sets.select("node", "first_id").join(connected_components(confirmed), "node", "left")
