@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gasaudit.operators import capacity as cap
 from gasaudit.operators import lines as line_ops
 from gasaudit.operators import periods
-from gasaudit.plans import findings
+from gasaudit.plans import amounts, catalog, findings, report
 from gasaudit.plans.audit import InvoiceAudit
 from gasaudit.plans.sink import read_result, results_root, run_invoice_audit, save_check, save_lines
 from gasaudit.plans.storage import dataset_key, durable_root
@@ -496,6 +496,21 @@ def audit_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return findings.audit_findings(audit(spark, tables_dir))
 
 
+def audit_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money billed, supported by own records and not comparable, per invoice and check."""
+    return amounts.audit_amounts(audit(spark, tables_dir))
+
+
+def capacity_evidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All deals behind each invoice's capacity check in reading order."""
+    return report.capacity_evidence(audit(spark, tables_dir))
+
+
+def saved_result_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The results of all checks saved as named tables, with what each got per check month."""
+    return catalog.save_named_tables(audit(spark, tables_dir))
+
+
 def audit_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One status per invoice and check."""
     return audit(spark, tables_dir).audit_status

@@ -376,31 +376,35 @@ def seasonal_position(positions: DataFrame) -> DataFrame:
     )
 
 
-def attach_premium(tariffs: DataFrame, auctions: DataFrame) -> DataFrame:
-    """Auction premiums of the same invoice, month and direction that share an auction id with a group."""
+def _premium_groups(tariffs: DataFrame, auctions: DataFrame) -> tuple[DataFrame, DataFrame, F.Column]:
+    """Tariff groups, auction premiums, and when they belong together: same invoice, month, direction and an auction id."""
     g = tariffs.withColumn("gkey", group_key()).withColumn(
         "ids", F.array_distinct(F.regexp_extract_all("contracts", F.lit(AUCTION_ID), 1))
     )
     a = auctions.select(
-        "invoice_file", F.col("billing_month").alias("a_month"), F.col("direction").alias("a_dir"), "auction_eur", "auction_ids"
-    )
-    cond = (
-        (g["invoice_file"] == a["invoice_file"])
-        & (g["billing_month"] == a["a_month"])
-        & (g["direction"] == a["a_dir"])
-        & F.arrays_overlap(g["ids"], a["auction_ids"])
-    )
-    sums = (
-        g.join(a, cond)
-        .groupBy(g["invoice_file"], g["gkey"])
-        .agg(F.sum("auction_eur").alias("premium_eur"))
+        F.col("invoice_file").alias("a_file"), F.col("billing_month").alias("a_month"), F.col("direction").alias("a_dir"),
+        "auction_eur", "auction_ids",
     )
+    same = (g["invoice_file"] == a["a_file"]) & (g["billing_month"] == a["a_month"]) & (g["direction"] == a["a_dir"])
+    return g, a, same & F.arrays_overlap(g["ids"], a["auction_ids"])
+
+
+def attach_premium(tariffs: DataFrame, auctions: DataFrame) -> DataFrame:
+    """Auction premiums of the same invoice, month and direction that share an auction id with a group."""
+    g, a, belong = _premium_groups(tariffs, auctions)
+    sums = g.join(a, belong).groupBy("invoice_file", "gkey").agg(F.sum("auction_eur").alias("premium_eur"))
     return (
         g.join(sums, ["invoice_file", "gkey"], "left")
         .select("invoice_file", *GROUP_KEYS, F.coalesce("premium_eur", F.lit(0.0)).alias("premium_eur"))
     )
 
 
+def unattached_premiums(tariffs: DataFrame, auctions: DataFrame) -> DataFrame:
+    """Auction premiums (``invoice_file``, ``auction_eur``) that belong to no tariff group."""
+    g, a, belong = _premium_groups(tariffs, auctions)
+    return a.join(g, belong, "left_anti").select(F.col("a_file").alias("invoice_file"), "auction_eur")
+
+
 RESULT_COLUMNS = (
     "invoice_file", "billing_month", "direction", "location", "service_rate_type", "capacity_type", "line_type",
     "detail", "invoice_kwh_h", "book_kwh_h", "invoice_eur", "own_eur", "gap_eur", "invoice_price", "book_price",
@@ -513,15 +517,15 @@ def capacity_flags(results: DataFrame, cfg: AuditConfig) -> DataFrame:
     rate = F.col("service_rate_type")
     issues = F.array(
         issue(tariff & book_c.isNull(), rate, inv_c, null_d, null_d, null_d, F.lit("kWh/h"),
-              F.concat(F.lit("NO BOOK MATCH "), t)),
+              F.concat(F.lit("NO BOOK MATCH ["), t, F.lit("]"))),
         issue(tariff & book_c.isNotNull() & (book_c != inv_c) & (F.abs(cap_pct) > tol), rate, inv_c, book_c, cap_gap,
-              cap_pct, F.lit("kWh/h"), F.concat(F.lit("capacity rate mismatch "), t)),
+              cap_pct, F.lit("kWh/h"), F.concat(F.lit("capacity rate mismatch ["), t, F.lit("]"))),
         issue(tariff & book_c.isNotNull() & (F.abs(F.col("price_gap_pct")) > tol), rate, F.col("invoice_price"),
               F.col("book_price"), F.col("price_gap"), F.col("price_gap_pct"), F.col("price_unit"),
-              F.concat(F.lit("price mismatch "), t)),
+              F.concat(F.lit("price mismatch ["), t, F.lit("]"))),
         issue(~tariff & F.col("gap_eur").isNotNull() & (F.col("invoice_eur") != 0) & (F.abs(prem_pct) > tol),
               F.lit("AuctionPremium"), F.col("invoice_eur"), F.col("own_eur"), F.col("gap_eur"), prem_pct,
-              F.lit("EUR"), F.concat(F.lit("auction premium EUR mismatch "), t)),
+              F.lit("EUR"), F.concat(F.lit("auction premium EUR mismatch ["), t, F.lit("]"))),
     )
     return results.select(
         "invoice_file", "capacity_type", F.col("billing_month").alias("gas_day"), "direction", "location",
@@ -576,7 +580,7 @@ def unbilled_routes(
         null_d.alias("gap"),
         null_d.alias("gap_pct"),
         F.lit("kWh/h").alias("unit"),
-        F.concat(F.lit("BOOK ONLY "), F.col("capacity_type"), F.lit(" (not invoiced)")).alias("note"),
+        F.concat(F.lit("BOOK ONLY ["), F.col("capacity_type"), F.lit("] (not invoiced)")).alias("note"),
     )
 
 
@@ -608,20 +612,24 @@ INVOICE_BOUNDS = ("invoice_file", "scope", "scan_start", "window_start", "window
 def per_invoice(scoped_frame: DataFrame, scoped: DataFrame, salt_by: tuple[str, ...] = (), rows_per_part: int = 50_000) -> DataFrame:
     """A per-scope frame's rows from each invoice's scan start on, with the invoice's seasonal days.
 
-    Invoices of one month share a scope, so ``scope`` is a hot join
-    key. With ``salt_by`` each scope's rows are spread over parts of about
-    ``rows_per_part`` by a hash of their own columns (deterministic, so a
-    recomputed task gives the same rows) and its invoices are copied to every
-    part; a scope then runs in as many tasks as its size asks for.
+    Invoices of one month share a scope, so ``scope`` is a hot join key. With ``salt_by`` a
+    scope runs in as many tasks as its size asks for (see ``spread_join``).
     """
     invoices = scoped.select(*INVOICE_BOUNDS)
-    scanned = F.col("start_date") >= F.col("scan_start")
-    if not salt_by:
-        return invoices.join(scoped_frame, "scope").filter(scanned).drop("scope")
-    parts = scoped_frame.groupBy("scope").agg((F.floor(F.count("*") / rows_per_part) + 1).alias("_parts"))
-    salted = scoped_frame.join(parts, "scope").withColumn("_salt", F.pmod(F.xxhash64(*salt_by), "_parts")).drop("_parts")
-    copies = invoices.join(parts, "scope").withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
-    return copies.drop("_parts").join(salted, ["scope", "_salt"]).filter(scanned).drop("scope", "_salt")
+    joined = spread_join(invoices, scoped_frame, ["scope"], salt_by, rows_per_part) if salt_by else invoices.join(scoped_frame, "scope")
+    return joined.filter(F.col("start_date") >= F.col("scan_start")).drop("scope")
+
+
+def spread_join(few: DataFrame, many: DataFrame, keys: list[str], salt_by: tuple[str, ...], rows_per_part: int = 50_000) -> DataFrame:
+    """Inner join on keys that may hold a large share of ``many``.
+
+    Rows of ``many`` with equal keys are spread over parts of about ``rows_per_part`` by a hash of their own
+    columns (deterministic, so a recomputed task gives the same rows); rows of ``few`` are copied to every part.
+    """
+    parts = many.groupBy(*keys).agg((F.floor(F.count("*") / rows_per_part) + 1).alias("_parts"))
+    salted = many.join(parts, keys).withColumn("_salt", F.pmod(F.xxhash64(*salt_by), "_parts")).drop("_parts")
+    copies = few.join(parts, keys).withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_parts") - 1)))
+    return copies.drop("_parts").join(salted, [*keys, "_salt"]).drop("_salt")
 
 
 def deal_counts(top: DataFrame, scoped: DataFrame) -> DataFrame:
@@ -672,17 +680,22 @@ def seasonal_deal_sample(top: DataFrame, scoped: DataFrame, k: int = 20) -> Data
     )
 
 
-def route_deals(tariffs: DataFrame, scoped: DataFrame, routes: DataFrame, top: DataFrame) -> DataFrame:
-    """Each invoiced group matched through its route to the deal rows of the right pool, month and type."""
+def route_deals(
+    tariffs: DataFrame, scoped: DataFrame, routes: DataFrame, top: DataFrame, rows_per_part: int = 50_000
+) -> DataFrame:
+    """Each invoiced group matched through its route to the deal rows of the right pool, month and type.
+
+    One location and month may hold most deal rows, so they are spread over parts of ``rows_per_part``.
+    """
     g = tariffs.join(scoped.select(*INVOICE_BOUNDS), "invoice_file").withColumn("pool", _pool_of_rate())
     r = route_locations(routes)
     t = top.select(
         "scope", "pool", "location_name", "billing_month", F.col("service_type").alias("capacity_type"),
         "deal_number", "start_date", "capacity_kwh_h", "annual_price", "volume_kwh", "book_eur",
     )
+    keys = ["scope", "pool", "location_name", "billing_month", "capacity_type"]
     return (
-        g.join(r, ["direction", "location"])
-        .join(t, ["scope", "pool", "location_name", "billing_month", "capacity_type"])
+        spread_join(g.join(r, ["direction", "location"]), t, keys, ("deal_number", "start_date"), rows_per_part)
         .filter(invoice_pool().isNotNull())
         .select(
             "invoice_file", *GROUP_KEYS, "deal_number", "start_date", "location_name", "capacity_kwh_h",

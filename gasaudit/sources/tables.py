@@ -10,6 +10,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gasaudit.sources.folder import load_invoice_folder
+
 # Columns the audit reads from each input table.
 TABLE_COLUMNS: dict[str, tuple[str, ...]] = {
     "invoice_files": ("file_path", "folder", "file_name", "modified_at", "content"),
@@ -36,11 +38,15 @@ TABLE_COLUMNS: dict[str, tuple[str, ...]] = {
 
 
 class Tables:
-    """The audit's input tables under ``root``, one ``<name>.parquet`` each."""
+    """The audit's input tables under ``root``, one ``<name>.parquet`` each.
+
+    With ``invoice_folder``, the documents come from the XML files below that folder instead of a table.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, invoice_folder: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.invoice_folder = invoice_folder
 
     def read(self, name: str) -> DataFrame:
         df = self.spark.read.parquet(f"{self.root}/{name}.parquet")
@@ -48,6 +54,8 @@ class Tables:
 
     @cached_property
     def invoice_files(self) -> DataFrame:
+        if self.invoice_folder:
+            return load_invoice_folder(self.spark, self.invoice_folder)
         return self.read("invoice_files")
 
     @cached_property

@@ -74,7 +74,7 @@ def test_book_location_serving_two_routes_is_reported_unbilled(spark):
     run = longterm_run(spark, 0.001)
     rows = run.unbilled_routes.collect()
     assert [(r.direction, r.location, r.capacity_type, r.type, r.note) for r in rows] == [
-        ("Entry", "BORDER_U", "Firm", "LongTerm", "BOOK ONLY Firm (not invoiced)")
+        ("Entry", "BORDER_U", "Firm", "LongTerm", "BOOK ONLY [Firm] (not invoiced)")
     ]
     assert rows[0].book_value == pytest.approx(1000.0) and rows[0].gas_day == dt.date(2024, 1, 1)
     issues = run.capacity_issues.collect()
@@ -89,7 +89,7 @@ def test_premium_reprices_tariff_and_flags_premium_gap(spark):
     assert (prem.invoice_eur, prem.own_eur, prem.gap_eur) == (300.0, 372.0, 72.0)
     flags = [r for r in run.capacity_flags.collect() if r.type == "AuctionPremium"]
     assert len(flags) == 1
-    assert flags[0].note == "auction premium EUR mismatch Firm" and flags[0].gap_pct == 24.0
+    assert flags[0].note == "auction premium EUR mismatch [Firm]" and flags[0].gap_pct == 24.0
     (ap,) = run.attach_premium.collect()
     assert ap.premium_eur == 300.0
 
@@ -115,7 +115,7 @@ def test_seasonal_group_capacity_flag_without_price_flag(spark):
     assert (row.invoice_kwh_h, row.book_kwh_h, row.own_eur) == (500.0, 510.0, 24.48)
     assert row.invoice_price == pytest.approx(0.001) and row.price_gap_pct == 0.0
     flags = run.capacity_flags.collect()
-    assert [(f.note, f.gap, f.gap_pct) for f in flags] == [("capacity rate mismatch Firm", 10.0, 2.0)]
+    assert [(f.note, f.gap, f.gap_pct) for f in flags] == [("capacity rate mismatch [Firm]", 10.0, 2.0)]
     assert {r.pool for r in run.split_deals.collect()} == {"seasonal"}
 
 

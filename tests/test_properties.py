@@ -66,11 +66,19 @@ def test_salted_invoice_expansion_equals_the_plain_join(batch):
     from gasaudit.operators.capacity import per_invoice
 
     plain = per_invoice(batch.scope_top, batch.scoped_invoices)
-    salted = per_invoice(batch.scope_top, batch.scoped_invoices, salt_by=("deal_number", "start_date"), buckets=7)
+    salted = per_invoice(batch.scope_top, batch.scoped_invoices, salt_by=("deal_number", "start_date"), rows_per_part=3)
     everything = {r.invoice_file for r in batch.scoped_invoices.select("invoice_file").collect()}
     assert _rows(salted.select(*plain.columns), everything) == _rows(plain, everything)
 
 
+def test_route_deals_do_not_depend_on_how_a_location_is_split(batch):
+    from gasaudit.operators.capacity import route_deals
+
+    split = route_deals(batch.tariff_summary, batch.scoped_invoices, batch.tables.routes, batch.scope_top, rows_per_part=2)
+    everything = {r.invoice_file for r in batch.scoped_invoices.select("invoice_file").collect()}
+    assert _rows(split, everything) == _rows(batch.route_deals, everything)
+
+
 def test_one_daily_pass_over_dispatch_equals_the_hourly_rows(spark, data_dir):
     from gasaudit.operators import cash, fee, settlement
     from gasaudit.sources import own
