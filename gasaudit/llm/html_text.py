@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -25,7 +26,7 @@ from gasaudit.llm.url_filters import url_host
 
 #: Elements without article text.
 NEVER_TEXT = frozenset(
-    "head script style template noscript nav footer aside form button select textarea input iframe object svg canvas "
+    "head script style template noscript nav footer aside button select textarea input iframe object svg canvas "
     "audio video menu dialog".split()
 )
 #: Words in a class, id or role that mark menus, adverts, notices, sidebars and reader comments.
@@ -35,6 +36,12 @@ SIDE_PARTS = re.compile(
     r"complementary|contentinfo|search)(?:$|[\s_-])",
     re.I,
 )
+#: Those that mark reader comments, which may be longer than the article.
+COMMENT_PARTS = re.compile(r"(?:^|[\s_-])(?:comments?|respond|disqus)(?:$|[\s_-])", re.I)
+#: Those that also name subjects; inside an article they only mark boxes made of links.
+SUBJECT_PARTS = re.compile(r"(?:^|[\s_-])(?:related|search|side|social|share|menu|consent)(?:$|[\s_-])", re.I)
+#: An element that holds so much of a page's text is not beside the article, whatever its class.
+MOST_PART = 0.8
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table tr td th thead tbody tfoot caption "
@@ -68,10 +75,12 @@ class Element:
     tag: str
     first: int
     dropped: bool
-    state: object
     parent: int
+    side: str | None = None
     last: int = 0
+    links: int = 0
     digest: int = 0
+    parts: list[int] = field(default_factory=list)
 
 
 class Page(HTMLParser):
@@ -83,58 +92,116 @@ class Page(HTMLParser):
         self.elements: list[Element] = []
         self._open: list[int] = []
         self._text: list[str] = []
+        self._in_link = False
         self._push("", False)
         self.feed(UNFINISHED.sub("", html or ""))
         self.close()
         self._end_block()
         while self._open:
             self._pop()
+        if any(e.side is not None for e in self.elements):
+            self._drop_sides()
+        self._digest()
 
     def _end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self._text)).strip()
         self._text.clear()
         if text:
+            self.elements[self._open[-1]].parts.append(-1 - len(self.blocks))
             self.blocks.append(text)
-            self.elements[self._open[-1]].state.update(text.encode("utf-8", "surrogatepass") + b"\n")
 
-    def _push(self, tag: str, dropped: bool) -> None:
+    def _push(self, tag: str, dropped: bool, side: str | None = None) -> None:
         parent = self._open[-1] if self._open else -1
+        if self._open:
+            self.elements[parent].parts.append(len(self.elements))
         self._open.append(len(self.elements))
-        self.elements.append(Element(tag, len(self.blocks), dropped, xxhash.xxh64(tag), parent))
+        self.elements.append(Element(tag, len(self.blocks), dropped, parent, side))
 
     def _pop(self) -> None:
         element = self.elements[self._open.pop()]
         element.last = len(self.blocks)
-        element.digest = element.state.intdigest() - (1 << 63)
-        element.state = None
         if self._open:
-            self.elements[self._open[-1]].state.update(element.digest.to_bytes(8, "big", signed=True))
+            self.elements[self._open[-1]].links += element.links
+
+    def _drop_sides(self) -> None:
+        """Drop what forms and telling classes mark, unless it holds the article."""
+        elements = self.elements
+        sizes = [0, *accumulate(map(len, self.blocks))]
+        commented = [False] * len(self.blocks)
+        for e in elements:
+            if e.side and COMMENT_PARTS.search(e.side):
+                commented[e.first : e.last] = [True] * (e.last - e.first)
+        article_size = sum(len(b) for b, c in zip(self.blocks, commented) if not c)
+        # An element's descendants follow it, up to the place in ``ends``.
+        ends = list(range(1, len(elements) + 1))
+        for i in range(len(elements) - 1, 0, -1):
+            ends[elements[i].parent] = max(ends[elements[i].parent], ends[i])
+        whole = [e.tag in ("article", "main") and not e.dropped and e.last > e.first and not commented[e.first] for e in elements]
+        wholes, mains = [0, *accumulate(whole)], [0, *accumulate(w and e.tag == "main" for w, e in zip(whole, elements))]
+        inside = [False] * len(elements)
+        for i, e in enumerate(elements[1:], 1):
+            in_article = inside[e.parent]
+            inside[i] = in_article or e.tag in ("article", "main")
+            e.dropped = e.dropped or elements[e.parent].dropped
+            if e.side is None or e.dropped:
+                continue
+            size = sizes[e.last] - sizes[e.first]
+            holds_article = mains[ends[i]] > mains[i] or (
+                not COMMENT_PARTS.search(e.side) and size >= MOST_PART * article_size and wholes[ends[i]] - wholes[i] == wholes[-1]
+            )
+            # A section on related work or social policy is part of the article; a list of links isn't.
+            subject = in_article and e.side and not SIDE_PARTS.search(SUBJECT_PARTS.sub(" x ", e.side)) and 2 * e.links < size
+            e.dropped = not (holds_article or subject)
+        live = [True] * len(self.blocks)
+        for e in self.elements:
+            if e.dropped:
+                live[e.first : e.last] = [False] * (e.last - e.first)
+        place = [0, *accumulate(live)]
+        for e in self.elements:
+            e.first, e.last = place[e.first], place[e.last]
+            e.parts = [p if p >= 0 else -1 - place[-1 - p] for p in e.parts if p >= 0 or live[-1 - p]]
+        self.blocks = [b for b, keep in zip(self.blocks, live) if keep]
+
+    def _digest(self) -> None:
+        """Digests of all subtrees, inner ones first; dropped text doesn't count."""
+        for e in reversed(self.elements):
+            state = xxhash.xxh64(e.tag)
+            for part in e.parts:
+                if part < 0:
+                    state.update(self.blocks[-1 - part].encode("utf-8", "surrogatepass") + b"\n")
+                else:
+                    state.update(self.elements[part].digest.to_bytes(8, "big", signed=True))
+            e.digest = state.intdigest() - (1 << 63)
 
     def _dropped(self) -> bool:
         return self.elements[self._open[-1]].dropped
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "a":
+            self._in_link = True
+        never = tag in NEVER_TEXT or (tag == "header" and not any(self.elements[i].tag in ("article", "main") for i in self._open))
+        side = None
         # The class of a whole part tells of its surroundings ("right-sidebar", "no-comments"), not of its text.
-        side = tag in NEVER_TEXT or (
-            tag not in WHOLE_PARTS and any(k in ("class", "id", "role") and v and SIDE_PARTS.search(v) for k, v in attrs)
-        )
-        if tag == "header" and not any(self.elements[i].tag in ("article", "main") for i in self._open):
-            side = True
+        if not never and tag not in WHOLE_PARTS:
+            telling = [v for k, v in attrs if k in ("class", "id", "role") and v and SIDE_PARTS.search(v)]
+            side = " ".join(telling) if telling or tag == "form" else None
         if tag in VOID:
             if tag == "br":
                 self._text.append(" ")
             elif tag == "hr":
                 self._end_block()
             return
-        if tag not in BLOCKS and not side:
+        if tag not in BLOCKS and not never and side is None:
             return
         self._end_block()
         ends = ENDS.get(tag, {"p"} if tag in BLOCKS else set())
         while self.elements[self._open[-1]].tag in ends:
             self._pop()
-        self._push(tag, side or self._dropped())
+        self._push(tag, never or self._dropped(), side)
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "a":
+            self._in_link = False
         if any(self.elements[i].tag == tag for i in self._open[1:]):
             self._end_block()
             while self.elements[self._open[-1]].tag != tag:
@@ -144,6 +211,8 @@ class Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._dropped():
             self._text.append(data)
+            if self._in_link:
+                self.elements[self._open[-1]].links += len(data)
 
     def subtrees(self) -> dict[int, tuple[int, bool]]:
         """Digest of every element that has text, with its parent's and whether it may recur by chance."""

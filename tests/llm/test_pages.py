@@ -36,6 +36,27 @@ def test_story_beside_marked_teasers_stays():
     assert Page(f"<main><p>Date</p><article><p>{story}</p></article></main>").text(set()) == story.strip()
 
 
+def test_an_element_that_holds_the_article_stays_whatever_its_class():
+    story = "A long story. " * 20
+    links, cards = "<a href='/x'>Another story</a>", "<article>Card</article>"
+    for page in (
+        f'<div class="content-sidebar-wrap"><main><article><p>{story}</p></article></main><div class="sidebar">{cards}</div></div>',
+        f"<form action='/'><div><p>{story}</p></div><p class='cookie-notice'>We use cookies.</p></form>",
+        f'<div class="has-sidebar"><p>{story}</p></div><div id="comments"><article>{story * 3}</article></div>',
+        f'<main><p>{story}</p><form>Your name</form><div class="comments"><p>{story * 3}</p></div></main>',
+        f'<p>{story}</p><div class="sidebar">{cards}</div>',
+        f'<article><p>{story}</p><div class="related-posts">{links * 3}</div><div class="related ads"><p>Buy this</p></div></article>',
+    ):
+        assert Page(page).text(set()) == story.strip(), page
+    page = f'<article><p>{story}</p><div class="related-work"><h2>Related work</h2><p>Others wrote, as {links} says.</p></div></article>'
+    assert Page(page).text(set()) == f"{story.strip()}\nRelated work\nOthers wrote, as Another story says."
+
+
+def test_an_empty_table_of_pages(spark):
+    assert extract_text(spark.createDataFrame([], "url string, html string")).count() == 0
+    assert judge_urls(spark.createDataFrame([], "url string"), [("block", "a.org", "/")]).count() == 0
+
+
 @pytest.mark.parametrize("host_digests", [1000, 0])
 def test_templates_of_small_and_large_hosts(spark, monkeypatch, host_digests):
     monkeypatch.setattr(html_text, "HOST_DIGESTS", host_digests)
