@@ -11,7 +11,6 @@ from gasaudit.llm.language_model import score_documents
 from gasaudit.llm.mixing import mix_sources
 from gasaudit.llm.near_copies import near_copies
 from gasaudit.llm.simhash import near_duplicates
-from gasaudit.llm.sketches import sketch_neighbours
 from gasaudit.llm.substring_dedup import remove_repeated_passages
 from gasaudit.llm.suffix_dedup import remove_repeated_bytes
 from gasaudit.llm.tables import crc_remainder
@@ -60,19 +59,6 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def document_sketches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sketch fingerprints of each document and an edited version, and how alike they and the next document are."""
-    return sketch_neighbours(table(spark, tables_dir, "documents")).select(
-        "doc_id",
-        "n_chars",
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        "fingerprint",
-        "edited_fingerprint",
-        "near_edited",
-        "near_next",
-    )
-
-
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The allow or block rule that fits each page's url best, and the verdict."""
     pages = table(spark, tables_dir, "pages").select("page_id", "url")

@@ -4,11 +4,12 @@ Every document of a source has the same expected number of copies: the
 source's target over its size. Laid end to end, these expectations form a line;
 after one random shift a document is emitted once for each whole number that
 its stretch crosses. The total is then exact to one copy, and because documents
-lie in order of their size, the number of words comes close to the target as well.
+lie in order of their size, the number of words comes close to the target as well. In a
+small source one long document can still miss it, so of some random shifts, with slightly more or fewer copies
+for all, the one counts whose words come nearest.
 
-The running sum never needs a source in one place: documents of equal size are
-counted in blocks, the blocks' sums are added up, and each document only adds
-its rank inside its block.
+The running sum never needs a source in one place. Sizes are added up per source, blocks of
+documents of equal size per size, and each document only adds its rank inside its block.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ WORD = "[^\\x20\\x09-\\x0D]++"
 SCALE_BITS = 20
 SCALE = 1 << SCALE_BITS
 ROWS_PER_BLOCK = 500_000
+#: Tried for each source: how many copies to expect, as a part of the plain expectation, each with its own random shift.
+LEVELS = [1 + (i % 16 - 8) / 40 for i in range(64)]
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most: int = 3) -> DataFrame:
@@ -44,8 +47,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = (5, 2, 1), most:
         .withColumn("cut", F.coalesce(F.sum(full).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
         .withColumn("open", F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing)))
         .withColumn("level", (F.col("total") - F.col("cut")) / F.col("open"))
+        .withColumn("place", F.row_number().over(order))
         # The first source, by how soon it is full, that stays below its limit sets the level for all later ones.
-        .withColumn("level", F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("full_at", "level"))).over(everything))
+        .withColumn("level", F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("place", "level"))).over(everything))
     )
     target = F.least(full.cast("double"), F.coalesce(F.col("level.level") * F.col("weight"), full.cast("double")))
     return levels.select("source", "source_size", target.alias("target"))
@@ -88,17 +92,31 @@ def mix_sources(
         F.col("target").alias("wanted"),
         share.alias("share"),
     )
-    before = Window.partitionBy("key").orderBy("size", "block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (Window.unboundedPreceding, -1)
+    lines = counts.groupBy("key", "size").agg(F.sum("docs").alias("docs")).join(targets, "key")
+    shorter = F.sum("docs").over(Window.partitionBy("key").orderBy("size").rowsBetween(*earlier))
+    lines = lines.withColumn("shorter", F.coalesce(shorter, F.lit(0)))
+
+    def crossed(begin: Column, length: Column) -> Column:
+        return F.shiftright(begin + length, SCALE_BITS) - F.shiftright(begin, SCALE_BITS)
+
+    def attempt(i: int, level: float) -> Column:
+        share = F.least(F.lit(most * SCALE), F.floor(F.col("share") * level))
+        shift = F.pmod(F.xxhash64(F.col("key"), F.lit(seed), F.lit(i)), F.lit(SCALE))
+        words = F.sum(F.col("size") * crossed(F.col("shorter") * share + shift, F.col("docs") * share))
+        return F.struct(F.abs(words - F.max("wanted")).alias("miss"), F.max(share).alias("share"), F.max(shift).alias("shift"))
+
+    attempts = F.array_min(F.array(*[attempt(i, level) for i, level in enumerate(LEVELS)]))
+    best = lines.groupBy("key").agg(attempts.alias("best")).select("key", "best.share", "best.shift")
+    blocks_before = F.sum("docs").over(Window.partitionBy("key", "size").orderBy("block").rowsBetween(*earlier))
     begins = (
-        counts.select("key", "size", "block", "docs")
-        .join(targets, "key")
-        .withColumn("begin", F.coalesce(F.sum(F.col("docs") * F.col("share")).over(before), F.lit(0)))
-        .drop("docs")
+        counts.select("key", "size", "block", F.coalesce(blocks_before, F.lit(0)).alias("docs_before"))
+        .join(lines.drop("docs", "share"), ["key", "size"])
+        .join(best, "key")
+        .withColumn("begin", F.col("shift") + (F.col("shorter") + F.col("docs_before")) * F.col("share"))
     )
     rank = F.row_number().over(Window.partitionBy(key, size, block).orderBy(order, same_row))
-    shift = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(SCALE))
-    begin: Column = F.col("begin") + shift + (rank - 1) * F.col("share")
-    crossed = F.shiftright(begin + F.col("share"), SCALE_BITS) - F.shiftright(begin, SCALE_BITS)
+    copied = crossed(F.col("begin") + (rank - 1) * F.col("share"), F.col("share"))
     return (
         sized.join(
             begins,
@@ -110,6 +128,6 @@ def mix_sources(
             sized[size],
             F.col("all_words").alias(source_size),
             F.col("wanted").alias(target),
-            crossed.cast("long").alias(copies),
+            copied.cast("long").alias(copies),
         )
     )

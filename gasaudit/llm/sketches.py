@@ -5,6 +5,9 @@ digests and of their check values. Subtracting two documents' tables cancels wha
 they share. A cell with one digest left gives it away; taking it out of its other
 cells uncovers more, until the differing paragraphs are known. If the tables are
 too small for the difference, larger ones are built and tried again.
+
+``fingerprint`` and ``likeness`` are column functions, so versions may come from anywhere: another
+column, a join, or yesterday's table.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gasaudit.llm.passages import mix
@@ -24,7 +27,6 @@ HASHES = 3
 #: A paragraph ends at a line break, at the end of a sentence, or after this many words without one.
 PARAGRAPH = re.compile(r"[^\n.!?]*[.!?\n]+|[^\n.!?]+")
 LONGEST_WORDS = 24
-DOCS_PER_RANGE = 2000
 
 
 def paragraphs(text: str) -> list[bytes]:
@@ -114,88 +116,36 @@ def differences(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarra
     return out
 
 
-def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], n: int) -> np.ndarray:
+def shared_parts(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray], n: int) -> np.ndarray:
     """Shared part of the paragraphs of both documents: 1 for equal, 0 for nothing in common."""
     total = np.bincount(a[1], minlength=n) + np.bincount(b[1], minlength=n)
     return np.where(total > 0, 1 - differences(a, b, n) / np.maximum(total, 1), 1.0)
 
 
-def fingerprints(found: tuple[np.ndarray, np.ndarray], n: int) -> list[str]:
+def sketch_texts(found: tuple[np.ndarray, np.ndarray], n: int) -> list[str]:
     tables = Tables(n, CELLS)
     tables.add(*found)
     return [tables.text(i) for i in range(n)]
 
 
-def beside_next(docs: DataFrame, text: str, order: str) -> DataFrame:
-    """(``id``, ``text``, ``range``, ``guest``): documents dealt to ranges of their ids.
+def fingerprint(text: Column) -> Column:
+    """The lookup table of a text's paragraphs, as text. Equal texts have equal ones; null counts as empty."""
 
-    Each range also gets, as its ``guest``, the first document after it (the last range
-    the first of all), so neighbours meet without sorting the table in one place. Only
-    cut points and first ids come to the driver, two numbers for ``DOCS_PER_RANGE`` documents.
-    """
-    rows = docs.select(F.coalesce(F.col(order).cast("long"), F.lit(-(1 << 63))).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    ranges = 1 + docs.count() // DOCS_PER_RANGE
-    cuts = np.array([], dtype=np.int64)
-    if ranges > 1:
-        shares = [i / ranges for i in range(1, ranges)]
-        cuts = np.unique(rows.agg(F.percentile_approx("id", shares, max(10_000, 20 * ranges))).first()[0])
-
-    @F.pandas_udf("long")
-    def range_of(ids: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(cuts, ids, side="right"))
-
-    firsts = dict(rows.groupBy(range_of("id").alias("range")).agg(F.min("id")).collect())
-    filled = sorted(firsts)
-    guest_of = {firsts[r]: filled[i - 1] for i, r in enumerate(filled)}
-
-    @F.pandas_udf("array<struct<range:long,guest:boolean>>")
-    def places(ids: pd.Series) -> pd.Series:
-        own = np.searchsorted(cuts, ids, side="right").tolist()
-        return pd.Series(
-            [
-                [{"range": r, "guest": False}] + ([{"range": guest_of[i], "guest": True}] if i in guest_of else [])
-                for i, r in zip(ids.tolist(), own)
-            ]
-        )
-
-    return rows.select("id", "text", F.inline(places("id")))
-
-
-def sketch_neighbours(docs: DataFrame, text: str = "text", order: str = "doc_id") -> DataFrame:
-    """Fingerprints of each document and of a version whose second half comes from the next document.
-
-    Documents follow each other by ``order`` (whole numbers, null first, equal ones by text),
-    the first after the last. In the edited version the last half of the characters,
-    rounded down, is replaced by as many first characters of the next document, or by all it
-    has. Returns ``order``, ``n_chars``, ``edited``, ``fingerprint``, ``edited_fingerprint``,
-    ``near_edited`` and ``near_next``: the shared part of the paragraphs, 0 to 1. Null texts count
-    as empty; two empty texts are equal. Rows that repeat appear as often.
+    @F.pandas_udf("string")
+    def sketches(texts: pd.Series) -> pd.Series:
+        return pd.Series(sketch_texts(digests(texts.tolist()), len(texts)), dtype=object)
+
+    return sketches(F.coalesce(text.cast("string"), F.lit("")))
+
+
+def likeness(text: Column, other: Column) -> Column:
+    """Shared part of the paragraphs of two texts, 0 to 1, from their tables' difference.
+
+    Each paragraph counts as often as it stands in a text. Null counts as empty, and two empty texts are equal.
     """
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["guest", "id", "text"], kind="stable")
-        n = int((~group["guest"]).sum())  # guests beyond the first repeat its id
-        texts = group["text"].tolist()[: n + 1]
-        edited = [a[: len(a) - len(a) // 2] + b[: len(a) // 2] for a, b in zip(texts, texts[1:])]
-        codes, owner = digests(texts)
-        own, after = owner < n, owner > 0
-        here, following = (codes[own], owner[own]), (codes[after], owner[after] - 1)
-        changed = digests(edited)
-        return pd.DataFrame(
-            {
-                "id": group["id"].to_numpy()[:n],
-                "n_chars": [len(t) for t in texts[:n]],
-                "edited": edited,
-                "fingerprint": fingerprints(here, n),
-                "edited_fingerprint": fingerprints(changed, n),
-                "near_edited": likeness(here, changed, n),
-                "near_next": likeness(here, following, n),
-            }
-        )
-
-    schema = (
-        "id long, n_chars long, edited string, fingerprint string, edited_fingerprint string, "
-        "near_edited double, near_next double"
-    )
-    found = beside_next(docs, text, order).groupBy("range").applyInPandas(compare, schema)
-    return found.withColumn("id", F.nullif("id", F.lit(-(1 << 63)))).withColumnRenamed("id", order)
+    @F.pandas_udf("double")
+    def compare(texts: pd.Series, others: pd.Series) -> pd.Series:
+        return pd.Series(shared_parts(digests(texts.tolist()), digests(others.tolist()), len(texts)), dtype="float64")
+
+    return compare(*[F.coalesce(c.cast("string"), F.lit("")) for c in (text, other)])

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from gasaudit.llm import language_model
 from gasaudit.llm.components import connected_components
 from gasaudit.llm.decontamination import find_benchmark_items
-from gasaudit.llm.mixing import mix_sources
+from gasaudit.llm.mixing import mix_sources, source_targets
 from gasaudit.llm.ngram_trie import EliasFano, NgramTrie
 from gasaudit.llm.simhash import keep_one_of_each, link_group, near_duplicates
-from gasaudit.llm.sketches import sketch_neighbours
+from gasaudit.llm.sketches import fingerprint, likeness, paragraphs
 from gasaudit.llm.toxicity import reject_toxic, toxicity_score, train_toxicity
 
 
@@ -69,16 +69,50 @@ def test_mix_meets_targets(spark, docs, texts):
     assert sorted(map(str, odd)) == sorted(map(str, mix_sources(docs).collect()))
 
 
-def test_sketches_follow_the_next_document(docs, texts):
-    ordered = sorted((-1 if t[0] is None else t[0], t[1] or "") for t in texts)
-    rows = sketch_neighbours(docs).collect()
-    expected = []
-    for i, (key, a) in enumerate(ordered):
-        b = ordered[(i + 1) % len(ordered)][1]
-        expected.append((key, len(a), a[: len(a) - len(a) // 2] + b[: len(a) // 2]))
-    assert sorted((-1 if r["doc_id"] is None else r["doc_id"], r["n_chars"], r["edited"]) for r in rows) == sorted(expected)
-    assert all(0 <= r["near_edited"] <= 1 and 0 <= r["near_next"] <= 1 for r in rows)
-    assert all(r["near_next"] == 1 for r in rows if r["doc_id"] == 7 and r["near_edited"] == 1)
+def test_targets_are_shared_until_none_is_above_its_limit(spark):
+    rng = np.random.default_rng(6)
+    for n in (1, 2, 5, 9, 14):
+        sizes = {s: int(rng.choice([0, 3, 50, 1000, 90_000])) for s in [*(f"s{i:02}" for i in range(n - 1)), None]}
+        weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(sizes)}
+        target, rest, free = dict.fromkeys(sizes, 0.0), float(sum(sizes.values())), set(sizes)
+        while rest > 1e-6 and free:
+            whole, left = sum(weight[s] for s in free), 0.0
+            for s in list(free):
+                target[s] += rest * weight[s] / whole
+                if target[s] >= 3 * sizes[s]:
+                    left += target[s] - 3 * sizes[s]
+                    target[s] = 3.0 * sizes[s]
+                    free.discard(s)
+            rest = left
+        found = source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
+        assert {r["source"]: round(r["target"], 3) for r in found} == {s: round(t, 3) for s, t in target.items()}
+
+
+def test_a_small_source_with_a_long_document_comes_near_its_target(spark):
+    rows = [(i, "w " * (300 if i == 7 else 10 + i), s) for s in "abc" for i in range(50)]
+    taken = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).groupBy("source", "target")
+    for r in taken.agg(F.sum(F.col("copies") * F.col("size")).alias("taken")).collect():
+        assert abs(r["taken"] - r["target"]) < 0.05 * r["target"], r
+
+
+def test_likeness_counts_shared_paragraphs(spark, texts):
+    plain = [t[1] or "" for t in texts]
+    lines = ["A one. ", "B two! ", "B two! ", "line\n", "é four? "]
+    rng = np.random.default_rng(4)
+    pairs = [("".join(rng.choice(lines, i % 9)), "".join(rng.choice(lines, i % 7))) for i in range(60)]
+    pairs += [("".join(f"Number {i}. " for i in range(400)), "".join(f"Number {i}. " for i in range(200, 500))), *zip(plain, plain[1:])]
+
+    def shared(a, b):
+        a, b = (Counter(paragraphs(t)) for t in (a, b))
+        return 1 - ((a - b).total() + (b - a).total()) / max(1, a.total() + b.total())
+
+    rows = spark.createDataFrame([*pairs, (None, ""), (None, None)], "text string, score string")
+    found = rows.select("*", likeness(F.col("text"), F.col("score")).alias("like"), fingerprint(F.col("text")).alias("own")).collect()
+    prints = defaultdict(set)
+    for r in found:
+        assert math.isclose(r["like"], shared(r["text"] or "", r["score"] or ""), abs_tol=1e-12), r
+        prints[r["text"] or ""].add(r["own"])
+    assert all(len(p) == 1 for p in prints.values())
 
 
 def test_benchmark_windows(spark, docs, texts):
@@ -149,7 +183,7 @@ def test_toxicity_ignores_groups(spark):
 
 def test_empty_tables(spark, empty):
     bench = spark.createDataFrame([], "item_id long, text string")
-    for result in (near_duplicates(empty), keep_one_of_each(empty), mix_sources(empty), sketch_neighbours(empty),
+    for result in (near_duplicates(empty), keep_one_of_each(empty), mix_sources(empty),
                    find_benchmark_items(empty, bench), language_model.score_documents(empty, F.lit(True))):
         assert result.count() == 0
     assert train_toxicity(spark.createDataFrame([], "text string, toxic int")).score("any text") < 0.7
