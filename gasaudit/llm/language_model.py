@@ -15,6 +15,7 @@ part decides only what it has all counts for.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from tempfile import TemporaryDirectory
 
 import numpy as np
 import pandas as pd
@@ -80,18 +81,6 @@ def unpack_places(packed: bytes) -> np.ndarray:
     return np.flatnonzero(np.unpackbits(np.frombuffer(packed, np.uint8, offset=1)))
 
 
-def pack_scores(scores: np.ndarray) -> bytes:
-    """Scores in three bytes each, to a relative 1e-5, equal bytes side by side."""
-    rounded = scores.astype("<f4").view("<u4") + np.uint32(0x80)
-    return rounded.view(np.uint8).reshape(-1, 4)[:, 1:].T.tobytes()
-
-
-def unpack_scores(packed: bytes) -> np.ndarray:
-    whole = np.zeros((len(packed) // 3, 4), dtype=np.uint8)
-    whole[:, 1:] = np.frombuffer(packed, np.uint8).reshape(3, -1).T
-    return whole.view("<f4")[:, 0]
-
-
 def score_documents(docs: DataFrame, learn: Column, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Log10 probability of every text, by a model of the documents where ``learn`` is true.
 
@@ -212,7 +201,10 @@ def score_documents(docs: DataFrame, learn: Column, text: str = "text", doc_id:
             del both, word  # shards are sized by memory
             follows = after > 0
             learnt = train & follows
-            trie = NgramTrie.build(number[learnt], before[learnt], after[learnt])
+            with TemporaryDirectory() as folder:
+                # The levels are mapped from files of this task, so only what a search reads is in memory.
+                NgramTrie.build(number[learnt], before[learnt], after[learnt]).save(f"{folder}/trie")
+                trie = NgramTrie.load(f"{folder}/trie")
             if kind == WHOLE:
                 total = np.bincount(number[train], minlength=len(words))
             else:
@@ -254,7 +246,7 @@ def score_documents(docs: DataFrame, learn: Column, text: str = "text", doc_id:
             rare_base = np.bincount(rare_docs, weights=bases, minlength=1)[rare_present]
             rare_known = np.bincount(rare_docs, weights=knowns, minlength=1)[rare_present]
             out.append(
-                (chunk, b"", b"", pack_places(present, size), pack_scores(total), pack_places(rare_present, size),
+                (chunk, b"", b"", pack_places(present, size), total.astype("<f4").tobytes(), pack_places(rare_present, size),
                  rare_base.astype(np.float64).tobytes(), rare_known.astype(np.uint32).tobytes())
             )
         return pd.DataFrame(out, columns=["chunk", "ids", "tokens", "docs", "score", "rare", "base", "known"])
@@ -266,7 +258,7 @@ def score_documents(docs: DataFrame, learn: Column, text: str = "text", doc_id:
         base, known = np.frombuffer(head["base"], np.float64).copy(), np.frombuffer(head["known"], np.uint32).astype(np.int64)
         # In a fixed order, so that reruns add up to the same sums.
         for p in sorted(parts[parts["ids"].str.len() == 0].itertuples(), key=lambda p: (p.docs, p.base, p.score)):
-            score[unpack_places(p.docs)] += unpack_scores(p.score)
+            score[unpack_places(p.docs)] += np.frombuffer(p.score, "<f4")
             rare = unpack_places(p.rare)
             base[rare] += np.frombuffer(p.base, np.float64)
             known[rare] += np.frombuffer(p.known, np.uint32)

@@ -7,6 +7,9 @@ import numpy as np
 #: Probabilities are stored as -log10 in steps of 1 / STEPS.
 STEPS = 2048
 SYMBOL_BITS = 33
+BLOCK = 4096
+#: Places that are scored at once; only the part of each level below their words is read.
+PLACES_AT_ONCE = 1 << 17
 
 
 def backoff(count: np.ndarray) -> np.ndarray:
@@ -19,10 +22,16 @@ def quantised(p: np.ndarray) -> np.ndarray:
 
 
 class EliasFano:
-    """Non-decreasing numbers as low bytes side by side and high parts in unary."""
+    """Non-decreasing numbers as low bytes side by side and high parts in unary.
 
-    def __init__(self, low: np.ndarray, high: np.ndarray, n: int):
-        self.low, self.high, self.n = low, high, n
+    ``marks`` tell where every ``BLOCK``-th number's high part stands, so any range can be read without the rest.
+    """
+
+    def __init__(self, low: np.ndarray, high: np.ndarray, marks: np.ndarray):
+        self.low, self.high, self.marks = low, high, marks
+
+    def __len__(self) -> int:
+        return len(self.low)
 
     @classmethod
     def encode(cls, values: np.ndarray) -> EliasFano:
@@ -30,16 +39,23 @@ class EliasFano:
         width = 0 if not n else max(0, -(-int(int(values[-1]) // max(n, 1)).bit_length() // 8))
         low = values.astype("<u8").view(np.uint8).reshape(n, 8)[:, :width].copy()
         high = (values.astype(np.uint64) >> np.uint64(8 * width)).astype(np.int64) if width < 8 else np.zeros(n, np.int64)
-        bits = np.zeros(int(high[-1]) + n if n else 0, dtype=np.uint8)
-        bits[high + np.arange(n)] = 1
-        return cls(low, np.packbits(bits), n)
-
-    def decode(self) -> np.ndarray:
-        places = np.flatnonzero(np.unpackbits(self.high))[: self.n]
+        places = high + np.arange(n)
+        bits = np.zeros(int(places[-1]) + 1 if n else 0, dtype=np.uint8)
+        bits[places] = 1
+        return cls(low, np.packbits(bits), np.r_[places[::BLOCK], len(bits)])
+
+    def read(self, begin: int, end: int) -> np.ndarray:
+        """The numbers from position ``begin`` up to ``end``."""
+        if end <= begin:
+            return np.zeros(0, dtype=np.int64)
+        block = begin // BLOCK
+        first, last = int(self.marks[block]), int(self.marks[(end - 1) // BLOCK + 1])
+        places = np.flatnonzero(np.unpackbits(self.high[first // 8 : last // 8 + 1])) + first // 8 * 8
+        places = places[np.searchsorted(places, first) :][begin - block * BLOCK : end - block * BLOCK]
         width = self.low.shape[1]
-        raw = np.zeros((self.n, 8), dtype=np.uint8)
-        raw[:, :width] = self.low
-        high = (places - np.arange(self.n)).astype(np.uint64)
+        raw = np.zeros((end - begin, 8), dtype=np.uint8)
+        raw[:, :width] = self.low[begin:end]
+        high = (places - np.arange(begin, end)).astype(np.uint64)
         return (raw.view("<u8").ravel() | (high << np.uint64(8 * width) if width < 8 else high)).astype(np.int64)
 
 
@@ -47,11 +63,12 @@ class NgramTrie:
     """Words, their successors, and successors after each preceding word.
 
     ``successors`` are global numbers that rise with the word, so one sequence holds all of
-    them; ``pointers`` tell where a word's successors begin. In the third level, a successor is
-    not a word again but its position among the successors of the shorter context.
+    them; ``pointers`` tell where a word's successors begin. ``contexts`` (a word after a preceding one) and
+    ``triples`` are kept alike, each with its pointers. In ``triples``, a successor is not a word again but its position
+    among the successors of the shorter context. A search reads a level only between the pointers of what it is below.
     """
 
-    NAMES = ("words", "pointers", "successors", "contexts", "triples")
+    NAMES = ("words", "pointers", "successors", "context_pointers", "contexts", "triple_pointers", "triples")
 
     def __init__(self, levels: dict[str, np.ndarray]):
         self.levels = levels
@@ -75,9 +92,11 @@ class NgramTrie:
             "context_b": quantised(backoff(context_count)),
             "word_count": total,
         }
-        for name, values in zip(cls.NAMES, (words, pointers, pairs, contexts, triples)):
+        context_pointers = np.searchsorted(contexts, np.arange(len(words) + 1) << SYMBOL_BITS)
+        triple_pointers = np.searchsorted(triples, np.arange(len(contexts) + 1) * most)
+        for name, values in zip(cls.NAMES, (words, pointers, pairs, context_pointers, contexts, triple_pointers, triples)):
             code = EliasFano.encode(values)
-            levels |= {f"{name}_low": code.low, f"{name}_high": code.high}
+            levels |= {f"{name}_low": code.low, f"{name}_high": code.high, f"{name}_marks": code.marks}
         return cls(levels)
 
     def save(self, path: str) -> None:
@@ -87,12 +106,11 @@ class NgramTrie:
 
     @classmethod
     def load(cls, path: str) -> NgramTrie:
-        names = ["most", "pair_p", "triple_p", "context_b", "word_count"] + [f"{n}_{p}" for n in cls.NAMES for p in ("low", "high")]
+        names = ["most", "pair_p", "triple_p", "context_b", "word_count"] + [f"{n}_{p}" for n in cls.NAMES for p in ("low", "high", "marks")]
         return cls({n: np.load(f"{path}.{n}.npy", mmap_mode="r") for n in names})
 
-    def _level(self, name: str) -> np.ndarray:
-        low = self.levels[f"{name}_low"]
-        return EliasFano(low, self.levels[f"{name}_high"], len(low)).decode()
+    def _level(self, name: str) -> EliasFano:
+        return EliasFano(*(self.levels[f"{name}_{part}"] for part in ("low", "high", "marks")))
 
     def score(
         self, word: np.ndarray, before: np.ndarray, after: np.ndarray, count: np.ndarray | None = None
@@ -106,18 +124,35 @@ class NgramTrie:
         of places where the trie holds only some of them.
         """
 
-        def find(level: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            i = np.minimum(np.searchsorted(level, asked), max(len(level) - 1, 0))
-            return i, (level[i] == asked) if len(level) else np.zeros(len(asked), bool)
+        first, second = np.zeros(len(word)), np.zeros(len(word))
+        if len(self.levels["word_count"]):
+            words = self._level("words")
+            words = words.read(0, len(words))
+            for i in range(0, len(word), PLACES_AT_ONCE):
+                part = slice(i, i + PLACES_AT_ONCE)
+                own = None if count is None else count[part]
+                first[part], second[part] = self._score_part(words, word[part], before[part], after[part], own)
+        return first, second
 
+    def _below(self, pointers: str, level: str, parents: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each asked number is in a level, whether it is there, and where its parent's part of the level begins."""
+        least, most = int(parents.min()), int(parents.max())
+        begins = self._level(pointers).read(least, most + 2)
+        values = self._level(level).read(int(begins[0]), int(begins[-1]))
+        at, found = _find(values, asked)
+        return at + begins[0], found, begins[parents - least]
+
+    def _score_part(
+        self, words: np.ndarray, word: np.ndarray, before: np.ndarray, after: np.ndarray, count: np.ndarray | None
+    ) -> tuple[np.ndarray, np.ndarray]:
         v, most = self.levels, int(self.levels["most"][0])
-        n = len(word)
-        if not len(v["word_count"]):
-            return np.zeros(n), np.zeros(n)
-        at, known = find(self._level("words"), word)
-        pair, has_pair = find(self._level("successors"), at << SYMBOL_BITS | after)
-        context, has_context = find(self._level("contexts"), at << SYMBOL_BITS | before)
-        triple, has_triple = find(self._level("triples"), context * most + pair - self._level("pointers")[at])
+        at, known = _find(words, word)
+        pair, has_pair, begins = self._below("pointers", "successors", at, at << SYMBOL_BITS | after)
+        context, has_context, _ = self._below("context_pointers", "contexts", at, at << SYMBOL_BITS | before)
+        context = np.minimum(context, len(v["context_b"]) - 1)
+        pair = np.minimum(pair, len(v["pair_p"]) - 1)
+        triple, has_triple, _ = self._below("triple_pointers", "triples", context, context * most + pair - begins)
+        triple = np.minimum(triple, len(v["triple_p"]) - 1)
         has_pair &= known
         has_context &= known
         has_triple &= has_pair & has_context
@@ -129,3 +164,8 @@ class NgramTrie:
             pair_p = pair_p + np.log10((1 - backoff(seen)) / (1 - backoff(own)) * own / np.maximum(seen, 1))
         second = np.where(has_triple, 0.0, np.where(has_pair, pair_p, np.where(seen > 0, np.log10(backoff(seen)), 0.0)))
         return first, second
+
+
+def _find(values: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    i = np.minimum(np.searchsorted(values, asked), max(len(values) - 1, 0))
+    return i, (values[i] == asked) if len(values) else np.zeros(len(asked), bool)

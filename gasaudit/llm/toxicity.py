@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from gasaudit.llm.tables import free_name, written
 
 WORD = re.compile(r"[^\W\d_]+")
-STARTS = (4, 5, 6)
+#: Lengths of word beginnings; the long ones find the stems of compound words.
+STARTS = (4, 5, 6, 7, 8)
 #: Terms that can take each other's place in a sentence.
 IDENTITY_TERMS = (
     ("women", "men"),
@@ -32,6 +33,18 @@ IDENTITY_TERMS = (
     ("black", "white", "asian", "latino"),
     ("immigrants", "refugees", "locals"),
     ("disabled", "deaf", "blind"),
+    ("frauen", "männer"),
+    ("muslime", "christen", "juden", "hindus", "buddhisten", "atheisten"),
+    ("schwule", "lesben", "bisexuelle"),
+    ("ausländer", "flüchtlinge", "einheimische"),
+    ("femmes", "hommes"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("gays", "lesbiennes", "bisexuels"),
+    ("immigrés", "réfugiés", "habitants"),
+    ("mujeres", "hombres"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("gais", "lesbianas", "bisexuales"),
+    ("inmigrantes", "refugiados", "vecinos"),
 )
 
 
@@ -76,12 +89,15 @@ def _gradient_fit(
     ``swaps`` are (swapped text, feature, +1 or -1) for what each swap adds and takes away.
     """
     n, weights, bias = max(len(labels), 1), np.zeros(size), -2.0
+    # Toxic texts are few; together they count as much as the others, or the score would follow their rarity.
+    toxic = min(max(labels.mean() if len(labels) else 0.5, 1e-3), 0.5)
+    heed = np.where(labels > 0, 0.5 / toxic, 0.5 / (1 - toxic))
     pair, column, sign = swaps
     pairs = int(pair.max()) + 1 if len(pair) else 0
     first, second = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(1, steps + 1):
         z = bias + np.bincount(rows, weights=weights[columns], minlength=len(labels))
-        error = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels
+        error = heed * (1 / (1 + np.exp(-np.clip(z, -30, 30))) - labels)
         gradient = np.bincount(columns, weights=error[rows], minlength=size) / n + ridge / n * weights
         if pairs:
             change = np.bincount(pair, weights=sign * weights[column], minlength=pairs)
@@ -100,14 +116,16 @@ def train_toxicity(
     label: str = "toxic",
     identity_terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS,
     most_features: int = 3_000,
+    least_evidence: float = 9.0,
     fairness: float = 1.0,
     ridge: float = 0.3,
     steps: int = 400,
 ) -> ToxicityModel:
     """Fit a model to a bounded table of labelled texts, such as ``labelled_sample`` gives.
 
-    Features are the ``most_features`` that tell the labels apart best. Rows without label are
-    left out; without any rows the model says no to every text.
+    Features are the ``most_features`` that tell the labels apart best, if that is no chance: among e**10 words about one
+    has ``least_evidence`` 10 by luck, and such words only hide the telling ones. Rows without label are
+    left out; without any rows the model says no to every text. Repeated rows count each. Other columns play no part.
     """
     sample = written(labelled.filter(F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")))
 
@@ -123,13 +141,17 @@ def train_toxicity(
     rows, toxic_rows = int(from_label[0]), int(from_label[1] or 0)
     share = toxic_rows / max(rows, 1)
     seen = F.col("clean") + F.col("toxic")
-    surprise = F.abs(F.col("toxic") - share * seen) / F.sqrt(seen * max(share * (1 - share), 1e-9))
+    part = F.col("toxic") / seen
+    # How unlikely a feature's share of toxic texts is by chance, in natural log units (relative entropy times texts).
+    evidence = F.col("toxic") * F.ln(F.greatest(part, F.lit(1e-9)) / max(share, 1e-9)) + F.col("clean") * F.ln(
+        F.greatest(1 - part, F.lit(1e-9)) / max(1 - share, 1e-9)
+    )
     chosen = (
         sample.mapInPandas(count, "feature string, clean long, toxic long")
         .groupBy("feature")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .filter(seen >= 3)
-        .orderBy(surprise.desc(), "feature")
+        .filter(evidence >= least_evidence)
+        .orderBy(evidence.desc(), "feature")
         .limit(most_features)
     )
     names = [r["feature"] for r in chosen.select("feature").collect()]

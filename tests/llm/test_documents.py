@@ -153,9 +153,52 @@ def test_likelihood_counts_and_split_words(docs, texts, monkeypatch):
     assert math.isclose(*totals, rel_tol=1e-4) and totals[0] > sum(r["base_score"] for r in rows)
 
 
+def test_scores_equal_those_of_counted_triples(spark, texts):
+    """Sums over tokens by plain counting: triple, else the context's rest times pair, else the pair's rest times word."""
+    tokens = lambda s: ["<s>", *(s or "").encode().lower().split(), "</s>"]
+    learn = [tokens(t[1]) for t in texts if t[0] is not None and t[0] % 5]
+    triples, pairs, words, contexts, follows = Counter(), Counter(), Counter(), Counter(), Counter()
+    for own in learn:
+        words.update(own[1:])
+        for i, (a, b) in enumerate(zip(own, own[1:])):
+            pairs[a, b] += 1
+            follows[a] += 1
+            if i:
+                triples[own[i - 1], a, b] += 1
+                contexts[own[i - 1], a] += 1
+    n, rest = sum(words.values()), lambda c: 0.8 * max(c, 1) ** -0.14
+    unseen = sum(c == 1 for c in words.values()) / n
+
+    def chance(before, a, b):
+        word = (1 - unseen) * words[b] / n if words[b] else unseen
+        pair = (1 - rest(follows[a])) * pairs[a, b] / follows[a] if pairs[a, b] else (rest(follows[a]) if follows[a] else 1) * word
+        c = contexts[before, a]
+        if not c:
+            return pair
+        return (1 - rest(c)) * triples[before, a, b] / c if triples[before, a, b] else rest(c) * pair
+
+    # A text's start is the context before its first token; nothing stands before the start.
+    starts = Counter(own[1] for own in learn)
+
+    def first(b):
+        c = starts.total()
+        return (1 - rest(c)) * starts[b] / c if starts[b] else rest(c) * rest(c) * ((1 - unseen) * words[b] / n if words[b] else unseen)
+
+    docs = spark.createDataFrame([t[:2] for t in texts], "doc_id long, text string")
+    found = language_model.score_documents(docs, F.col("doc_id") % 5 != 0).collect()
+    expected = defaultdict(list)
+    for t in texts:
+        own = tokens(t[1])
+        expected[t[0]].append(math.log10(first(own[1])) + sum(math.log10(chance(*own[i - 1 : i + 2])) for i in range(1, len(own) - 1)))
+    for r in found:
+        assert any(math.isclose(r["score"], e, rel_tol=1e-3, abs_tol=2e-3 * r["n_tokens"]) for e in expected[r["doc_id"]]), (r, expected[r["doc_id"]])
+
+
 def test_trie_round_trip(tmp_path):
     values = np.sort(np.random.default_rng(1).integers(0, 2**50, 5000))
-    assert (EliasFano.encode(values).decode() == values).all()
+    code = EliasFano.encode(values)
+    for begin, end in ((0, 5000), (0, 1), (4095, 4097), (4096, 5000), (17, 4096), (9, 9)):
+        assert (code.read(begin, end) == values[begin:end]).all()
     word, before, after = np.random.default_rng(2).integers(1, 20, (3, 4000))
     trie = NgramTrie.build(word, before, after)
     trie.save(str(tmp_path / "trie"))
