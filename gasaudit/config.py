@@ -48,6 +48,8 @@ class AuditConfig:
     # Trading fee: daily and monthly tolerance in percent, entry-equals-exit tolerance in MWh.
     fee_tolerance_pct: float = 1.0
     fee_double_charge_mwh: float = 0.01
+    # Fee in EUR/MWh, billed on hub entry and again on hub exit.
+    fee_rate_eur_mwh: float = 0.00195
 
     # Energy in cash: share of flows, price match, exposure floor, daily and monthly tolerance.
     cash_factor: float = 0.0008

@@ -8,13 +8,15 @@ intermediate step on its own for inspection.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasaudit.operators import capacity as cap
 from gasaudit.operators import lines as line_ops
-from gasaudit.operators import periods
-from gasaudit.plans import amounts, catalog, findings, report
+from gasaudit.operators import dispatch_quality, periods
+from gasaudit.plans import amounts, catalog, findings, refresh, report
 from gasaudit.plans.audit import InvoiceAudit
 from gasaudit.plans.sink import read_result, results_root, run_invoice_audit, save_check, save_lines
 from gasaudit.plans.storage import dataset_key, durable_root
@@ -511,6 +513,22 @@ def saved_result_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.save_named_tables(audit(spark, tables_dir))
 
 
+def audit_refresh(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+    """Checks whose status changed through what arrived since ``cutoff``; brings the named tables up to date."""
+    return refresh.audit_refresh(spark, tables_dir, cutoff)
+
+
+def arrears_accrual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trading fee and energy in cash expected per month, and how much of it no invoice has billed yet."""
+    return audit(spark, tables_dir).arrears_accrual
+
+
+def dispatch_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Own flow records that are repeated, misspelt, incomplete or in other units, per month and location."""
+    run = audit(spark, tables_dir)
+    return dispatch_quality.dispatch_quality_report(run.tables.dispatch, run.cfg)
+
+
 def audit_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One status per invoice and check."""
     return audit(spark, tables_dir).audit_status

@@ -282,13 +282,14 @@ ELIGIBLE_COLUMNS = (
 def scope_top_price(eligible: DataFrame, cfg: AuditConfig) -> DataFrame:
     """Highest-priced eligible row per scope, deal and profile start, with metrics and pool.
 
-    A grouped ``max_by`` keeps one row per key and is combined map-side. All
+    A grouped maximum keeps one row per key and is combined map-side; the other
+    columns settle ties in price, so every run chooses alike. All
     candidates share their start, so the scan start of a single invoice can't
     change the choice. The pool is 'longterm' for any tenor but Daily.
     """
     cols = [c for c in ELIGIBLE_COLUMNS if c not in ("deal_number", "start_date")] + ["booking_type"]
     top = eligible.groupBy("scope", "deal_number", "start_date").agg(
-        F.max_by(F.struct(*cols), "price").alias("t")
+        F.max(F.struct("price", *[c for c in cols if c != "price"])).alias("t")
     )
     flat = top.select("scope", "deal_number", "start_date", *[F.col(f"t.{c}").alias(c) for c in cols])
     pool = F.when(F.col("booking_type") != "Daily", "longterm").otherwise("seasonal")

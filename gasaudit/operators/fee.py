@@ -152,14 +152,16 @@ def mapping_anomalies(nominations: DataFrame, mapping: DataFrame) -> DataFrame:
 def latest_trade_version(trades: DataFrame, months: DataFrame, cfg: AuditConfig) -> DataFrame:
     """Latest enqueued version of each trade hour per counterparty and shipper in each fee month.
 
-    A grouped ``max_by`` keeps one version per hour and is combined map-side,
-    so a hot shipper's many versions never gather in one task.
+    A grouped maximum keeps one version per hour and is combined map-side,
+    so a hot shipper's many versions never gather in one task. Of versions
+    enqueued at the same time the largest unit and quantity count, so every
+    run chooses alike.
     """
     m = F.broadcast(months.select("month_start", "check_month"))
     hub = trades.filter(F.col("location") == cfg.trade_location)
     scoped = hub.join(m, F.trunc(F.to_date("time"), "month") == m["month_start"])
     latest = scoped.groupBy("check_month", "counterparty", "shippercode", "time").agg(
-        F.max_by(F.struct("enqueued_time", "unit", "quantity"), "enqueued_time").alias("v")
+        F.max(F.struct("enqueued_time", "unit", "quantity")).alias("v")
     )
     return latest.select(
         "check_month", "counterparty", "shippercode", "time",

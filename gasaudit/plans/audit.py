@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gasaudit.config import DEFAULT_CONFIG, AuditConfig
+from gasaudit.functions import month_key
 from gasaudit.operators import capacity as cap
-from gasaudit.operators import cash, fee, lines, periods, repeats, settlement
+from gasaudit.operators import accrual, cash, fee, lines, periods, repeats, settlement
 from gasaudit.sources import invoices, own
 from gasaudit.plans.storage import shared_root
 from gasaudit.sources.tables import Tables
@@ -498,6 +499,22 @@ class InvoiceAudit:
     def repeat_billing(self) -> DataFrame:
         return repeats.repeat_billing(self.lines, self.catalog, self.parsed.filter(F.col("reason").isNull()))
 
+    # --------------------------------------------------------------- accrual
+
+    @cached_property
+    def arrears_accrual(self) -> DataFrame:
+        """Expected fee and energy in cash of every month with own flows, billed or not."""
+        cfg, day = self.cfg, F.col("gas_day")
+        daily = self._keep(own.flows_per_day(own.country_dispatch(self.tables.dispatch, cfg)))
+        labelled = daily.select(F.trunc(day, "month").alias("month_start"), month_key(day).alias("check_month"))
+        months = self._keep(own.month_table(labelled, "month_start"))
+        flows = own.with_months(daily, months)
+        grid = cash.cash_grid(months, cash.domestic_daily(flows, cfg), cash.border_flows(flows, cfg), self.spot)
+        mapped = fee.map_contracts(fee.hub_nominations(flows, cfg), self.shipper_map)
+        traded = fee.hub_trade_daily(fee.latest_trade_version(self.tables.hub_trades, months, cfg))
+        exits = fee.hub_exit_volume(fee.shipper_net_position(fee.hub_volumes(mapped, traded)))
+        return accrual.arrears_accrual(months, cash.cash_quantities(grid, cfg), exits, self.arrears_lines, self.catalog, cfg)
+
     # ----------------------------------------------------------------- audit
 
     @cached_property

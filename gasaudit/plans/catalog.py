@@ -44,15 +44,19 @@ def name_table(spark: SparkSession, name: str, path: str) -> None:
     spark.catalog.refreshTable(name)
 
 
-def save_named_tables(run: InvoiceAudit, database: str | None = None, out_root: str | None = None) -> DataFrame:
+def save_named_tables(
+    run: InvoiceAudit, database: str | None = None, out_root: str | None = None, within: dict[str, set[str]] | None = None
+) -> DataFrame:
     """Save the results of all checks as named tables, and say what this run put into each.
 
     Tables are created where they don't exist, also without rows; columns that are new are added; the run's
-    check months are replaced and others stay. Returns ``table_name``, ``check_month``, ``rows`` and
+    check months (of each check those ``within`` its set, if given) are replaced and others stay. Returns ``table_name``, ``check_month``, ``rows`` and
     ``invoices``, counted in the saved tables; a table for which the run has no rows has a null month.
     """
     root = (out_root or f"{results_root(run.spark)}/named").rstrip("/")
-    saved = {name: rows for check in CHECK_TABLES for name, rows in save_check(run, check, root).items()}
+    saved = {}
+    for check in CHECK_TABLES:
+        saved |= save_check(run, check, root, within=None if within is None else within[check])
     counts = []
     for name in NAMED_TABLES:
         full = f"{database}.{name}" if database else name

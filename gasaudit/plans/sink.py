@@ -105,15 +105,21 @@ def check_months(run: InvoiceAudit, check: str) -> set[str]:
     return month_set(run.arrears_period.select(MONTH))
 
 
-def save_check(run: InvoiceAudit, check: str, out_root: str, only: str | None = None) -> dict[str, DataFrame]:
+def save_check(
+    run: InvoiceAudit, check: str, out_root: str, only: str | None = None, within: set[str] | None = None
+) -> dict[str, DataFrame]:
     """Replace the check's months in its tables (or in ``only`` one); returns each table's rows of this run.
 
-    Every saved row carries the run's time.
+    Every saved row carries the run's time. With ``within``, months outside that set are neither saved nor returned.
     """
     months, saved = check_months(run, check), {}
+    if within is not None:
+        months &= within
     for name, source in CHECK_TABLES[check].items():
         if only in (None, name):
             df = getattr(run, source)
+            if within is not None:
+                df = df.filter(F.col(MONTH).isin(sorted(within)))
             stamped = df.withColumn("run_timestamp", F.lit(run.run_ts).cast("timestamp_ntz"))
             saved[name] = replace_months(run.spark, stamped, f"{out_root.rstrip('/')}/{name}", months).select(df.columns)
     return saved

@@ -77,6 +77,15 @@ def dispatch_scope(dispatch: DataFrame, months: DataFrame, cfg: AuditConfig) ->
 OWN_DAILY_KEYS = ("gas_day", "location_id", "contract_id", "contract_type", "quantity_unit")
 
 
+def flows_per_day(rows: DataFrame) -> DataFrame:
+    """Allocations and nominations summed per gas day, location, contract, contract type and unit."""
+    return rows.groupBy(*OWN_DAILY_KEYS).agg(
+        F.sum("preliminary_allocation").alias("preliminary_allocation"),
+        F.sum("final_allocation").alias("final_allocation"),
+        F.sum("nomination").alias("nomination"),
+    )
+
+
 def country_daily(dispatch: DataFrame, months: DataFrame, cfg: AuditConfig) -> DataFrame:
     """One pass over hourly dispatch for every check: the country's flows per day.
 
@@ -89,11 +98,7 @@ def country_daily(dispatch: DataFrame, months: DataFrame, cfg: AuditConfig) -> D
     """
     m = F.broadcast(months.select("month_start").distinct())
     scoped = between_months(country_dispatch(dispatch, cfg), months).join(m, F.trunc(F.col("gas_day"), "month") == m["month_start"])
-    return scoped.groupBy(*OWN_DAILY_KEYS).agg(
-        F.sum("preliminary_allocation").alias("preliminary_allocation"),
-        F.sum("final_allocation").alias("final_allocation"),
-        F.sum("nomination").alias("nomination"),
-    )
+    return flows_per_day(scoped)
 
 
 def with_months(daily: DataFrame, months: DataFrame) -> DataFrame:

@@ -6,9 +6,11 @@ prune columns and push filters into the Parquet scan.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gasaudit.sources.folder import load_invoice_folder
 
@@ -36,26 +38,51 @@ TABLE_COLUMNS: dict[str, tuple[str, ...]] = {
     "hub_trades": ("location", "counterparty", "shippercode", "time", "enqueued_time", "unit", "quantity"),
 }
 
+# Columns that tell when a row arrived; the other tables are current versions without a history.
+ARRIVAL = {"invoice_files": "modified_at", "dispatch": "loaded_at", "hub_trades": "enqueued_time"}
+
 
 class Tables:
     """The audit's input tables under ``root``, one ``<name>.parquet`` each.
 
     With ``invoice_folder``, the documents come from the XML files below that folder instead of a table.
+    ``before`` leaves out the files, flows and trades that arrived later, ``since`` those that arrived earlier;
+    a row without an arrival time counts as a late one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, invoice_folder: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        invoice_folder: str | None = None,
+        before: dt.datetime | None = None,
+        since: dt.datetime | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.invoice_folder = invoice_folder
+        self.before = before
+        self.since = since
 
     def read(self, name: str) -> DataFrame:
         df = self.spark.read.parquet(f"{self.root}/{name}.parquet")
-        return df.select(*TABLE_COLUMNS[name])
+        return self.arrived(name, df.select(*TABLE_COLUMNS[name]))
+
+    def arrived(self, name: str, df: DataFrame) -> DataFrame:
+        """The rows whose arrival lies in the span that these tables cover."""
+        if name not in ARRIVAL:
+            return df
+        time = F.col(ARRIVAL[name])
+        if self.before:
+            df = df.filter(time < F.lit(self.before.isoformat(" ")).cast("timestamp_ntz"))
+        if self.since:
+            df = df.filter((time >= F.lit(self.since.isoformat(" ")).cast("timestamp_ntz")) | time.isNull())
+        return df
 
     @cached_property
     def invoice_files(self) -> DataFrame:
         if self.invoice_folder:
-            return load_invoice_folder(self.spark, self.invoice_folder)
+            return self.arrived("invoice_files", load_invoice_folder(self.spark, self.invoice_folder))
         return self.read("invoice_files")
 
     @cached_property

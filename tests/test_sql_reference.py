@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from gasaudit import jobs
-from gasaudit.operators import capacity
+from gasaudit.operators import capacity, dispatch_quality
 from gasaudit.sources import invoices, own
 
 CASES = {
@@ -17,6 +17,7 @@ CASES = {
     "dedupe_self_bills": (jobs.dedupe_self_bills, invoices.SELF_BILL_DEDUPE_SQL),
     "resent_invoice_files": (jobs.resent_invoice_files, invoices.RESENT_INVOICE_FILES_SQL),
     "dispatch_daily_rollup": (jobs.dispatch_daily_rollup, own.DISPATCH_DAILY_ROLLUP_SQL),
+    "dispatch_quality_report": (jobs.dispatch_quality_report, dispatch_quality.DISPATCH_QUALITY_SQL),
     "spot_prices": (jobs.spot_prices, own.SPOT_PRICES_SQL),
     "shipper_map": (jobs.shipper_map, own.SHIPPER_MAP_SQL),
     "booking_tenor": (jobs.booking_tenor, capacity.BOOKING_TENOR_SQL),
