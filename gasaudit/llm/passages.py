@@ -43,6 +43,8 @@ START_BITS = 32
 WINDOW_BITS = 9
 #: Into how many slices a piece of a frequent seed is cut.
 SLICES = 6
+#: What travels with a wanted piece or slice: ``core`` deals it out, ``offset`` is its first window in the piece.
+PIECE = ("copies", "seed", "body", "core", "offset")
 _powers: list[np.ndarray] = []
 
 
@@ -200,10 +202,6 @@ def merge_spans(spans: np.ndarray) -> np.ndarray:
     return np.c_[spans[first, 0], reach[last]]
 
 
-def _values(column: DataFrame) -> np.ndarray:
-    return np.array([r[0] for r in column.collect()], dtype=np.int64)
-
-
 def with_repeated_spans(
     docs: DataFrame,
     text: str,
@@ -256,29 +254,43 @@ def with_repeated_spans(
     shards = 1 + shared.count() // shard_pieces
     start = F.shiftright("place", WINDOW_BITS).bitwiseAND((1 << START_BITS) - 1).cast("int")
     kinds = shared.groupBy("seed", "body").agg(F.count("*").alias("copies"), F.min(F.struct("k1", "place")).alias("at"))
-    frequent = written(kinds.groupBy("seed").count().filter(F.col("count") > shard_pieces // 4).select("seed", F.lit(True).alias("frequent")))
-    often = _values(frequent.select("seed"))  # a small part of 1 / shard_pieces of all pieces
+    frequent = written(kinds.groupBy("seed").count().filter(F.col("count") > shard_pieces // 4).select("seed"))
+    whole = (F.col("seed").alias("core"), F.lit(0).alias("offset"))
+
+    def asked(wanted: DataFrame) -> DataFrame:
+        """The documents that hold wanted pieces, each with its pieces as flat numbers."""
+        numbers = F.array(start.cast("long"), F.col("place").bitwiseAND((1 << WINDOW_BITS) - 1), *(F.col(c).cast("long") for c in PIECE))
+        lists = wanted.groupBy("k1", F.shiftright("place", START_BITS + WINDOW_BITS).alias("k2")).agg(
+            F.flatten(F.collect_list(numbers)).alias("wanted")
+        )
+        # The join takes every column of the documents, so that Spark reuses its shuffle for the last join.
+        return keyed.join(lists, (keyed[k1] == lists["k1"]) & (keyed[k2] == lists["k2"])).drop(lists["k1"], lists["k2"])
 
-    def frequent_slices(batch: pd.DataFrame) -> Iterator[tuple[np.ndarray, dict[str, np.ndarray], tuple[np.ndarray, ...]]]:
-        for _, codes, found in cuts(batch):
-            keep = np.isin(found["seed"], often)
-            found = {k: v[keep] for k, v in found.items()}
-            yield codes, found, slices(codes, found, width, seed)
+    def each_piece(batches: Iterator[pd.DataFrame]) -> Iterator[Iterator[tuple]]:
+        """Per document: the units of each wanted piece, its first unit and window count, and its ``PIECE`` numbers."""
+        for batch in batches:
+            for value, numbers in zip(batch[text], batch["wanted"]):
+                parts = unit.split(value)
+                yield ((parts[n[0] : n[0] + n[1] + width - 1], *n) for n in numbers.reshape(-1, 2 + len(PIECE)).tolist())
 
-    def cores(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut_slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["k1", "place", "copies", "seed", "body", "core", "offset"]
         for batch in batches:
-            for _, found, (piece, _, _, core) in frequent_slices(batch):
-                yield pd.DataFrame({"core": core, "body": found["body"][piece]}).drop_duplicates()
+            rows: list[tuple] = []
+            for one, two, pieces in zip(batch[k1], batch[k2], each_piece(iter([batch]))):
+                for part, begin, _, copies, key, body, *_ in pieces:
+                    codes = unit.codes([part])
+                    piece = cut(codes, np.array([len(part)]), width, seed)
+                    for low, high, core in zip(*(column.tolist() for column in slices(codes, piece, width, seed)[1:])):
+                        place = two << (START_BITS + WINDOW_BITS) | (begin + low) << WINDOW_BITS | (high - low + 1)
+                        rows.append((one, place, copies, key, body, core, low))
+            yield pd.DataFrame(rows, columns=columns)
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for codes, found, (piece, low, high, core) in frequent_slices(batch):
-                keep = np.isin(core, crowded)
-                piece, low, n = piece[keep], low[keep], (high - low + 1)[keep]
-                piece, offset = np.repeat(piece, n), np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
-                begin = found["begin"][piece] + offset
-                content = content_hashes(codes)(begin, begin + width).view(np.int64)
-                yield pd.DataFrame({"seed": found["seed"][piece], "body": found["body"][piece], "offset": offset, "content": content})
+        for pieces in each_piece(batches):
+            for part, _, n, copies, key, body, _, offset in pieces:
+                content = content_hashes(unit.codes([part]))(np.arange(n), np.arange(n) + width).view(np.int64)
+                yield pd.DataFrame({"seed": key, "body": body, "offset": np.arange(offset, offset + n), "content": content, "copies": copies})
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -286,52 +298,16 @@ def with_repeated_spans(
             batch["spans"] = [merge_spans(np.c_[o, o + width]).ravel().astype(np.int32) for o in offsets]
             yield batch
 
-    crowded = np.zeros(0, np.int64)
-    if len(often):
-        kinds_of_core = texts.mapInPandas(cores, "core long, body long").distinct().groupBy("core").count()
-        crowded = _values(kinds_of_core.filter(F.col("count") > shard_pieces).select("core"))
-    wanted = (
-        kinds.join(frequent, "seed", "left")
-        .select("at.*", "seed", "body", "copies", F.coalesce("frequent", F.lit(False)).alias("frequent"))
-        .groupBy("k1", F.shiftright("place", START_BITS + WINDOW_BITS).alias("k2"))
-        .agg(
-            F.flatten(
-                F.collect_list(
-                    F.array(
-                        start.cast("long"),
-                        F.col("place").bitwiseAND((1 << WINDOW_BITS) - 1),
-                        "seed",
-                        "body",
-                        "copies",
-                        F.col("frequent").cast("long"),
-                    )
-                )
-            ).alias("wanted")
-        )
-    )
-
     def contents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counted = set(crowded.tolist())
-        for batch in batches:
-            rows: list[tuple] = []
-            for value, asked in zip(batch[text], batch["wanted"]):
-                parts = unit.split(value)
-                for start, windows, key, body, copies, frequent in asked.reshape(-1, 6).tolist():
-                    if not frequent:
-                        content = unit.content(parts[start : start + windows + width - 1])
-                        rows.append((key % shards, key, body, 0, copies, content))
-                        continue
-                    part = parts[start : start + windows + width - 1]
-                    codes = unit.codes([part])
-                    piece = cut(codes, np.array([len(part)]), width, seed)
-                    for low, high, core in zip(*(column.tolist() for column in slices(codes, piece, width, seed)[1:])):
-                        if core not in counted:
-                            rows.append((core % shards, key, body, low, copies, unit.content(part[low : high + width])))
-                if len(rows) >= 20_000:
-                    yield pd.DataFrame(rows, columns=["shard", "seed", "body", "offset", "copies", "content"])
-                    rows = []
-            if rows:
-                yield pd.DataFrame(rows, columns=["shard", "seed", "body", "offset", "copies", "content"])
+        columns = ["shard", "seed", "body", "offset", "copies", "content"]
+        rows: list[tuple] = []
+        for pieces in each_piece(batches):
+            rows += [(core % shards, key, body, offset, copies, unit.content(part)) for part, _, _, copies, key, body, core, offset in pieces]
+            if len(rows) >= 20_000:
+                yield pd.DataFrame(rows, columns=columns)
+                rows = []
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
 
     def matched(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.drop_duplicates(["seed", "body", "offset"])  # a row that the table holds twice sent them twice
@@ -346,18 +322,26 @@ def with_repeated_spans(
             }
         )
 
-    # The join takes every column of the documents, so that Spark reuses its shuffle for the last join.
+    pieces_wanted, crowded = kinds.select("at.*", "copies", "seed", "body", *whole), None
+    if not frequent.isEmpty():
+        rare = pieces_wanted.join(frequent, "seed", "left_anti")
+        often = asked(pieces_wanted.join(frequent, "seed", "left_semi"))
+        # A row that the table holds twice sends its slices twice.
+        sliced = written(often.mapInPandas(cut_slices, "k1 long, place long, copies long, seed long, body long, core long, offset int").distinct())
+        many = written(sliced.groupBy("core").count().filter(F.col("count") > shard_pieces).select("core"))
+        pieces_wanted = rare.unionByName(sliced.join(many, "core", "left_anti"))
+        crowded = None if many.isEmpty() else sliced.join(many, "core", "left_semi")
     repeated = (
-        keyed.join(wanted, (keyed[k1] == wanted["k1"]) & (keyed[k2] == wanted["k2"]))
-        .drop(wanted["k1"], wanted["k2"])
+        asked(pieces_wanted)
         .mapInPandas(contents, "shard long, seed long, body long, offset int, copies long, content binary")
         .groupBy("shard")
         .applyInPandas(matched, "seed long, body long, spans array<int>")
     )
-    if len(crowded):
-        # Copies of a piece become one row before it is written; then Spark can split a frequent window's share of the join.
-        each = written(texts.mapInPandas(windows, "seed long, body long, offset int, content long").groupBy("seed", "body", "offset", "content").agg(F.count("*").alias("n")))
-        again = each.groupBy("seed", "content").agg(F.sum("n").alias("n")).filter("n > 1").select("seed", "content")
+    if crowded is not None:
+        # Written first, so that Spark can split a frequent window's share of the join.
+        found = asked(crowded).mapInPandas(windows, "seed long, body long, offset int, content long, copies long")
+        each = written(found.groupBy("seed", "body", "offset", "content").agg(F.max("copies").alias("copies")))
+        again = each.groupBy("seed", "content").agg(F.sum("copies").alias("n")).filter("n > 1").select("seed", "content")
         alone = each.join(written(again), ["seed", "content"], "left_semi").groupBy("seed", "body").agg(F.collect_list("offset").alias("offsets"))
         repeated = repeated.unionByName(alone.mapInPandas(runs, "seed long, body long, spans array<int>"))
     hits = (
