@@ -9,6 +9,7 @@ intermediate step on its own for inspection.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,16 @@ def audit(spark: SparkSession, tables_dir: str) -> InvoiceAudit:
     return InvoiceAudit(spark, tables_dir)
 
 
+def table_job(table: str, purpose: str) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that returns one table of a fresh audit run."""
+
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return getattr(audit(spark, tables_dir), table)
+
+    job.__doc__ = purpose
+    return job
+
+
 def saved(spark: SparkSession, tables_dir: str, check: str, table: str, alone: bool = False) -> DataFrame:
     """Run a check, replace its months in all its tables (``alone``: in one) and return that table's rows."""
     return save_check(audit(spark, tables_dir), check, results_root(spark, tables_dir), table if alone else None)[table]
@@ -36,9 +47,9 @@ def saved(spark: SparkSession, tables_dir: str, check: str, table: str, alone: b
 # ------------------------------------------------------------------ documents
 
 
-def invoice_file_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """XML files of the invoice and self-bill folders with their invoice numbers."""
-    return audit(spark, tables_dir).catalog
+invoice_file_catalog = table_job(
+    "catalog", "XML files of the invoice and self-bill folders with their invoice numbers."
+)
 
 
 def invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,14 +57,8 @@ def invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return save_lines(audit(spark, tables_dir), results_root(spark, tables_dir))
 
 
-def invoice_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalogued files without content or with malformed XML, with the reason."""
-    return audit(spark, tables_dir).rejects
-
-
-def dedupe_self_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One self-bill file per invoice number, the first by file name."""
-    return audit(spark, tables_dir).self_bills
+invoice_file_rejects = table_job("rejects", "Catalogued files without content or with malformed XML, with the reason.")
+dedupe_self_bills = table_job("self_bills", "One self-bill file per invoice number, the first by file name.")
 
 
 def resent_invoice_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,9 +68,7 @@ def resent_invoice_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resent(audit(spark, tables_dir).catalog)
 
 
-def line_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document, the billed data the checks cannot use."""
-    return audit(spark, tables_dir).line_quality
+line_quality_report = table_job("line_quality", "Per document, the billed data the checks cannot use.")
 
 
 def capacity_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,42 +83,20 @@ def service_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def settlement_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allocation settlement billed quantities of bills and self-bills."""
-    return audit(spark, tables_dir).settlement_lines
-
-
-def classify_capacity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The six billed capacity groups with billing month and auction mark."""
-    return audit(spark, tables_dir).classified
+settlement_lines = table_job("settlement_lines", "Allocation settlement billed quantities of bills and self-bills.")
+classify_capacity = table_job("classified", "The six billed capacity groups with billing month and auction mark.")
 
 
 # -------------------------------------------------------------------- periods
 
 
-def invoice_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoice month M, its end and the earliest billed capacity month per invoice."""
-    return audit(spark, tables_dir).invoice_period
-
-
-def arrears_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Month billed in arrears for trading fee and energy in cash per invoice."""
-    return audit(spark, tables_dir).arrears_period
-
-
-def settlement_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allocation settlement period of each bill and self-bill."""
-    return audit(spark, tables_dir).settlement_period
-
-
-def day_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every day of each invoice's settlement period and arrears month."""
-    return audit(spark, tables_dir).day_spine
-
-
-def arrears_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trading fee and energy-in-cash lines of each invoice's arrears month."""
-    return audit(spark, tables_dir).arrears_lines
+invoice_period = table_job(
+    "invoice_period", "Invoice month M, its end and the earliest billed capacity month per invoice."
+)
+arrears_period = table_job("arrears_period", "Month billed in arrears for trading fee and energy in cash per invoice.")
+settlement_period = table_job("settlement_period", "Allocation settlement period of each bill and self-bill.")
+day_spine = table_job("day_spine", "Every day of each invoice's settlement period and arrears month.")
+arrears_lines = table_job("arrears_lines", "Trading fee and energy-in-cash lines of each invoice's arrears month.")
 
 
 def arrears_dropped_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,52 +118,30 @@ def dispatch_daily_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return own.dispatch_daily_rollup(audit(spark, tables_dir).tables.dispatch)
 
 
-def dispatch_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Country dispatch rows inside the arrears months that invoices bill."""
-    return audit(spark, tables_dir).dispatch_scope
-
-
-def spot_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Configured spot index series on gas days in EUR/kWh."""
-    return audit(spark, tables_dir).spot
-
-
-def shipper_map(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Contract-to-shipper mapping of the hub delivery node."""
-    return audit(spark, tables_dir).shipper_map
+dispatch_scope = table_job("dispatch_scope", "Country dispatch rows inside the arrears months that invoices bill.")
+spot_prices = table_job("spot", "Configured spot index series on gas days in EUR/kWh.")
+shipper_map = table_job("shipper_map", "Contract-to-shipper mapping of the hub delivery node.")
 
 
 # ------------------------------------------------------------- energy in cash
 
 
-def domestic_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Preliminary allocation at the domestic sites per arrears month and gas day."""
-    return audit(spark, tables_dir).domestic_daily
-
-
-def border_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Border flow allocations netted per day and location, then totalled as entry and exit."""
-    return audit(spark, tables_dir).border_flows
-
-
-def cash_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every day of each arrears month with domestic, entry and exit flows and the spot price."""
-    return audit(spark, tables_dir).cash_grid
-
-
-def cash_quantities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Own energy-in-cash quantity of each invoice category per day (0.08 % of the flow)."""
-    return audit(spark, tables_dir).cash_quantities
-
-
-def cash_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Days, priced days and own flow totals per arrears month."""
-    return audit(spark, tables_dir).cash_coverage
-
-
-def cash_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily invoiced energy in cash against own quantity and spot price, per billed category."""
-    return audit(spark, tables_dir).cash_comparison
+domestic_daily = table_job(
+    "domestic_daily", "Preliminary allocation at the domestic sites per arrears month and gas day."
+)
+border_flows = table_job(
+    "border_flows", "Border flow allocations netted per day and location, then totalled as entry and exit."
+)
+cash_grid = table_job(
+    "cash_grid", "Every day of each arrears month with domestic, entry and exit flows and the spot price."
+)
+cash_quantities = table_job(
+    "cash_quantities", "Own energy-in-cash quantity of each invoice category per day (0.08 % of the flow)."
+)
+cash_coverage = table_job("cash_coverage", "Days, priced days and own flow totals per arrears month.")
+cash_comparison = table_job(
+    "cash_comparison", "Daily invoiced energy in cash against own quantity and spot price, per billed category."
+)
 
 
 def cash_day_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,14 +149,8 @@ def cash_day_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved(spark, tables_dir, "energy_in_cash", "cash_flags", alone=True)
 
 
-def cash_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Energy-in-cash totals, differences and verdict per invoice and category."""
-    return audit(spark, tables_dir).cash_summary
-
-
-def cash_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Overall energy-in-cash verdict per invoice."""
-    return audit(spark, tables_dir).cash_verdict
+cash_summary = table_job("cash_summary", "Energy-in-cash totals, differences and verdict per invoice and category.")
+cash_verdict = table_job("cash_verdict", "Overall energy-in-cash verdict per invoice.")
 
 
 def energy_in_cash_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,64 +161,28 @@ def energy_in_cash_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- trading fee
 
 
-def fee_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily trading fee entry and exit quantities and amounts side by side."""
-    return audit(spark, tables_dir).fee_daily
-
-
-def fee_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly trading fee totals per invoice with the first day's rate."""
-    return audit(spark, tables_dir).fee_monthly
-
-
-def hub_nominations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hub nominations per day, contract, type and unit in the fee months."""
-    return audit(spark, tables_dir).hub_nominations
-
-
-def map_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hub nominations with the shipper codes valid on their gas day."""
-    return audit(spark, tables_dir).map_contracts
-
-
-def unmapped_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hub contracts whose volume is excluded because no shipper code applies."""
-    return audit(spark, tables_dir).unmapped_contracts
-
-
-def mapping_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hub contracts that lost or repeated volume through missing, expired or overlapping mappings."""
-    return audit(spark, tables_dir).mapping_anomalies
-
-
-def latest_trade_version(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest enqueued version of each hub trade hour in the fee months."""
-    return audit(spark, tables_dir).latest_trade_version
-
-
-def hub_trade_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest hub trade quantities per calendar day, shipper and unit."""
-    return audit(spark, tables_dir).hub_trade_daily
-
-
-def hub_volumes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mapped nomination volumes and trade volumes per day and shipper, stacked."""
-    return audit(spark, tables_dir).hub_volumes
-
-
-def shipper_net_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Net daily hub position of each shipper: buyer, seller or flat."""
-    return audit(spark, tables_dir).shipper_net_position
-
-
-def hub_exit_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Own hub exit volume per day: the total of the net selling positions."""
-    return audit(spark, tables_dir).hub_exit_volume
-
-
-def fee_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily invoiced hub exit volume and cost against the own net selling volume."""
-    return audit(spark, tables_dir).fee_comparison
+fee_daily = table_job("fee_daily", "Daily trading fee entry and exit quantities and amounts side by side.")
+fee_monthly = table_job("fee_monthly", "Monthly trading fee totals per invoice with the first day's rate.")
+hub_nominations = table_job("hub_nominations", "Hub nominations per day, contract, type and unit in the fee months.")
+map_contracts = table_job("map_contracts", "Hub nominations with the shipper codes valid on their gas day.")
+unmapped_contracts = table_job(
+    "unmapped_contracts", "Hub contracts whose volume is excluded because no shipper code applies."
+)
+mapping_anomalies = table_job(
+    "mapping_anomalies", "Hub contracts that lost or repeated volume through missing, expired or overlapping mappings."
+)
+latest_trade_version = table_job(
+    "latest_trade_version", "Latest enqueued version of each hub trade hour in the fee months."
+)
+hub_trade_daily = table_job("hub_trade_daily", "Latest hub trade quantities per calendar day, shipper and unit.")
+hub_volumes = table_job("hub_volumes", "Mapped nomination volumes and trade volumes per day and shipper, stacked.")
+shipper_net_position = table_job(
+    "shipper_net_position", "Net daily hub position of each shipper: buyer, seller or flat."
+)
+hub_exit_volume = table_job("hub_exit_volume", "Own hub exit volume per day: the total of the net selling positions.")
+fee_comparison = table_job(
+    "fee_comparison", "Daily invoiced hub exit volume and cost against the own net selling volume."
+)
 
 
 def fee_day_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -273,9 +190,9 @@ def fee_day_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved(spark, tables_dir, "trading_fee", "fee_flags", alone=True)
 
 
-def fee_verdict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly trading fee verdict, double-charge confirmation and totals per invoice."""
-    return audit(spark, tables_dir).fee_verdict
+fee_verdict = table_job(
+    "fee_verdict", "Monthly trading fee verdict, double-charge confirmation and totals per invoice."
+)
 
 
 def trading_fee_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -286,49 +203,33 @@ def trading_fee_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ----------------------------------------------------------------- settlement
 
 
-def match_self_bill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each bill with the first self-bill of the same settlement month, if any."""
-    return audit(spark, tables_dir).match_self_bill
-
-
-def settlement_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Billed kWh and EUR per settlement document and gas day, with the first unit price."""
-    return audit(spark, tables_dir).settlement_daily_totals
-
-
-def settlement_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Days, kWh and EUR of each bill's purchases and its matched self-bill's sales."""
-    return audit(spark, tables_dir).settlement_overview
-
-
-def allocation_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final minus preliminary allocation per bill, gas day and end-user site."""
-    return audit(spark, tables_dir).allocation_deltas
-
-
-def final_allocation_ready(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether final allocations exist for each bill's settlement period."""
-    return audit(spark, tables_dir).final_allocation_ready
-
-
-def purchase_sale_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Own purchases and sales per day of each bill's settlement period."""
-    return audit(spark, tables_dir).purchase_sale_split
-
-
-def settlement_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bill, self-bill, spot price and own purchases and sales on every settlement day."""
-    return audit(spark, tables_dir).settlement_grid
-
-
-def settlement_price_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Settlement days whose spot price is missing or published more than once."""
-    return audit(spark, tables_dir).settlement_price_coverage
-
-
-def settlement_variances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily price differences to spot and own-minus-invoiced quantity and EUR differences."""
-    return audit(spark, tables_dir).settlement_variances
+match_self_bill = table_job(
+    "match_self_bill", "Each bill with the first self-bill of the same settlement month, if any."
+)
+settlement_daily_totals = table_job(
+    "settlement_daily_totals", "Billed kWh and EUR per settlement document and gas day, with the first unit price."
+)
+settlement_overview = table_job(
+    "settlement_overview", "Days, kWh and EUR of each bill's purchases and its matched self-bill's sales."
+)
+allocation_deltas = table_job(
+    "allocation_deltas", "Final minus preliminary allocation per bill, gas day and end-user site."
+)
+final_allocation_ready = table_job(
+    "final_allocation_ready", "Whether final allocations exist for each bill's settlement period."
+)
+purchase_sale_split = table_job(
+    "purchase_sale_split", "Own purchases and sales per day of each bill's settlement period."
+)
+settlement_grid = table_job(
+    "settlement_grid", "Bill, self-bill, spot price and own purchases and sales on every settlement day."
+)
+settlement_price_coverage = table_job(
+    "settlement_price_coverage", "Settlement days whose spot price is missing or published more than once."
+)
+settlement_variances = table_job(
+    "settlement_variances", "Daily price differences to spot and own-minus-invoiced quantity and EUR differences."
+)
 
 
 def settlement_day_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -336,9 +237,7 @@ def settlement_day_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved(spark, tables_dir, "settlement", "settlement_flags", alone=True)
 
 
-def settlement_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Purchases, sales, net and price check lines per bill."""
-    return audit(spark, tables_dir).settlement_summary
+settlement_summary = table_job("settlement_summary", "Purchases, sales, net and price check lines per bill.")
 
 
 def settlement_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,24 +248,16 @@ def settlement_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- capacity
 
 
-def seasonal_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seasonal window, correction days and deal-book scan start per invoice."""
-    return audit(spark, tables_dir).seasonal_window
-
-
-def tariff_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoiced non-auction capacity per invoice, month, direction, location, rate and capacity type."""
-    return audit(spark, tables_dir).tariff_summary
-
-
-def auction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoiced auction premiums per invoice, month, direction and location, with auction ids."""
-    return audit(spark, tables_dir).auction_summary
-
-
-def capacity_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tariff, auction, Firm and Interruptible line counts and group counts per invoice."""
-    return audit(spark, tables_dir).capacity_line_counts
+seasonal_window = table_job("seasonal_window", "Seasonal window, correction days and deal-book scan start per invoice.")
+tariff_summary = table_job(
+    "tariff_summary", "Invoiced non-auction capacity per invoice, month, direction, location, rate and capacity type."
+)
+auction_summary = table_job(
+    "auction_summary", "Invoiced auction premiums per invoice, month, direction and location, with auction ids."
+)
+capacity_line_counts = table_job(
+    "capacity_line_counts", "Tariff, auction, Firm and Interruptible line counts and group counts per invoice."
+)
 
 
 def booking_tenor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -392,69 +283,39 @@ def resale_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cap.resale_locations(t.deals, t.profile_volumes)
 
 
-def eligible_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validated border capacity profiles of the country within each invoice's scan range."""
-    return audit(spark, tables_dir).eligible_deals
-
-
-def top_price_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Highest-priced eligible profile row per invoice, deal and profile start."""
-    return audit(spark, tables_dir).top_price_profile
-
-
-def split_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each invoice's deal rows split into the long-term and the seasonal pool."""
-    return audit(spark, tables_dir).split_deals
-
-
-def deal_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Long-term Firm, long-term Interruptible and seasonal deal rows per invoice and month."""
-    return audit(spark, tables_dir).deal_counts
-
-
-def seasonal_deal_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """First twenty seasonal deal rows per invoice by start, direction and location."""
-    return audit(spark, tables_dir).seasonal_deal_sample
-
-
-def route_deals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoiced capacity groups matched through their routes to the deal rows behind them."""
-    return audit(spark, tables_dir).route_deals
-
-
-def longterm_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Netted long-term book capacity, weighted price and value per long-term group."""
-    return audit(spark, tables_dir).longterm_position
-
-
-def seasonal_position(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unnetted seasonal book capacity, value and unit price per seasonal group."""
-    return audit(spark, tables_dir).seasonal_position
-
-
-def attach_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Auction premiums that share an auction id with each tariff group."""
-    return audit(spark, tables_dir).attach_premium
-
-
-def capacity_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoiced against book capacity, EUR and price per tariff group."""
-    return audit(spark, tables_dir).capacity_comparison
-
-
-def capacity_result_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tariff comparison rows plus an auction premium row where a premium applies."""
-    return audit(spark, tables_dir).capacity_result_rows
-
-
-def capacity_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Capacity, price and premium differences above 1 % and groups without a book match."""
-    return audit(spark, tables_dir).capacity_flags
-
-
-def unbilled_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Routes and capacity types with book capacity but no invoiced group."""
-    return audit(spark, tables_dir).unbilled_routes
+eligible_deals = table_job(
+    "eligible_deals", "Validated border capacity profiles of the country within each invoice's scan range."
+)
+top_price_profile = table_job(
+    "top_price_profile", "Highest-priced eligible profile row per invoice, deal and profile start."
+)
+split_deals = table_job("split_deals", "Each invoice's deal rows split into the long-term and the seasonal pool.")
+deal_counts = table_job(
+    "deal_counts", "Long-term Firm, long-term Interruptible and seasonal deal rows per invoice and month."
+)
+seasonal_deal_sample = table_job(
+    "seasonal_deal_sample", "First twenty seasonal deal rows per invoice by start, direction and location."
+)
+route_deals = table_job(
+    "route_deals", "Invoiced capacity groups matched through their routes to the deal rows behind them."
+)
+longterm_position = table_job(
+    "longterm_position", "Netted long-term book capacity, weighted price and value per long-term group."
+)
+seasonal_position = table_job(
+    "seasonal_position", "Unnetted seasonal book capacity, value and unit price per seasonal group."
+)
+attach_premium = table_job("attach_premium", "Auction premiums that share an auction id with each tariff group.")
+capacity_comparison = table_job(
+    "capacity_comparison", "Invoiced against book capacity, EUR and price per tariff group."
+)
+capacity_result_rows = table_job(
+    "capacity_result_rows", "Tariff comparison rows plus an auction premium row where a premium applies."
+)
+capacity_flags = table_job(
+    "capacity_flags", "Capacity, price and premium differences above 1 % and groups without a book match."
+)
+unbilled_routes = table_job("unbilled_routes", "Routes and capacity types with book capacity but no invoiced group.")
 
 
 def capacity_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -480,14 +341,8 @@ def capacity_back_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return saved(spark, tables_dir, "back_billing", "capacity_back_billing")
 
 
-def repeat_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Charges that several invoices bill for the same gas day."""
-    return audit(spark, tables_dir).repeat_billing
-
-
-def fee_unit_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily hub positions that add up quantities of several units."""
-    return audit(spark, tables_dir).fee_unit_mix
+repeat_billing = table_job("repeat_billing", "Charges that several invoices bill for the same gas day.")
+fee_unit_mix = table_job("fee_unit_mix", "Daily hub positions that add up quantities of several units.")
 
 
 # ---------------------------------------------------------------------- audit
@@ -518,9 +373,9 @@ def audit_refresh(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = dt
     return refresh.audit_refresh(spark, tables_dir, cutoff)
 
 
-def arrears_accrual(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trading fee and energy in cash expected per month, and how much of it no invoice has billed yet."""
-    return audit(spark, tables_dir).arrears_accrual
+arrears_accrual = table_job(
+    "arrears_accrual", "Trading fee and energy in cash expected per month, and how much of it no invoice has billed yet."
+)
 
 
 def dispatch_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -529,14 +384,10 @@ def dispatch_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dispatch_quality.dispatch_quality_report(run.tables.dispatch, run.cfg)
 
 
-def audit_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One status per invoice and check."""
-    return audit(spark, tables_dir).audit_status
-
-
-def audit_month_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoices passed, flagged, skipped or awaiting per check and month."""
-    return audit(spark, tables_dir).audit_month_overview
+audit_status = table_job("audit_status", "One status per invoice and check.")
+audit_month_overview = table_job(
+    "audit_month_overview", "Invoices passed, flagged, skipped or awaiting per check and month."
+)
 
 
 def invoice_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
