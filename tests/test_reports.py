@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from builders import day, document, invoice_file, product, quantity, record, write_tables
@@ -42,6 +43,30 @@ def test_evidence_lists_every_deal_in_reading_order(spark, data_dir):
         assert r.position == places[r.invoice_file]
 
 
+def stored_bytes(spark):
+    top = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    return sum(os.path.getsize(os.path.join(place, name)) for place, _, names in os.walk(top) for name in names)
+
+
+def test_evidence_of_many_invoices_stores_their_deals_once(spark):
+    deals = spark.range(400).selectExpr(
+        "date'2024-01-31' AS scope", "id AS deal_number", "date_add(date'2024-01-01', cast(id % 20 AS int)) AS start_date",
+        "concat('REF-', id) AS reference", "'Entry' AS direction", "'PLACE' AS location_name", "date'2024-01-01' AS billing_month",
+        "if(id < 300, 'Monthly', 'Daily') AS booking_type", "'Firm' AS service_type", "rand(1) AS volume_kwh", "rand(2) AS price",
+        "rand(3) AS capacity_kwh_h", "rand(4) AS book_eur", "if(id < 300, 'longterm', 'seasonal') AS pool",
+    )
+    invoices = spark.range(500).selectExpr(
+        "format_string('INV_%04d', id) AS invoice_file", "date'2024-01-31' AS scope", "date'2024-01-01' AS scan_start",
+        "date'2024-01-03' AS window_start", "date'2024-01-04' AS window_end", "array(date'2024-01-09') AS correction_days",
+    )
+    before = stored_bytes(spark)
+    rows = capacity_evidence(SimpleNamespace(scope_top=deals, scoped_invoices=invoices)).collect()
+    assert stored_bytes(spark) - before < 2_000_000
+    # Each invoice has the 300 long-term deals and those of its three seasonal days, five a day.
+    assert [(r.invoice_file, r.position) for r in rows] == [(f"INV_{i:04d}", p) for i in range(500) for p in range(1, 316)]
+    assert {r.start_date.day for r in rows if r.pool == "seasonal"} == {3, 4, 9}
+
+
 def test_positions_continue_over_partitions(spark):
     rows = spark.range(20_000).select((F.col("id") % 3 == 0).cast("string").alias("g"), F.xxhash64("id").alias("v"))
     found = numbered(rows, "g", ["v"]).collect()
