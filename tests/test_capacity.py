@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gasaudit import InvoiceAudit
 from gasaudit.functions import round_half_away
+from gasaudit.operators.capacity import spread_join
 
 LOCATIONS = [{"location_id": 1, "location_name": "Book A"}, {"location_id": 2, "location_name": "Book S"}]
 COUNTRIES = [{"location_id": 1, "country_code": "BE"}, {"location_id": 2, "country_code": "BE"}]
@@ -248,3 +249,10 @@ def test_results_name_the_month_and_the_month_before(spark):
     assert labels == {(1, "Capacity M-1", "2024-02"), (2, "Capacity M", "2024-02")}
     counts = {r.billing_month.month: tuple(r)[3:] for r in run.capacity_line_counts.collect()}
     assert counts == {1: (1, 1, 0, 1, 0, 2, 0), 2: (1, 1, 0, 1, 0, 2, 0)}
+
+
+def test_joins_with_large_results_are_spread_over_tasks(spark):
+    few, many = (spark.range(0, 2000, 1, 1).select(F.lit(1).alias("k"), F.col("id").alias(c)) for c in ("a", "b"))
+    joined = spread_join(few, many, ["k"], ("b",), rows_per_part=100_000)
+    per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4_000_000 and max(per_task) < 1_500_000
