@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gasaudit import InvoiceAudit
 from gasaudit.sources import invoices
@@ -71,6 +72,19 @@ def test_salted_invoice_expansion_equals_the_plain_join(batch):
     assert _rows(salted.select(*plain.columns), everything) == _rows(plain, everything)
 
 
+def test_top_profiles_of_many_invoices_are_spread_over_tasks(spark):
+    from gasaudit.operators.capacity import per_invoice
+
+    top = spark.range(0, 1000, 1, 1).selectExpr("date'2024-01-31' AS scope", "id AS deal_number", "date'2024-01-01' AS start_date")
+    invoices = spark.range(0, 1000, 1, 1).selectExpr(
+        "string(id) AS invoice_file", "date'2024-01-31' AS scope", "date'2024-01-01' AS scan_start", "date'2024-01-01' AS window_start",
+        "date'2024-01-01' AS window_end", "array(date'2024-01-01') AS correction_days",
+    )
+    rows = per_invoice(top, invoices, salt_by=("deal_number", "start_date"), rows_per_part=25_000)
+    per_task = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1_000_000 and max(per_task) < 400_000
+
+
 def test_route_deals_do_not_depend_on_how_a_location_is_split(batch):
     from gasaudit.operators.capacity import route_deals
 
