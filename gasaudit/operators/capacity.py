@@ -26,6 +26,8 @@ from gasaudit.functions import days_in_month, first_by_seq, month_key, round_hal
 
 GROUP_KEYS = ["billing_month", "direction", "location", "service_rate_type", "capacity_type"]
 AUCTION_ID = r"AUC-(\d+)"
+PROFILES_PER_TASK = 100_000
+INVOICES_PER_TASK = 500
 
 
 def _sorted_join(c: str, sep: str) -> F.Column:
@@ -253,7 +255,14 @@ def eligible_base(
     resale_sell = (
         (F.col("buy_sell_name") == "Sell") & F.col("reference").like("PRI_SEC_%") & F.col("_resale").isNotNull()
     )
-    return j.filter((F.col("price") != 0) | F.coalesce(resale_sell, F.lit(False))).drop("_resale")
+    eligible = j.filter((F.col("price") != 0) | F.coalesce(resale_sell, F.lit(False))).drop("_resale")
+    return dealt_evenly(eligible, profiles.count(), PROFILES_PER_TASK, "deal_number", "start_date")
+
+
+def dealt_evenly(df: DataFrame, rows: int, rows_per_task: int, *keys: str) -> DataFrame:
+    """``df`` in tasks that don't grow with it. Parquet packs a lot into few bytes, by which Spark would size them."""
+    few = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(few, rows // rows_per_task + 1), *keys)
 
 
 def scope_eligible(base: DataFrame, scopes: DataFrame) -> DataFrame:
@@ -668,7 +677,8 @@ def deal_counts(top: DataFrame, scoped: DataFrame) -> DataFrame:
 def seasonal_deal_sample(top: DataFrame, scoped: DataFrame, k: int = 20) -> DataFrame:
     """First ``k`` seasonal rows per invoice by profile start, direction and location name.
 
-    The first ``k`` of each start day are enough to choose from, so only they meet the invoices.
+    The first ``k`` of each start day are enough to choose from, so only they meet the invoices. As these few are
+    brought to the invoices, a task sorts the rows of its own invoices, not those of a whole month.
     """
     order = ["start_date", "direction", "location_name", "deal_number", "location_id"]
     of_day = Window.partitionBy("scope", "start_date").orderBy(*order[1:])
@@ -680,7 +690,7 @@ def seasonal_deal_sample(top: DataFrame, scoped: DataFrame, k: int = 20) -> Data
         .drop("rank")
     )
     return (
-        per_invoice(first, scoped)
+        per_invoice(F.broadcast(first), dealt_evenly(scoped, scoped.count(), INVOICES_PER_TASK, "invoice_file"))
         .filter(in_season())
         .withColumn("rank", F.row_number().over(of_invoice))
         .filter(F.col("rank") <= k)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gasaudit import InvoiceAudit
 from gasaudit.functions import round_half_away
+from gasaudit.operators import capacity
 from gasaudit.operators.capacity import spread_join
 
 LOCATIONS = [{"location_id": 1, "location_name": "Book A"}, {"location_id": 2, "location_name": "Book S"}]
@@ -256,3 +257,12 @@ def test_joins_with_large_results_are_spread_over_tasks(spark):
     joined = spread_join(few, many, ["k"], ("b",), rows_per_part=100_000)
     per_task = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 4_000_000 and max(per_task) < 1_500_000
+
+
+def test_eligible_profiles_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(capacity, "PROFILES_PER_TASK", 20, raising=False)
+    deals = [deal(i, "COMM-CAP-EXIT", "2024-01-01", "2024-01-31") for i in range(400)]
+    profiles = [profile(i, 1, "2024-01-01", "2024-01-31", 0.001, 24.0) for i in range(400)]
+    root = write_tables(deals=deals, profile_volumes=profiles, locations=LOCATIONS, location_countries=COUNTRIES)
+    per_task = [r["count"] for r in InvoiceAudit(spark, root).eligible_base.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 400 and max(per_task) < 80
