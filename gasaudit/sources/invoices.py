@@ -10,6 +10,7 @@ in the array is the document order, and no window or shuffle is needed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -30,6 +31,9 @@ DOCUMENT_TYPE = (
     + ",has_quantity:boolean,has_formula:boolean>>>"
 )
 
+#: Parsed rows take many times the memory of their document, so few documents are held at once.
+DOCUMENTS_AT_ONCE = 20
+
 LINE_COLUMNS = (
     "invoice_file", "folder", "seq", "line_sequence", "product_name", "category", "line_name",
     "detail", "billing_start", "gas_day", "direction", "service_rate_type", "contract_ref",
@@ -129,12 +133,20 @@ def read_documents(content: str) -> Column:
     """``document_rows`` of a text column."""
 
     @F.pandas_udf(DOCUMENT_TYPE)
-    def read(contents: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([document_rows(c) for c in contents], columns=["well_formed", "rows"])
+    def read(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        return parsed_batches(batches)
 
     return read(content)
 
 
+def parsed_batches(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """``document_rows`` of all texts, ``DOCUMENTS_AT_ONCE`` at a time."""
+    for contents in batches:
+        for at in range(0, len(contents), DOCUMENTS_AT_ONCE):
+            some = contents.iloc[at : at + DOCUMENTS_AT_ONCE]
+            yield pd.DataFrame([document_rows(c) for c in some], columns=["well_formed", "rows"])
+
+
 def invoice_file_rejects(parsed: DataFrame) -> DataFrame:
     """Catalogued files that hold no content or are not well-formed XML."""
     return parsed.filter(F.col("reason").isNotNull()).select("file_path", "folder", "reason")

@@ -1,8 +1,10 @@
 import datetime as dt
 
+import pandas as pd
 from builders import document, invoice_file, product, quantity, record, write_tables
 
 from gasaudit import InvoiceAudit
+from gasaudit.sources import invoices
 
 
 def _run(spark, files):
@@ -137,3 +139,10 @@ def test_content_after_the_document_is_malformed(spark):
     files = [invoice_file(f"INV_{name}.xml", content) for name, content in bad.items()]
     assert {r.reason for r in _run(spark, files).rejects.collect()} == {"malformed"}
     assert _run(spark, files).rejects.count() == 3
+
+
+def test_few_parsed_documents_are_held_at_once():
+    text = document([product("P", [record(1, "G", "L", [quantity("2024-01-01", 1)])])])
+    found = list(invoices.parsed_batches(iter([pd.Series([text] * 45), pd.Series([text, None])])))
+    assert [len(f) for f in found] == [20, 20, 5, 2]
+    assert [len(r) for f in found for r in f["rows"]] == [1] * 46 + [0]
