@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,8 @@ HASHES = 3
 #: A paragraph ends at a line break, at the end of a sentence, or after this many words without one.
 PARAGRAPH = re.compile(r"[^\n.!?]*[.!?\n]+|[^\n.!?]+")
 LONGEST_WORDS = 24
+#: Paragraphs take several times the memory of their text, so few texts are cut at once.
+TEXTS_AT_ONCE = 500
 
 
 def paragraphs(text: str) -> list[bytes]:
@@ -128,12 +131,32 @@ def sketch_texts(found: tuple[np.ndarray, np.ndarray], n: int) -> list[str]:
     return [tables.text(i) for i in range(n)]
 
 
+def in_slices(n: int) -> Iterator[slice]:
+    return (slice(at, at + TEXTS_AT_ONCE) for at in range(0, n, TEXTS_AT_ONCE))
+
+
+def text_sketches(texts: pd.Series) -> pd.Series:
+    found = []
+    for s in in_slices(len(texts)):
+        some = texts.iloc[s].tolist()
+        found += sketch_texts(digests(some), len(some))
+    return pd.Series(found, dtype=object)
+
+
+def text_likeness(texts: pd.Series, others: pd.Series) -> pd.Series:
+    found = []
+    for s in in_slices(len(texts)):
+        a, b = texts.iloc[s].tolist(), others.iloc[s].tolist()
+        found += shared_parts(digests(a), digests(b), len(a)).tolist()
+    return pd.Series(found, dtype="float64")
+
+
 def fingerprint(text: Column) -> Column:
     """The lookup table of a text's paragraphs, as text. Equal texts have equal ones; null counts as empty."""
 
     @F.pandas_udf("string")
     def sketches(texts: pd.Series) -> pd.Series:
-        return pd.Series(sketch_texts(digests(texts.tolist()), len(texts)), dtype=object)
+        return text_sketches(texts)
 
     return sketches(F.coalesce(text.cast("string"), F.lit("")))
 
@@ -146,6 +169,6 @@ def likeness(text: Column, other: Column) -> Column:
 
     @F.pandas_udf("double")
     def compare(texts: pd.Series, others: pd.Series) -> pd.Series:
-        return pd.Series(shared_parts(digests(texts.tolist()), digests(others.tolist()), len(texts)), dtype="float64")
+        return text_likeness(texts, others)
 
     return compare(*[F.coalesce(c.cast("string"), F.lit("")) for c in (text, other)])

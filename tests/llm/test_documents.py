@@ -5,10 +5,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import xxhash
 from pyspark.sql import functions as F
 
-from gasaudit.llm import language_model
+from gasaudit.llm import language_model, sketches
 from gasaudit.llm.components import connected_components
 from gasaudit.llm.decontamination import find_benchmark_items
 from gasaudit.llm.mixing import mix_sources, source_targets
@@ -230,3 +231,13 @@ def test_empty_tables(spark, empty):
                    find_benchmark_items(empty, bench), language_model.score_documents(empty, F.lit(True))):
         assert result.count() == 0
     assert train_toxicity(spark.createDataFrame([], "text string, toxic int")).score("any text") < 0.7
+
+
+def test_few_texts_are_cut_into_paragraphs_at_once(monkeypatch):
+    texts = pd.Series([f"One {i}. Two {i % 3}. Three." for i in range(10)])
+    others = texts.shift(-1, fill_value="")
+    sketched, alike, sizes, cut = sketches.text_sketches(texts), sketches.text_likeness(texts, others), [], sketches.digests
+    monkeypatch.setattr(sketches, "TEXTS_AT_ONCE", 4)
+    monkeypatch.setattr(sketches, "digests", lambda some: sizes.append(len(some)) or cut(some))
+    assert sketches.text_sketches(texts).equals(sketched) and sketches.text_likeness(texts, others).equals(alike)
+    assert max(sizes) == 4
