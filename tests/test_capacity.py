@@ -259,6 +259,12 @@ def test_joins_with_large_results_are_spread_over_tasks(spark):
     assert sum(per_task) == 4_000_000 and max(per_task) < 1_500_000
 
 
+def test_joins_with_large_results_make_small_tasks_unasked(spark):
+    few, many = (spark.range(0, 2000, 1, 1).select(F.lit(1).alias("k"), F.col("id").alias(c)) for c in ("a", "b"))
+    per_task = [r["count"] for r in spread_join(few, many, ["k"], ("b",)).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4_000_000 and max(per_task) < 2_000_000
+
+
 def test_eligible_profiles_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(capacity, "PROFILES_PER_TASK", 20, raising=False)
     deals = [deal(i, "COMM-CAP-EXIT", "2024-01-01", "2024-01-31") for i in range(400)]
