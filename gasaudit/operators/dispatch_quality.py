@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from gasaudit.config import AuditConfig
 from gasaudit.functions import month_key, sum_or_zero
+from gasaudit.operators.capacity import dealt_evenly
+
+ROWS_PER_TASK = 1_500_000
 
 
 def dispatch_quality_report(dispatch: DataFrame, cfg: AuditConfig) -> DataFrame:
@@ -14,7 +17,8 @@ def dispatch_quality_report(dispatch: DataFrame, cfg: AuditConfig) -> DataFrame:
 
     The country is found whatever its letter case and surrounding spaces. A row loaded several times counts
     again in every check (``repeated_``); a row whose country is spelt differently is left out (``misspelt_``).
-    Equal rows are counted where they are read before they are shuffled, so repeats don't pile up in one task.
+    To find repeats, a task holds its different rows in memory, so rows are dealt to tasks first, not counted where they
+    are read. Equal rows meet in one task, which keeps one of them and their number.
     """
     exact = cfg.country
 
@@ -27,8 +31,9 @@ def dispatch_quality_report(dispatch: DataFrame, cfg: AuditConfig) -> DataFrame:
     def rows_where(condition: F.Column) -> F.Column:
         return F.sum(F.when(condition, copies).otherwise(0))
 
+    rows = dispatch.filter(country("country") & country("balancing_country"))
     return (
-        dispatch.filter(country("country") & country("balancing_country"))
+        dealt_evenly(rows, dispatch.count(), ROWS_PER_TASK, *dispatch.columns)
         .groupBy(*dispatch.columns)
         .agg(F.count(F.lit(1)).alias("copies"))
         .groupBy(month_key("gas_day").alias("check_month"), "location_id")

@@ -12,6 +12,7 @@ from test_capacity import COUNTRIES, LOCATIONS, ROUTES, deal, longterm_invoice,
 
 from gasaudit import InvoiceAudit
 from gasaudit.config import DEFAULT_CONFIG
+from gasaudit.operators import dispatch_quality
 from gasaudit.operators.capacity import deal_metrics
 from gasaudit.plans.amounts import audit_amounts
 from gasaudit.plans.catalog import NAMED_TABLES, name_table, save_named_tables
@@ -165,3 +166,13 @@ def test_deal_metrics_of_hand_computed_profiles(spark):
     assert (one.capacity_kwh_h, one.book_eur) == (pytest.approx(100.0), pytest.approx(2400.0))
     assert (found[2, 5].direction, found[2, 5].allocation_id, found[2, 5].capacity_kwh_h, found[2, 5].book_eur) == ("Exit", None, None, -48.0)
     assert found[2, 6].capacity_kwh_h is None and found[2, 6].book_eur is None
+
+
+def test_flow_records_are_dealt_to_tasks_by_their_number(spark, monkeypatch, capsys):
+    monkeypatch.setattr(dispatch_quality, "ROWS_PER_TASK", 20, raising=False)
+    flows = [{"country": "BE", "balancing_country": "BE", "gas_day": day("2024-01-01"), "gas_hour": i % 150, "location_id": "A",
+              "quantity_unit": "kWh", "preliminary_allocation": 2.0} for i in range(400)]
+    report = dispatch_quality.dispatch_quality_report(Tables(spark, write_tables(dispatch=flows)).dispatch, DEFAULT_CONFIG)
+    assert [tuple(r)[:5] for r in report.collect()] == [("2024-01", "A", 400, 250, 500.0)]
+    report.explain()
+    assert "21), REPARTITION_BY_NUM" in capsys.readouterr().out
