@@ -56,7 +56,9 @@ def audit_refresh(
     """
     run = InvoiceAudit(spark, tables_dir)
     before = Tables(spark, tables_dir, before=cutoff)
-    earlier = InvoiceAudit(spark, before, parsed=run.parsed.join(before.invoice_files.select("file_path"), "file_path", "left_semi"))
+    parsed = run.parsed.join(before.invoice_files.select("file_path"), "file_path", "left_semi")
+    # Run times are whole seconds, and the months replaced must bear the later one.
+    earlier = InvoiceAudit(spark, before, run_ts=run.run_ts - dt.timedelta(seconds=1), parsed=parsed)
     save_named_tables(earlier, database, out_root)
     save_named_tables(run, database, out_root, within=affected_months(run, Tables(spark, tables_dir, since=cutoff)))
     old = earlier.audit_status.withColumnRenamed("status", "old_status")

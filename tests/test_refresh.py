@@ -70,6 +70,7 @@ def test_refresh_equals_one_full_audit_and_keeps_other_months(spark, data_dir):
     (rows, times), (expected, _) = saved_rows(spark, refreshed), saved_rows(spark, whole)
     assert rows == expected
     assert all(len(stamps) == 1 for stamps in times.values()) and len(set.union(*times.values())) == 2
+    assert times["capacity_results", "2024-11"] == {max(set.union(*times.values()))}
 
 
 @pytest.mark.parametrize("cutoff, all_new", [(dt.datetime(2035, 1, 1), False), (dt.datetime(2001, 1, 1), True)])
